@@ -84,3 +84,24 @@ def bag_difference(a: DataFrame, b: DataFrame) -> DataFrame:
         F.when(F.col("_na") > F.col("_nb"), F.lit("only_a")).otherwise(F.lit("only_b")).alias("side"),
         *cols,
         F.abs(F.col("_na") - F.col("_nb")).cast("bigint").alias("n"))
+
+
+def first_k_per_group(df: DataFrame, key: Sequence[str], order_by: Sequence[Column | str], k: int,
+                      salt_buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under a total order.
+
+    A hot group is never sorted in one task: rows are first spread over
+    ``salt_buckets`` sub-groups (by a hash of the ordering columns), each
+    sub-group keeps its own first ``k``, and only those ``k * salt_buckets``
+    candidates per group meet in the final ranking.  The result is exact.
+    """
+    from pyspark.sql import Window
+
+    key = list(key)
+    order = [F.col(c) if isinstance(c, str) else c for c in order_by]
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salt_buckets)))
+    local = Window.partitionBy(*key, "_salt").orderBy(*order)
+    candidates = salted.withColumn("_r", F.row_number().over(local)).where(F.col("_r") <= k)
+    final = Window.partitionBy(*key).orderBy(*order)
+    return (candidates.withColumn("_r", F.row_number().over(final)).where(F.col("_r") <= k)
+            .drop("_salt"))
