@@ -157,31 +157,36 @@ class Warehouse:
         if self.exists(name):
             return
         empty = self.spark.createDataFrame([], schema)
-        empty.write.format("parquet").partitionBy(*partition_by).saveAsTable(self.qualified(name))
+        # Dynamic overwrite is a storage option of the table itself, so every
+        # insert-overwrite replaces only the partitions it writes, whatever
+        # the session default.
+        (empty.write.format("parquet").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).saveAsTable(self.qualified(name)))
 
     def replace_partitions(self, name: str, df: DataFrame, partition_column: str,
                            replaced: Sequence[object]) -> None:
         """Replace exactly the listed partitions with the rows of ``df``.
 
         Partitions that receive rows are overwritten dynamically (each one
-        swaps in whole); listed partitions that receive none are dropped, so
-        a window whose batch is empty ends up empty.
+        swaps in whole, others are untouched); listed partitions that receive
+        none are dropped, so a window whose batch is empty ends up empty.
+        The batch is persisted so that finding its partitions and writing it
+        compute it once.
         """
         columns = self.read(name).columns
-        rows = df.select(*columns)
-        rows.write.option("partitionOverwriteMode", "dynamic").insertInto(self.qualified(name), overwrite=True)
-        present = {r[0] for r in self.read(name).select(partition_column).distinct().collect()} \
-            if replaced else set()
-        kept = {str(v) for v in replaced}
-        for value in present:
-            if value is not None and str(value) in kept and not self._has_rows(rows, partition_column, value):
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS "
-                               f"PARTITION (`{partition_column}` = '{value}')")
-
-    @staticmethod
-    def _has_rows(df: DataFrame, column: str, value: object) -> bool:
-        from pyspark.sql import functions as F
-        return df.where(F.col(column) == F.lit(value)).limit(1).count() > 0
+        # Rebalance on the partition column: adaptive execution coalesces
+        # small windows into one file each and splits a hot window over
+        # several tasks.
+        rows = df.select(*columns).hint("rebalance", partition_column).persist()
+        try:
+            with_rows = {str(r[0]) for r in rows.select(partition_column).distinct().collect()}
+            rows.write.insertInto(self.qualified(name), overwrite=True)
+            for value in replaced:
+                if str(value) not in with_rows:
+                    self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS "
+                                   f"PARTITION (`{partition_column}` = '{value}')")
+        finally:
+            rows.unpersist()
 
     def set_properties(self, name: str, properties: dict[str, object]) -> None:
         props = ", ".join(f"'{PROPERTY_PREFIX}{k}' = '{v}'" for k, v in properties.items())
