@@ -54,6 +54,7 @@ class Warehouse:
         self.database = _check_name(database or f"tidemark_{uuid.uuid4().hex[:12]}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
         self._made: set[str] = set()
+        self._retired: dict[str, str] = {}
 
     # -- names and reads -------------------------------------------------
     def qualified(self, name: str) -> str:
@@ -124,7 +125,12 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({prop_sql}) "
                        f"AS SELECT * FROM {self.qualified(version)}")
         if previous and previous != version:
-            self._drop_made(previous)
+            # Keep one superseded version so that queries already reading it
+            # can finish; the one before it goes.
+            older = self._retired.get(name)
+            if older:
+                self._drop_made(older)
+            self._retired[name] = previous
         return self.read(name)
 
     def publish_view(self, name: str, sql: str, *, expected: StructType | None = None,
