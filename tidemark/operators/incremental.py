@@ -134,3 +134,20 @@ def incremental_load(target: DataFrame | None, batch: DataFrame, unique_key: Seq
         key = check_key(batch, unique_key)
         return delete_insert(target, batch, key, predicates)
     return append(target, batch)
+
+
+def keep_latest_batch(target: DataFrame | None, batch: DataFrame, key: Sequence[str], order_column: str) -> DataFrame:
+    """Per key, every row of its highest ``order_column`` across stored and new rows.
+
+    For loads that arrive in increasing order this is delete+insert by key,
+    and a load split over several batches keeps all of its rows, because
+    rows of the same load never delete each other.  Rows with a NULL key part
+    are always kept.
+    """
+    key = check_key(batch, key)
+    rows = batch if target is None else target.unionByName(batch)
+    keyed = rows.where(_all_not_null(key))
+    loose = rows.where(~_all_not_null(key))
+    latest = keyed.groupBy(*key).agg(F.max(order_column).alias("_tidemark_last"))
+    kept = keyed.join(latest, key).where(F.col(order_column) == F.col("_tidemark_last")).drop("_tidemark_last")
+    return kept.unionByName(loose).select(*rows.columns)
