@@ -25,7 +25,7 @@ def made_up_feed(seed: int, shoppers: int = 12, days: int = 10):
         for _ in range(rnd.randint(1, 7)):
             cid += 1
             if not present:
-                upd = t
+                upd = t if rnd.random() > 0.05 else None
                 rows.append((cid, s, "insert", t, f"n{s}", "l", f"e{cid}", rnd.choice(["F", "M", None]), "ip", upd))
                 present = True
             elif rnd.random() < 0.25:
@@ -34,6 +34,8 @@ def made_up_feed(seed: int, shoppers: int = 12, days: int = 10):
             else:
                 stale = rnd.random() < 0.2
                 upd = upd if stale else t
+                if rnd.random() < 0.08:
+                    upd = None  # a change whose source row has no modification time
                 rows.append((cid, s, "update", t, f"n{s}", "l", rnd.choice([f"e{cid}", "same"]),
                              rnd.choice(["F", "M", None]), "ip", upd))
             if rnd.random() < 0.15:
@@ -66,7 +68,7 @@ SPECS = [
 
 @pytest.mark.parametrize("spec", SPECS, ids=[f"{s.strategy}-{s.hard_deletes}-{bool(s.valid_to_current)}"
                                              for s in SPECS])
-@pytest.mark.parametrize("seed", [1, 2])
+@pytest.mark.parametrize("seed", [1, 2, 3])
 def test_replay_equals_nightly_runs(spark, spec, seed):
     raw = spark.createDataFrame(made_up_feed(seed), CHANGE_SCHEMA)
     changes = raw.dropDuplicates(["change_id"])
@@ -156,3 +158,28 @@ def test_snapshot_jobs_are_idempotent_on_rerun(spark, sf001):
     hist = hj.shopper_history(spark, sf001, hj.TIMESTAMP)
     rerun = snapshot(hist, hj.shopper_source_at(changes, hj.LAST_RUN), hj.TIMESTAMP, hj.LAST_RUN)
     assert rows_of_spark(rerun) == rows_of_spark(hist)
+
+
+REFERENCE = [
+    (hj.scd2_timestamp, hj.SCD2_TIMESTAMP_SQL),
+    (hj.scd2_valid_to_current, hj.SCD2_VALID_TO_CURRENT_SQL),
+    (hj.scd2_meta_names, hj.SCD2_META_NAMES_SQL),
+    (hj.scd2_new_columns, hj.SCD2_NEW_COLUMNS_SQL),
+    (hj.scd2_composite_key, hj.SCD2_COMPOSITE_KEY_SQL),
+    (hj.scd2_check_all, hj.SCD2_CHECK_ALL_SQL),
+    (hj.scd2_initial, hj.SCD2_INITIAL_SQL),
+    (hj.orders_snapshot_check, hj.ORDERS_SNAPSHOT_CHECK_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", REFERENCE, ids=[c[0].__name__ for c in REFERENCE])
+def test_history_job_matches_run_grid_reference(spark, sf001, duck, job, sql):
+    from compare import assert_matches_sql
+    assert_matches_sql(job(spark, sf001), duck, sql)
+
+
+@pytest.mark.parametrize("job,sql", REFERENCE, ids=[c[0].__name__ for c in REFERENCE])
+def test_history_job_on_odd_rows(spark, odd, job, sql):
+    from compare import assert_matches_sql
+    from conftest import duck_for
+    assert_matches_sql(job(spark, odd), duck_for(odd), sql)

@@ -315,8 +315,11 @@ def replay(observations: DataFrame, spec: SnapshotSpec, columns: Sequence[str])
         t_first = F.when(F.col("_prior_tomb").isNotNull(), F.greatest(u, F.col("_prior_tomb"))).otherwise(u)
         eff = F.when(first, t_first).otherwise(u)
         rows = rows.withColumn("_eff", eff)
+        # The open version's start is the largest start so far; a version
+        # whose start is NULL never compares greater, so nothing follows it.
         prev_max = F.max("_eff").over(in_seg.rowsBetween(Window.unboundedPreceding, -1))
-        rows = rows.withColumn("_opens", first | (u > prev_max)).withColumn("_vf", F.col("_eff"))
+        stuck = F.first("_eff").over(in_seg).isNull()
+        rows = rows.withColumn("_opens", first | (~stuck & (u > prev_max))).withColumn("_vf", F.col("_eff"))
     else:
         checked = spec.checked(values)
         same = F.lit(True)

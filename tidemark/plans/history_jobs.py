@@ -191,3 +191,102 @@ def orders_snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = ["SnapshotError"]
+
+
+# Reference SQL (DuckDB): the source of every daily run, built by joining each run with the
+# whole change feed, and versions derived from that full grid of (key, run) states.
+_SHOPPER_STATES = """
+WITH runs AS (SELECT r FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-07-02', INTERVAL 1 DAY) t(r)),
+ch AS (SELECT DISTINCT * FROM shopper_changes),
+state AS (
+  SELECT runs.r AS run_at, ch.* FROM runs JOIN ch ON ch.changed_at < runs.r
+  QUALIFY row_number() OVER (PARTITION BY runs.r, ch.shopper_id ORDER BY ch.changed_at DESC, ch.change_id DESC) = 1),
+present AS (SELECT * FROM state WHERE op <> 'delete')
+"""
+
+_TS_VERSIONS = _SHOPPER_STATES + """,
+marked AS (SELECT *, max(updated_at) OVER (PARTITION BY {key} ORDER BY run_at
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+                  lag(run_at) OVER (PARTITION BY {key} ORDER BY run_at) AS prev_run,
+                  first_value(updated_at) OVER (PARTITION BY {key} ORDER BY run_at) AS first_updated
+           FROM present {where}),
+versions AS (SELECT * FROM marked
+             WHERE prev_run IS NULL OR (first_updated IS NOT NULL AND updated_at > prev_max))
+"""
+
+SCD2_TIMESTAMP_SQL = _TS_VERSIONS.format(key="shopper_id", where="") + """
+SELECT shopper_id, first_name, last_name, email, gender, ip_address, updated_at,
+       md5(CAST(shopper_id AS VARCHAR) || '|' || coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), '')) AS scd_id,
+       updated_at AS row_updated_at, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY shopper_id ORDER BY run_at) AS valid_to
+FROM versions
+"""
+
+SCD2_VALID_TO_CURRENT_SQL = f"""
+SELECT * REPLACE (coalesce(valid_to, TIMESTAMP '2099-12-31 00:00:00') AS valid_to) FROM ({SCD2_TIMESTAMP_SQL}) t
+"""
+
+SCD2_META_NAMES_SQL = f"""
+SELECT shopper_id, first_name, last_name, email, gender, ip_address, updated_at, scd_id AS version_id,
+       row_updated_at AS version_updated_at, valid_from AS effective_from, valid_to AS effective_to
+FROM ({SCD2_TIMESTAMP_SQL}) t
+"""
+
+SCD2_NEW_COLUMNS_SQL = _TS_VERSIONS.format(key="shopper_id", where="") + """
+SELECT shopper_id, first_name, last_name, email, gender,
+       CASE WHEN run_at >= TIMESTAMP '2024-04-01' THEN ip_address END AS ip_address, updated_at,
+       md5(CAST(shopper_id AS VARCHAR) || '|' || coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), '')) AS scd_id,
+       updated_at AS row_updated_at, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY shopper_id ORDER BY run_at) AS valid_to
+FROM versions
+"""
+
+SCD2_COMPOSITE_KEY_SQL = _TS_VERSIONS.format(key="shopper_id, gender", where="WHERE gender IS NOT NULL") + """
+SELECT shopper_id, first_name, last_name, email, gender, ip_address, updated_at,
+       md5(CAST(shopper_id AS VARCHAR) || '|' || gender || '|' || coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), ''))
+         AS scd_id,
+       updated_at AS row_updated_at, updated_at AS valid_from,
+       lead(updated_at) OVER (PARTITION BY shopper_id, gender ORDER BY run_at) AS valid_to
+FROM versions
+"""
+
+SCD2_CHECK_ALL_SQL = _SHOPPER_STATES + """,
+marked AS (SELECT *, lag(struct_pack(first_name, last_name, email, gender, ip_address, updated_at))
+                       OVER (PARTITION BY shopper_id ORDER BY run_at) AS prev,
+                  lag(run_at) OVER (PARTITION BY shopper_id ORDER BY run_at) AS prev_run
+           FROM present),
+versions AS (SELECT * FROM marked
+             WHERE prev_run IS NULL
+                OR struct_pack(first_name, last_name, email, gender, ip_address, updated_at) IS DISTINCT FROM prev)
+SELECT shopper_id, first_name, last_name, email, gender, ip_address, updated_at,
+       md5(CAST(shopper_id AS VARCHAR) || '|' || strftime(run_at, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+       run_at AS row_updated_at, run_at AS valid_from,
+       lead(run_at) OVER (PARTITION BY shopper_id ORDER BY run_at) AS valid_to
+FROM versions
+"""
+
+SCD2_INITIAL_SQL = """
+SELECT shopper_id, first_name, last_name, email, gender, ip_address, updated_at,
+       md5(CAST(shopper_id AS VARCHAR) || '|' || coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), '')) AS scd_id,
+       updated_at AS row_updated_at, updated_at AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM (SELECT * FROM (SELECT DISTINCT * FROM shopper_changes) WHERE changed_at < TIMESTAMP '2024-04-01'
+      QUALIFY row_number() OVER (PARTITION BY shopper_id ORDER BY changed_at DESC, change_id DESC) = 1)
+WHERE op <> 'delete'
+"""
+
+ORDERS_SNAPSHOT_CHECK_SQL = """
+WITH runs AS (SELECT r FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-07-03', INTERVAL 1 DAY) t(r)),
+l AS (SELECT DISTINCT order_id, load_id, shopper_id, order_date, status, loaded_at FROM order_loads),
+state AS (
+  SELECT runs.r AS run_at, l.order_id, l.shopper_id AS customer_id, l.order_date, l.status
+  FROM runs JOIN l ON l.loaded_at < runs.r
+  QUALIFY row_number() OVER (PARTITION BY runs.r, l.order_id ORDER BY l.load_id DESC) = 1),
+marked AS (SELECT *, lag(status) OVER (PARTITION BY order_id ORDER BY run_at) AS prev_status,
+                  lag(run_at) OVER (PARTITION BY order_id ORDER BY run_at) AS prev_run FROM state),
+versions AS (SELECT * FROM marked WHERE prev_run IS NULL OR prev_status IS DISTINCT FROM status)
+SELECT order_id, customer_id, order_date, status,
+       md5(CAST(order_id AS VARCHAR) || '|' || strftime(run_at, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+       run_at AS row_updated_at, run_at AS valid_from,
+       lead(run_at) OVER (PARTITION BY order_id ORDER BY run_at) AS valid_to
+FROM versions
+"""
