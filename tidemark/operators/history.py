@@ -288,54 +288,54 @@ def replay(observations: DataFrame, spec: SnapshotSpec, columns: Sequence[str])
     key's observations are split into segments at its absences; within a
     segment the strategy decides which observations open versions, and a
     segment that ends in an absence closes (and, with tombstones, leaves a
-    tombstone until the next segment starts).
+    tombstone until the next segment starts).  Every step is a window over
+    the key, so the plan shuffles the observations once.
     """
     n = spec.names
     key = list(spec.key)
     values = [c for c in columns if c not in key]
     obs = observations if spec.hard_deletes != "ignore" else observations.where(F.col("_present"))
     by_key = Window.partitionBy(*key).orderBy("_run_at")
-    obs = obs.withColumn("_seg", F.coalesce(
-        F.sum(F.when(~F.col("_present"), 1).otherwise(0)).over(by_key.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)))
-    present = obs.where(F.col("_present"))
-    ends = obs.where(~F.col("_present")).select(*key, "_seg", F.col("_run_at").alias("_end_at"))
-
-    segs = present.groupBy(*key, "_seg").agg(F.min("_run_at").alias("_seg_first_run"))
-    segs = segs.join(ends, [*key, "_seg"], "left")
-    by_seg = Window.partitionBy(*key).orderBy("_seg")
-    segs = segs.withColumn("_prior_tomb", F.lag("_end_at").over(by_seg) if spec.tombstones else F.lit(None))
-
-    rows = present.join(segs, [*key, "_seg"])
+    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
+    absent = ~F.col("_present")
+    obs = obs.withColumn("_seg", F.coalesce(F.sum(F.when(absent, 1).otherwise(0)).over(before), F.lit(0)))
+    whole_seg = Window.partitionBy(*key, "_seg")
+    # The absence that ends a segment carries that segment's number.
+    obs = (obs.withColumn("_end_at", F.max(F.when(absent, F.col("_run_at"))).over(whole_seg))
+           .withColumn("_seg_live", F.max(F.col("_present").cast("int")).over(whole_seg) == 1))
+    if spec.tombstones:
+        tomb_at = F.when(absent & F.col("_seg_live"), F.col("_run_at"))
+        obs = obs.withColumn("_prior_tomb", F.last(tomb_at, ignorenulls=True).over(before))
+    else:
+        obs = obs.withColumn("_prior_tomb", F.lit(None).cast("timestamp_ntz"))
+
+    rows = obs.where(F.col("_present"))
     in_seg = Window.partitionBy(*key, "_seg").orderBy("_run_at")
     rows = rows.withColumn("_pos", F.row_number().over(in_seg))
     first = F.col("_pos") == 1
     if spec.strategy == "timestamp":
         u = F.col(spec.updated_at)
         t_first = F.when(F.col("_prior_tomb").isNotNull(), F.greatest(u, F.col("_prior_tomb"))).otherwise(u)
-        eff = F.when(first, t_first).otherwise(u)
-        rows = rows.withColumn("_eff", eff)
+        rows = rows.withColumn("_eff", F.when(first, t_first).otherwise(u))
         # The open version's start is the largest start so far; a version
         # whose start is NULL never compares greater, so nothing follows it.
         prev_max = F.max("_eff").over(in_seg.rowsBetween(Window.unboundedPreceding, -1))
         stuck = F.first("_eff").over(in_seg).isNull()
         rows = rows.withColumn("_opens", first | (~stuck & (u > prev_max))).withColumn("_vf", F.col("_eff"))
     else:
-        checked = spec.checked(values)
         same = F.lit(True)
-        for c in checked:
+        for c in spec.checked(values):
             same = same & F.col(c).eqNullSafe(F.lag(c).over(in_seg))
         run = F.col("_run_at")
         vf = F.when(first & F.col("_prior_tomb").isNotNull(), F.greatest(run, F.col("_prior_tomb"))).otherwise(run)
         rows = rows.withColumn("_opens", first | ~same).withColumn("_vf", vf)
 
     versions = rows.where(F.col("_opens"))
-    in_seg_vf = Window.partitionBy(*key, "_seg").orderBy("_vf")
-    next_vf = F.lead("_vf").over(in_seg_vf)
+    next_vf = F.lead("_vf").over(in_seg)
     versions = (versions.withColumn("_is_last", next_vf.isNull())
                 .withColumn("_vt", F.coalesce(next_vf, F.col("_end_at")))
                 .withColumn("_id", version_id([F.col(k) for k in key], F.col("_vf"))))
-    ordered = [c for c in columns]
+    ordered = list(columns)
     live = versions.select(
         *ordered, F.col("_id").alias(n.scd_id), F.col("_vf").alias(n.updated_at),
         F.col("_vf").alias(n.valid_from), _open_end(spec, F.col("_vt")).alias(n.valid_to),
@@ -343,12 +343,21 @@ def replay(observations: DataFrame, spec: SnapshotSpec, columns: Sequence[str])
     if not spec.tombstones:
         return live
 
-    firsts = versions.where(F.col("_pos") == 1).select(*key, "_seg", F.col("_vf").alias("_seg_start"))
-    next_start = firsts.withColumn("_next_start", F.lead("_seg_start").over(by_seg)).drop("_seg_start")
-    lasts = versions.where(F.col("_is_last") & F.col("_end_at").isNotNull()).join(next_start, [*key, "_seg"], "left")
-    tombs = lasts.select(
-        *ordered,
-        F.md5(F.concat_ws("|", F.col("_id"), F.date_format("_end_at", HASH_TIME_FORMAT))).alias(n.scd_id),
-        F.col("_end_at").alias(n.updated_at), F.col("_end_at").alias(n.valid_from),
-        _open_end(spec, F.col("_next_start")).alias(n.valid_to), F.lit(True).alias(n.is_deleted))
-    return live.unionByName(tombs)
+    # Runs are strictly ordered across segments, so the version after a
+    # segment's last one is the first version of the next segment with rows.
+    # Each version yields itself and, when it ends its segment in a deletion,
+    # its tombstone: one pass, no union of two recomputed branches.
+    versions = versions.withColumn("_next_start", F.lead("_vf").over(by_key))
+    vals = [F.col(c).alias(c) for c in ordered]
+    live_row = F.struct(*vals, F.col("_id").alias("_sid"), F.col("_vf").alias("_from"),
+                        _open_end(spec, F.col("_vt")).alias("_to"), F.lit(False).alias("_del"))
+    tomb_row = F.struct(*vals,
+                        F.md5(F.concat_ws("|", F.col("_id"), F.date_format("_end_at", HASH_TIME_FORMAT))).alias("_sid"),
+                        F.col("_end_at").alias("_from"), _open_end(spec, F.col("_next_start")).alias("_to"),
+                        F.lit(True).alias("_del"))
+    both = F.array(live_row, F.when(F.col("_is_last") & F.col("_end_at").isNotNull(), tomb_row))
+    out = versions.select(F.explode(F.filter(both, lambda r: r.isNotNull())).alias("_r"))
+    return out.select(*[F.col(f"_r.{c}").alias(c) for c in ordered],
+                      F.col("_r._sid").alias(n.scd_id), F.col("_r._from").alias(n.updated_at),
+                      F.col("_r._from").alias(n.valid_from), F.col("_r._to").alias(n.valid_to),
+                      F.col("_r._del").alias(n.is_deleted))

@@ -1,12 +1,13 @@
 """Running incremental loads against stored tables, with restartable progress.
 
-A *run* applies pending batches to a published table.  Keyed and append
-loads publish a full new version per commit together with the last applied
-batch value, in one catalog operation, so a run that stops — even in the
+A *run* applies pending batches to a published table.  Keyed loads publish
+a full new version per commit together with the last applied batch value,
+in one catalog operation, so a run that stops — even in the
 middle of a write — leaves the previous version readable and its progress
 record consistent; the next run resumes at the first unapplied batch.
 Several pending batches may be applied in one commit (a catch-up) with the
-exact result of applying them one at a time.
+exact result of applying them one at a time.  Append loads store each
+batch as its own partition and never rewrite stored batches.
 
 Event-time tables are partitioned by window; a run replaces exactly its
 windows' partitions, so rerunning a window is idempotent and a window whose
@@ -21,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tidemark.operators.incremental import append, check_key, fold_delete_insert, new_rows_since
+from tidemark.operators.incremental import check_key, fold_delete_insert, new_rows_since
 from tidemark.sinks.warehouse import Warehouse
 
 
@@ -75,13 +76,34 @@ class BatchLoad:
         for i in range(0, len(todo), step):
             chunk = todo[i:i + step]
             rows = batches.where(F.col(self.order_column).between(chunk[0], chunk[-1]))
-            target = self.warehouse.read(self.table) if self.warehouse.exists(self.table) else None
             if self.strategy == "append":
-                result = append(target, rows)
-            else:
-                result = fold_delete_insert(target, rows, self.key, self.order_column, self.predicates)
+                self._append(rows, chunk, check)
+                continue
+            target = self.warehouse.read(self.table) if self.warehouse.exists(self.table) else None
+            result = fold_delete_insert(target, rows, self.key, self.order_column, self.predicates)
             self.warehouse.publish(self.table, result, properties={self.PROGRESS: chunk[-1]}, check=check)
-        return self.warehouse.read(self.table)
+        return self.read(batches.columns)
+
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """The stored table, in the batches' column order."""
+        stored = self.warehouse.read(self.table)
+        return stored.select(*columns) if columns else stored
+
+    def _append(self, rows: DataFrame, chunk: list, check) -> None:
+        """Append batches as their own partitions.
+
+        Each batch value is a partition of the target, written by dynamic
+        overwrite, so nothing already stored is rewritten and re-applying a
+        batch after a crash replaces it instead of doubling it; the progress
+        record follows the write.
+        """
+        wh = self.warehouse
+        if not wh.exists(self.table):
+            wh.create_partitioned(self.table, rows.schema, [self.order_column])
+        wh.replace_partitions(self.table, rows, self.order_column, chunk)
+        if check is not None:
+            check(wh.read(self.table).where(F.col(self.order_column).isin(*chunk)))
+        wh.set_properties(self.table, {self.PROGRESS: chunk[-1]})
 
 
 @dataclass

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tidemark.operators.history import (HistoryNames, SnapshotError, SnapshotSpec, check_history_columns,
                                         daily_observations, initial_snapshot, replay, snapshot_changes,
                                         validate_source)
-from tidemark.operators.relational import dedupe_copies
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.tables import ShopSources
 
@@ -30,8 +29,14 @@ HISTORY_TABLE = "shopper_history"
 
 
 def shopper_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The change feed with repeated deliveries removed."""
-    return dedupe_copies(ShopSources(spark, folder).shopper_changes, ["change_id"])
+    """The change feed as delivered.
+
+    Repeated deliveries are exact copies (same ``change_id``), and every use
+    picks the latest change per key with ``max_by`` over ``(changed_at,
+    change_id)``, where copies tie and are interchangeable; so no separate
+    deduplication shuffle is needed.
+    """
+    return ShopSources(spark, folder).shopper_changes
 
 
 def shopper_source_at(changes: DataFrame, run_at: dt.datetime) -> DataFrame:

@@ -176,23 +176,22 @@ class Warehouse:
         Partitions that receive rows are overwritten dynamically (each one
         swaps in whole, others are untouched); listed partitions that receive
         none are dropped, so a window whose batch is empty ends up empty.
-        The batch is persisted so that finding its partitions and writing it
-        compute it once.
+        Which partitions receive rows is found by a pre-pass that Catalyst
+        prunes to the columns the partition value depends on, so the batch
+        is neither cached nor fully computed twice.
         """
         columns = self.read(name).columns
+        wanted = {str(v) for v in replaced}
+        with_rows = {str(r[0]) for r in df.select(partition_column).distinct().collect()}
         # Rebalance on the partition column: adaptive execution coalesces
         # small windows into one file each and splits a hot window over
         # several tasks.
-        rows = df.select(*columns).hint("rebalance", partition_column).persist()
-        try:
-            with_rows = {str(r[0]) for r in rows.select(partition_column).distinct().collect()}
+        rows = df.select(*columns).hint("rebalance", partition_column)
+        if with_rows:
             rows.write.insertInto(self.qualified(name), overwrite=True)
-            for value in replaced:
-                if str(value) not in with_rows:
-                    self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS "
-                                   f"PARTITION (`{partition_column}` = '{value}')")
-        finally:
-            rows.unpersist()
+        for value in sorted(wanted - with_rows):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS "
+                           f"PARTITION (`{partition_column}` = '{value}')")
 
     def set_properties(self, name: str, properties: dict[str, object]) -> None:
         props = ", ".join(f"'{PROPERTY_PREFIX}{k}' = '{v}'" for k, v in properties.items())
