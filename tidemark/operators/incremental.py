@@ -61,24 +61,32 @@ def fold_delete_insert(target: DataFrame | None, batches: DataFrame, key: Sequen
     whose key has a NULL part are never deleted.  ``predicates`` (a Column
     over the stored row) must hold for a row to be deleted; unknown counts as
     false, so such rows survive beside their replacements.
+
+    Only the batches are aggregated by key (their latest batch per key).  The
+    stored table meets that key set in a left join, so it is scanned but not
+    shuffled when the key set is small enough for adaptive execution to
+    broadcast it after measuring it.
     """
     key = check_key(batches, key)
     if target is not None:
         check_key(target, key)
-    seq = "_tidemark_batch"
-    rows = batches.withColumn(seq, F.col(order_column))
-    if target is not None:
-        rows = target.withColumn(seq, F.lit(None).cast(rows.schema[seq].dataType)).unionByName(rows)
-    keyed = rows.where(_all_not_null(key))
-    loose = rows.where(~_all_not_null(key))
-    latest = keyed.where(F.col(seq).isNotNull()).groupBy(*key).agg(F.max(seq).alias("_tidemark_last"))
-    joined = keyed.join(latest, key, "left")
-    replaced = F.col("_tidemark_last").isNotNull() & ~F.coalesce(F.col(seq) == F.col("_tidemark_last"), F.lit(False))
-    if predicates is not None:
-        replaced = replaced & F.coalesce(predicates, F.lit(False))
-    kept = joined.where(~replaced).drop("_tidemark_last")
     columns = (target if target is not None else batches).columns
-    return kept.unionByName(loose).select(*columns)
+    pred = F.coalesce(predicates, F.lit(False)) if predicates is not None else F.lit(True)
+    keyed = batches.where(_all_not_null(key))
+    latest = keyed.groupBy(*key).agg(F.max(order_column).alias("_tidemark_last"))
+    # Batch rows survive when theirs is the key's latest batch, or when the
+    # predicates spare them from the later batches' deletes.
+    from_batches = (keyed.join(latest, key)
+                    .where((F.col(order_column) == F.col("_tidemark_last")) | ~pred)
+                    .select(*columns))
+    loose = batches.where(~_all_not_null(key)).select(*columns)
+    out = from_batches.unionByName(loose)
+    if target is not None:
+        hits = latest.select(*key, F.lit(True).alias("_tidemark_hit"))
+        kept = (target.join(hits, key, "left")
+                .where(F.col("_tidemark_hit").isNull() | ~pred).select(*columns))
+        out = kept.unionByName(out)
+    return out
 
 
 def delete_insert(target: DataFrame | None, batch: DataFrame, key: Sequence[str],
@@ -142,12 +150,22 @@ def keep_latest_batch(target: DataFrame | None, batch: DataFrame, key: Sequence[
     For loads that arrive in increasing order this is delete+insert by key,
     and a load split over several batches keeps all of its rows, because
     rows of the same load never delete each other.  Rows with a NULL key part
-    are always kept.
+    are always kept.  As in :func:`fold_delete_insert`, only the batch is
+    aggregated; the stored table meets the batch's key set in a left join.
     """
     key = check_key(batch, key)
-    rows = batch if target is None else target.unionByName(batch)
-    keyed = rows.where(_all_not_null(key))
-    loose = rows.where(~_all_not_null(key))
-    latest = keyed.groupBy(*key).agg(F.max(order_column).alias("_tidemark_last"))
-    kept = keyed.join(latest, key).where(F.col(order_column) == F.col("_tidemark_last")).drop("_tidemark_last")
-    return kept.unionByName(loose).select(*rows.columns)
+    keyed = batch.where(_all_not_null(key))
+    loose = batch.where(~_all_not_null(key))
+    latest = keyed.groupBy(*key).agg(F.max(order_column).alias("_tidemark_b"))
+    if target is None:
+        newest = keyed.join(latest, key).where(F.col(order_column) == F.col("_tidemark_b"))
+        return newest.select(*batch.columns).unionByName(loose)
+    stored = target.join(latest, key, "left")
+    kept = stored.where(F.col("_tidemark_b").isNull() | (F.col(order_column) >= F.col("_tidemark_b")))
+    stored_top = (kept.where(F.col("_tidemark_b").isNotNull()).groupBy(*key)
+                  .agg(F.max(order_column).alias("_tidemark_t")))
+    newest = (keyed.join(latest, key).where(F.col(order_column) == F.col("_tidemark_b"))
+              .join(stored_top, key, "left")
+              .where(F.col("_tidemark_t").isNull() | (F.col("_tidemark_b") >= F.col("_tidemark_t"))))
+    columns = target.columns
+    return kept.select(*columns).unionByName(newest.select(*columns)).unionByName(loose.select(*columns))
