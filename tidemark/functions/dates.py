@@ -76,3 +76,18 @@ def local_now() -> Column:
 def utc_now() -> Column:
     """The current UTC wall time, zone-naive."""
     return F.convert_timezone(F.current_timezone(), F.lit("UTC"), F.localtimestamp())
+
+
+def naive_ts(value) -> Column:
+    """A zone-naive timestamp literal.
+
+    Built from text, so its wall-clock value never depends on the session or
+    process time zone (a plain Python datetime literal is zoned).  Dates and
+    Columns pass through unchanged.
+    """
+    import datetime as _dt
+    if isinstance(value, Column):
+        return value
+    if isinstance(value, _dt.datetime):
+        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+    return F.lit(value)

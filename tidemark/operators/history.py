@@ -33,6 +33,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from tidemark.functions.dates import naive_ts
 from tidemark.functions.hashing import HASH_TIME_FORMAT
 
 
@@ -93,13 +94,13 @@ def is_open(spec: SnapshotSpec) -> Column:
     valid_to = F.col(spec.names.valid_to)
     if spec.valid_to_current is None:
         return valid_to.isNull()
-    return valid_to.isNull() | (valid_to == F.lit(spec.valid_to_current).cast("timestamp_ntz"))
+    return valid_to.isNull() | (valid_to == naive_ts(spec.valid_to_current))
 
 
 def _open_end(spec: SnapshotSpec, value: Column) -> Column:
     if spec.valid_to_current is None:
         return value
-    return F.coalesce(value, F.lit(spec.valid_to_current).cast("timestamp_ntz"))
+    return F.coalesce(value, naive_ts(spec.valid_to_current))
 
 
 def _none_null(cols: Sequence[str]) -> Column:
@@ -134,7 +135,7 @@ def check_history_columns(history: DataFrame, spec: SnapshotSpec) -> None:
 def initial_snapshot(source: DataFrame, spec: SnapshotSpec, as_of: dt.datetime) -> DataFrame:
     """First run: every source row opens one version."""
     n = spec.names
-    start = F.col(spec.updated_at) if spec.strategy == "timestamp" else F.lit(as_of).cast("timestamp_ntz")
+    start = F.col(spec.updated_at) if spec.strategy == "timestamp" else naive_ts(as_of)
     out = source.select(
         *source.columns,
         version_id([F.col(k) for k in spec.key], start).alias(n.scd_id),
@@ -158,7 +159,7 @@ def snapshot_changes(history: DataFrame, source: DataFrame, spec: SnapshotSpec,
     n = spec.names
     key = list(spec.key)
     src_cols = [c for c in source.columns]
-    now = F.lit(as_of).cast("timestamp_ntz")
+    now = naive_ts(as_of)
     open_rows = history.where(is_open(spec))
     o = open_rows.select(*[F.col(c).alias(f"o__{c}") for c in open_rows.columns])
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in src_cols])
@@ -270,11 +271,11 @@ def daily_observations(feed: DataFrame, key: Sequence[str], time_column: str, or
     ``_run_at``, ``_present`` and ``columns``.
     """
     run_at = F.greatest(F.date_add(F.to_date(F.col(time_column)), 1).cast("timestamp_ntz"),
-                        F.lit(first_run).cast("timestamp_ntz"))
+                        naive_ts(first_run))
     rest = [c for c in columns if c not in key]
     staged = (feed.select(*key, *[c for c in set(rest) | set(order_by) if c not in key],
                           present.alias("_present"), run_at.alias("_run_at"))
-              .where(F.col("_run_at") <= F.lit(last_run)))
+              .where(F.col("_run_at") <= naive_ts(last_run)))
     latest = staged.groupBy(*key, "_run_at").agg(
         F.max_by(F.struct("_present", *rest), F.struct(*order_by)).alias("_s"))
     return latest.select(*key, "_run_at", F.col("_s._present").alias("_present"),

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidemark.functions.dates import naive_ts
+
 
 class IncrementalConfigError(ValueError):
     """The load is misconfigured (for example a key names no column)."""
@@ -108,9 +110,9 @@ def replace_window(target: DataFrame | None, batch: DataFrame, column: str, star
         return batch
     cond = None
     if start is not None:
-        cond = F.col(column) >= F.lit(start)
+        cond = F.col(column) >= naive_ts(start)
     if end is not None:
-        upper = F.col(column) < F.lit(end)
+        upper = F.col(column) < naive_ts(end)
         cond = upper if cond is None else cond & upper
     if predicates is not None:
         cond = predicates if cond is None else cond & predicates
@@ -125,11 +127,11 @@ def new_rows_since(source: DataFrame, existing: DataFrame | None, column: str,
     On the first run (no stored table) every row before ``as_of``; later, the
     rows whose ``column`` exceeds the newest stored value.
     """
-    rows = source if as_of is None else source.where(F.col(column) < F.lit(as_of))
+    rows = source if as_of is None else source.where(F.col(column) < naive_ts(as_of))
     if existing is None:
         return rows
     newest = existing.agg(F.max(column)).first()[0]
-    return rows if newest is None else rows.where(F.col(column) > F.lit(newest))
+    return rows if newest is None else rows.where(F.col(column) > naive_ts(newest))
 
 
 def incremental_load(target: DataFrame | None, batch: DataFrame, unique_key: Sequence[str] | str | None = None,

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.functions.dates import naive_ts
 from tidemark.sinks.warehouse import PublishError
 
 
@@ -165,7 +166,7 @@ def freshness(spark: SparkSession, sources: dict[str, tuple[DataFrame, str]], as
     union = frames[0]
     for f in frames[1:]:
         union = union.unionByName(f)
-    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), F.lit(as_of).cast("timestamp_ntz"))
+    age = F.timestamp_diff("SECOND", F.col("max_loaded_at"), naive_ts(as_of))
     status = (F.when(age > int(error_after.total_seconds()), "error")
               .when(age > int(warn_after.total_seconds()), "warn").otherwise("pass"))
     return union.select("source_name", "max_loaded_at", age.cast("bigint").alias("age_seconds"),

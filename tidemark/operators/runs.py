@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidemark.functions.dates import naive_ts
 from tidemark.operators.incremental import check_key, fold_delete_insert, new_rows_since
 from tidemark.sinks.warehouse import Warehouse
 
@@ -137,9 +138,9 @@ class WindowLoad:
         days = sorted(set(windows))
         start = dt.datetime.combine(days[0], dt.time())
         end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
-        rows = source.where((F.col(self.event_time) >= F.lit(start)) & (F.col(self.event_time) < F.lit(end)))
+        rows = source.where((F.col(self.event_time) >= naive_ts(start)) & (F.col(self.event_time) < naive_ts(end)))
         if received_before is not None:
-            bound = received_before if isinstance(received_before, Column) else F.lit(received_before)
+            bound = received_before if isinstance(received_before, Column) else naive_ts(received_before)
             rows = rows.where(F.col(received_column) < bound)
         out = self.model(rows).where(F.col(self.partition_column).isin(*days))
         self._ensure(out)

@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
+from tidemark.functions.dates import naive_ts
 from tidemark.operators.history import (HistoryNames, SnapshotError, SnapshotSpec, check_history_columns,
                                         daily_observations, initial_snapshot, replay, snapshot_changes,
                                         validate_source)
@@ -41,7 +42,7 @@ def shopper_changes(spark: SparkSession, folder: str) -> DataFrame:
 
 def shopper_source_at(changes: DataFrame, run_at: dt.datetime) -> DataFrame:
     """The shopper source as a run at ``run_at`` sees it (deleted shoppers absent)."""
-    before = changes.where(F.col("changed_at") < F.lit(run_at))
+    before = changes.where(F.col("changed_at") < naive_ts(run_at))
     latest = before.groupBy("shopper_id").agg(
         F.max_by(F.struct("op", *SHOPPER_COLUMNS[1:]), F.struct("changed_at", "change_id")).alias("_s"))
     return (latest.where(F.col("_s.op") != "delete")
@@ -151,7 +152,7 @@ IP_ADDED_AT = dt.datetime(2024, 4, 1)
 def scd2_new_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Shopper history whose source gains ip_address from the 2024-04-01 run on."""
     obs = shopper_observations(shopper_changes(spark, folder))
-    obs = obs.withColumn("ip_address", F.when(F.col("_run_at") >= F.lit(IP_ADDED_AT), F.col("ip_address")))
+    obs = obs.withColumn("ip_address", F.when(F.col("_run_at") >= naive_ts(IP_ADDED_AT), F.col("ip_address")))
     return _store(spark, replay(obs, TIMESTAMP, SHOPPER_COLUMNS), TIMESTAMP)
 
 

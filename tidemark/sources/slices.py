@@ -14,13 +14,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from tidemark.functions.dates import naive_ts
+
 
 def window_condition(column: str, start: dt.datetime | None, end: dt.datetime | None) -> Column:
     cond = F.col(column).isNotNull()
     if start is not None:
-        cond = cond & (F.col(column) >= F.lit(start))
+        cond = cond & (F.col(column) >= naive_ts(start))
     if end is not None:
-        cond = cond & (F.col(column) < F.lit(end))
+        cond = cond & (F.col(column) < naive_ts(end))
     return cond
 
 
