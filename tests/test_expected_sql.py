@@ -1,4 +1,4 @@
-"""Each job compared with reference SQL run by DuckDB over the same tables."""
+"""Each job compared with expected SQL run by DuckDB over the same tables."""
 
 import pytest
 from compare import assert_matches_sql
@@ -41,11 +41,11 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
+def test_job_matches_expected_sql(spark, sf001, duck, job, sql):
     assert_matches_sql(job(spark, sf001), duck, sql)
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, job, sql):
     from conftest import duck_for
     assert_matches_sql(job(spark, odd), duck_for(odd), sql)

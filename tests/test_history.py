@@ -82,6 +82,7 @@ def test_replay_equals_nightly_runs(spark, spec, seed):
 
 
 def _one(spark, rows):
+    """A made-up keyed source for the tests."""
     return spark.createDataFrame(rows, "id bigint, v string, updated_at timestamp_ntz")
 
 
@@ -169,11 +170,12 @@ REFERENCE = [
     (hj.scd2_check_all, hj.SCD2_CHECK_ALL_SQL),
     (hj.scd2_initial, hj.SCD2_INITIAL_SQL),
     (hj.orders_snapshot_check, hj.ORDERS_SNAPSHOT_CHECK_SQL),
+    (hj.events_shopper_version, hj.EVENTS_SHOPPER_VERSION_SQL),
 ]
 
 
 @pytest.mark.parametrize("job,sql", REFERENCE, ids=[c[0].__name__ for c in REFERENCE])
-def test_history_job_matches_run_grid_reference(spark, sf001, duck, job, sql):
+def test_history_job_matches_run_grid_sql(spark, sf001, duck, job, sql):
     from compare import assert_matches_sql
     assert_matches_sql(job(spark, sf001), duck, sql)
 

@@ -1,4 +1,4 @@
-"""Incremental loads: reference SQL, load-by-load equivalence, restarts and failures."""
+"""Incremental loads: expected SQL, load-by-load equivalence, restarts and failures."""
 
 import datetime as dt
 
@@ -27,7 +27,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_incremental_job_matches_reference(spark, sf001, duck, job, sql):
+def test_incremental_job_matches_expected_sql(spark, sf001, duck, job, sql):
     assert_matches_sql(job(spark, sf001), duck, sql)
 
 
@@ -37,6 +37,7 @@ def test_incremental_job_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), duck_for(odd), sql)
 
 
+# Made-up keyed loads for the tests: copies, NULL key parts, a key whose second part changes.
 SCHEMA = "k bigint, k2 bigint, load bigint, v string, d date"
 D1, D2 = dt.date(2024, 2, 1), dt.date(2024, 4, 1)
 LOADS = [

@@ -3,7 +3,7 @@ from compare import assert_matches_sql
 from tidemark.plans import shop, shop_jobs
 
 
-def test_customer_mart_matches_reference(spark, sf001, duck):
+def test_customer_mart_matches_expected_sql(spark, sf001, duck):
     df = shop_jobs.mart_customers(spark, sf001)
     assert [f.simpleString() for f in df.schema] == [
         "customer_id:bigint", "first_name:string", "last_name:string", "first_order:date",
@@ -11,12 +11,12 @@ def test_customer_mart_matches_reference(spark, sf001, duck):
     assert_matches_sql(df, duck, shop.CUSTOMER_MART_SQL)
 
 
-def test_order_mart_matches_reference(spark, sf001, duck):
+def test_order_mart_matches_expected_sql(spark, sf001, duck):
     df = shop_jobs.mart_orders(spark, sf001)
     assert_matches_sql(df, duck, shop.ORDER_MART_SQL)
 
 
-def test_staging_views_match_reference(spark, sf001, duck):
+def test_staging_views_match_expected_sql(spark, sf001, duck):
     assert_matches_sql(shop_jobs.stg_orders(spark, sf001), duck, shop.CURRENT_ORDERS_SQL)
     assert_matches_sql(shop_jobs.stg_payments(spark, sf001), duck, shop.PAYMENTS_SQL)
     assert_matches_sql(shop_jobs.stg_customers(spark, sf001), duck, shop.CUSTOMERS_SQL)
@@ -24,6 +24,7 @@ def test_staging_views_match_reference(spark, sf001, duck):
 
 def test_customer_without_orders_gets_nulls(spark):
     import datetime as dt
+    # made-up shoppers, loads and payments for the test
     shoppers = spark.createDataFrame([(1, "a", "b"), (2, "c", "d"), (3, "e", "f")],
                                      "shopper_id bigint, first_name string, last_name string")
     loads = spark.createDataFrame(

@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_quality_job_matches_reference(spark, sf001, duck, job, sql):
+def test_quality_job_matches_expected_sql(spark, sf001, duck, job, sql):
     assert_matches_sql(job(spark, sf001), duck, sql)
 
 
@@ -39,7 +39,7 @@ def test_quality_job_on_odd_rows(spark, odd, job, sql):
     assert_matches_sql(job(spark, odd), duck_for(odd), sql)
 
 
-def test_shop_test_counts_match_reference(spark, sf001, duck):
+def test_shop_test_counts_match_expected_sql(spark, sf001, duck):
     got = {r.test_name: (r.failures, r.status) for r in qj.shop_build_and_test(spark, sf001).collect()}
     mart = f"({shop.ORDER_MART_SQL})"
     customers = f"({shop.CUSTOMER_MART_SQL})"

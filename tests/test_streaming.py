@@ -22,6 +22,7 @@ def _land(spark, folder, name, rows, schema):
 
 
 def _events(n0, n1, day):
+    """Made-up site events for the tests."""
     base = dt.datetime(2024, 1, day, 10)
     return [(i, base + dt.timedelta(minutes=i), base + dt.timedelta(hours=30), None, "s", " Search", "u", None, None)
             for i in range(n0, n1)]
@@ -48,6 +49,7 @@ def test_event_stream_batches_restart_and_replay(spark):
 
 
 def _load_rows(load, orders, status):
+    """Made-up order load rows for the tests."""
     day = dt.date(2024, 1, 1) + dt.timedelta(days=load)
     ts = dt.datetime.combine(day, dt.time(2))
     return [(o, load, 7 if o % 2 else None, day, status, ts, ts) for o in orders]

@@ -362,3 +362,33 @@ def replay(observations: DataFrame, spec: SnapshotSpec, columns: Sequence[str])
                       F.col("_r._sid").alias(n.scd_id), F.col("_r._from").alias(n.updated_at),
                       F.col("_r._from").alias(n.valid_from), F.col("_r._to").alias(n.valid_to),
                       F.col("_r._del").alias(n.is_deleted))
+
+
+def as_of_join(facts: DataFrame, history: DataFrame, key: Sequence[str], fact_time: str,
+               spec: SnapshotSpec, columns: Sequence[str]) -> DataFrame:
+    """Each fact with the history version valid at its time (left join).
+
+    Versions are matched on the key and ``valid_from <= time < valid_to``
+    (an open end counts as unbounded).  The join is an equi-join on the key
+    with the interval as a residual condition; a key has few versions, so a
+    hot key's facts are split by adaptive skew handling rather than
+    multiplied.  Facts with a NULL key or time skip the join.
+    """
+    n = spec.names
+    key = list(key)
+    versions = history.select(*[F.col(k).alias(f"_v_{k}") for k in key],
+                              F.col(n.valid_from).alias("_v_from"), F.col(n.valid_to).alias("_v_to"),
+                              *[F.col(c).alias(c) for c in columns])
+    if spec.valid_to_current is not None:
+        versions = versions.withColumn("_v_to", F.when(F.col("_v_to") != naive_ts(spec.valid_to_current),
+                                                       F.col("_v_to")))
+    ready = facts.where(_none_null([*key, fact_time]))
+    cond = F.lit(True)
+    for k in key:
+        cond = cond & (F.col(k) == F.col(f"_v_{k}"))
+    cond = cond & (F.col("_v_from") <= F.col(fact_time)) & (
+        F.col("_v_to").isNull() | (F.col(fact_time) < F.col("_v_to")))
+    joined = ready.join(versions, cond, "left").drop(*[f"_v_{k}" for k in key], "_v_from", "_v_to")
+    rest = facts.where(~_none_null([*key, fact_time])).select(
+        *facts.columns, *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in columns])
+    return joined.unionByName(rest)

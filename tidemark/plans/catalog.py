@@ -101,4 +101,5 @@ JOBS = {
     "write_view": quality_jobs.write_view,
     "events_stream_ingest": stream_jobs.events_stream_ingest,
     "orders_stream_keyed_load": stream_jobs.orders_stream_keyed_load,
+    "events_shopper_version": history_jobs.events_shopper_version,
 }

@@ -133,7 +133,7 @@ def fn_cast(spark: SparkSession, folder: str) -> DataFrame:
         F.try_variant_get("v", "$.price_cents", "bigint").alias("price_cents"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 EVENTS_SQL = "(SELECT DISTINCT ON (event_id) * FROM site_events)"
 
 DATEADD_SQL = """

@@ -199,7 +199,7 @@ def orders_snapshot_check(spark: SparkSession, folder: str) -> DataFrame:
 __all__ = ["SnapshotError"]
 
 
-# Reference SQL (DuckDB): the source of every daily run, built by joining each run with the
+# Expected-result SQL (DuckDB): the source of every daily run, built by joining each run with the
 # whole change feed, and versions derived from that full grid of (key, run) states.
 _SHOPPER_STATES = """
 WITH runs AS (SELECT r FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-07-02', INTERVAL 1 DAY) t(r)),
@@ -296,3 +296,29 @@ SELECT order_id, customer_id, order_date, status,
        lead(run_at) OVER (PARTITION BY order_id ORDER BY run_at) AS valid_to
 FROM versions
 """
+
+
+def events_shopper_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shopper event tagged with the shopper version valid at its event time.
+
+    The point-in-time read of the type-2 history: events deduplicated by
+    ``event_id`` are joined to the shopper history (timestamp strategy, all
+    daily runs) on the shopper and the version interval.  Events before the
+    shopper's first version, or of unknown shoppers, get NULL.
+    """
+    from tidemark.operators.history import as_of_join
+    from tidemark.plans.events import distinct_events
+    events = distinct_events(ShopSources(spark, folder).site_events, ["shopper_id", "event_time"])
+    events = events.where(F.col("shopper_id").isNotNull())
+    history = shopper_history(spark, folder, TIMESTAMP)
+    tagged = as_of_join(events, history, ["shopper_id"], "event_time", TIMESTAMP, ["scd_id", "email"])
+    return tagged.select("event_id", "shopper_id", "event_time", "scd_id", "email")
+
+
+EVENTS_SHOPPER_VERSION_SQL = f"""
+WITH h AS ({SCD2_TIMESTAMP_SQL}),
+e AS (SELECT DISTINCT ON (event_id) event_id, shopper_id, event_time FROM site_events WHERE shopper_id IS NOT NULL)
+SELECT e.event_id, e.shopper_id, e.event_time, h.scd_id, h.email
+FROM e LEFT JOIN h ON h.shopper_id = e.shopper_id AND e.event_time IS NOT NULL
+  AND h.valid_from <= e.event_time AND (h.valid_to IS NULL OR e.event_time < h.valid_to)
+"""

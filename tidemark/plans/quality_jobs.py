@@ -36,8 +36,7 @@ def dq_not_null(spark: SparkSession, folder: str) -> DataFrame:
 def dq_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
     """Order statuses outside the accepted list, with counts."""
     _, orders, _ = _staged(spark, folder)
-    return q.accepted_values_failures(orders, "status", shop.ORDER_STATUSES).withColumnRenamed("n_records",
-                                                                                               "n_records")
+    return q.accepted_values_failures(orders, "status", shop.ORDER_STATUSES)
 
 
 def dq_relationships(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,7 +208,7 @@ def write_view(spark: SparkSession, folder: str) -> DataFrame:
 
 __all__ = ["PublishError"]
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 _CURRENT = """(SELECT order_id, shopper_id AS customer_id, order_date, status
    FROM (SELECT DISTINCT * FROM order_loads)
    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY load_id DESC) = 1)"""

@@ -285,7 +285,7 @@ def scan_empty(spark: SparkSession, folder: str) -> DataFrame:
     return shop.build_marts(**inputs)["customers"]
 
 
-# Reference SQL (DuckDB) for the jobs above, written independently of them.
+# Expected-result SQL (DuckDB) for the jobs above, written independently of them.
 _CURRENT = """(SELECT order_id, shopper_id AS customer_id, order_date, status, updated_at
    FROM (SELECT DISTINCT * FROM order_loads)
    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY load_id DESC) = 1)"""

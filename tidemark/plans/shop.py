@@ -134,7 +134,7 @@ FROM (SELECT DISTINCT payment_id, order_id, payment_method, amount FROM {order_p
 """
 
 
-# Reference SQL (DuckDB) for tests: what each model returns, written
+# Expected-result SQL (DuckDB) for tests: what each model returns, written
 # independently of the DataFrame code above.
 CURRENT_ORDERS_SQL = """
 SELECT order_id, shopper_id AS customer_id, order_date, status
