@@ -171,6 +171,7 @@ REFERENCE = [
     (hj.scd2_initial, hj.SCD2_INITIAL_SQL),
     (hj.orders_snapshot_check, hj.ORDERS_SNAPSHOT_CHECK_SQL),
     (hj.events_shopper_version, hj.EVENTS_SHOPPER_VERSION_SQL),
+    (hj.scd2_change_set, hj.SCD2_CHANGE_SET_SQL),
 ]
 
 

@@ -75,20 +75,26 @@ class DataTest:
 
 
 def run_tests(spark: SparkSession, tests: Sequence[DataTest], warehouse=None, prefix: str = "dq_",
-              fail_on_error: bool = False) -> DataFrame:
+              fail_on_error: bool = False, parallel: int = 4) -> DataFrame:
     """Run tests; with a warehouse, store each test's failing rows as its own table.
 
     Returns ``test_name, failures, status``.  Stored tables replace earlier
-    ones of the same test; counts are taken from the stored tables.
+    ones of the same test; counts are taken from the stored tables.  Tests
+    are independent jobs, submitted ``parallel`` at a time so that small
+    ones share the cluster instead of queueing.
     """
-    results = []
-    for test in tests:
+    from concurrent.futures import ThreadPoolExecutor
+
+    def one(test: DataTest):
         if warehouse is not None:
             table = prefix + "".join(ch if ch.isalnum() else "_" for ch in test.name)
             n = warehouse.publish(table, test.failing).count()
         else:
             n = test.failing.count()
-        results.append((test.name, n, "pass" if n == 0 else "fail"))
+        return test.name, n, "pass" if n == 0 else "fail"
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        results = list(pool.map(one, tests))
     out = spark.createDataFrame(results, "test_name string, failures bigint, status string")
     failed = [name for name, n, _ in results if n]
     if fail_on_error and failed:

@@ -322,3 +322,35 @@ SELECT e.event_id, e.shopper_id, e.event_time, h.scd_id, h.email
 FROM e LEFT JOIN h ON h.shopper_id = e.shopper_id AND e.event_time IS NOT NULL
   AND h.valid_from <= e.event_time AND (h.valid_to IS NULL OR e.event_time < h.valid_to)
 """
+
+SCD2_CHANGE_SET_SQL = """
+WITH runs AS (SELECT r FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-04-01', INTERVAL 1 DAY) t(r)),
+ch AS (SELECT DISTINCT * FROM shopper_changes),
+state AS (
+  SELECT runs.r AS run_at, ch.* FROM runs JOIN ch ON ch.changed_at < runs.r
+  QUALIFY row_number() OVER (PARTITION BY runs.r, ch.shopper_id ORDER BY ch.changed_at DESC, ch.change_id DESC) = 1),
+present AS (SELECT * FROM state WHERE op <> 'delete'),
+marked AS (SELECT *, max(updated_at) OVER (PARTITION BY shopper_id ORDER BY run_at
+                                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max,
+                  lag(run_at) OVER (PARTITION BY shopper_id ORDER BY run_at) AS prev_run,
+                  first_value(updated_at) OVER (PARTITION BY shopper_id ORDER BY run_at) AS first_updated
+           FROM present),
+versions AS (SELECT * FROM marked WHERE prev_run IS NULL OR (first_updated IS NOT NULL AND updated_at > prev_max)),
+open_rows AS (SELECT shopper_id, updated_at AS valid_from,
+                     md5(CAST(shopper_id AS VARCHAR) || '|' || coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), ''))
+                       AS scd_id
+              FROM versions QUALIFY row_number() OVER (PARTITION BY shopper_id ORDER BY run_at DESC) = 1),
+src AS (SELECT * FROM ch WHERE changed_at < TIMESTAMP '2024-04-01'
+        QUALIFY row_number() OVER (PARTITION BY shopper_id ORDER BY changed_at DESC, change_id DESC) = 1),
+present_src AS (SELECT * FROM src WHERE op <> 'delete')
+SELECT 'insert' AS change_type, s.shopper_id,
+       md5(CAST(s.shopper_id AS VARCHAR) || '|' || coalesce(strftime(s.updated_at, '%Y-%m-%d %H:%M:%S.%f'), ''))
+         AS scd_id,
+       s.updated_at AS valid_from, CAST(NULL AS TIMESTAMP) AS valid_to
+FROM present_src s LEFT JOIN open_rows o USING (shopper_id)
+WHERE o.shopper_id IS NULL OR s.updated_at > o.valid_from
+UNION ALL
+SELECT 'update', o.shopper_id, o.scd_id, o.valid_from, s.updated_at
+FROM present_src s JOIN open_rows o USING (shopper_id)
+WHERE s.updated_at > o.valid_from
+"""
