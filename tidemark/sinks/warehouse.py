@@ -103,7 +103,12 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         if bucket_by:
-            writer = writer.bucketBy(buckets or self.default_buckets(), *bucket_by)
+            # One task per bucket, so each bucket is written as one file.
+            n_buckets = buckets or self.default_buckets()
+            writer = df.repartition(n_buckets, *bucket_by).write.format("parquet").mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer = writer.bucketBy(n_buckets, *bucket_by)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
         elif sort_by:

@@ -63,7 +63,3 @@ def read_seed(spark: SparkSession, path: str, column_types: dict[str, str] | Non
             col = col.cast("timestamp_ntz")
         out.append(col.alias(name))
     return df.select(*out)
-
-
-def text_schema(names: list[str]) -> StructType:
-    return StructType([StructField(n, StringType(), True) for n in names])
