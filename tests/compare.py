@@ -49,3 +49,13 @@ def assert_same_rows(got: Counter, expected: Counter, limit: int = 5) -> None:
 def assert_matches_sql(df, con, sql: str, columns=None) -> None:
     columns = columns or df.columns
     assert_same_rows(rows_of_spark(df, columns), rows_of_duck(con, sql, columns))
+
+
+def plan_text(df, mode: str = "simple") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

@@ -1,7 +1,7 @@
 """Data tests, contracts, freshness and layouts."""
 
 import pytest
-from compare import assert_matches_sql, rows_of_duck, rows_of_spark
+from compare import assert_matches_sql, plan_text, rows_of_spark
 
 from tidemark.operators import quality as q
 from tidemark.plans import quality_jobs as qj, shop
@@ -130,8 +130,8 @@ def test_replicated_join_falls_back_above_the_size_limit(spark):
     small = replicated_left_join(fact, dim, "shopper_id")
     big = replicated_left_join(fact, dim, "shopper_id", limit_bytes=0)
     assert rows_of_spark(small, ["event_id", "gender"]) == rows_of_spark(big, ["event_id", "gender"])
-    assert "broadcast" in small._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
+    assert "BroadcastHashJoin" in plan_text(small)
+    assert "BroadcastHashJoin" not in plan_text(big)
 
 
 def test_bucketed_mart_joins_without_exchange(spark, sf001):
@@ -141,8 +141,7 @@ def test_bucketed_mart_joins_without_exchange(spark, sf001):
         layout = Layout(unique_key=["customer_id"], buckets=8)
         a = build.publish_customer_mart(**layout.publish_options())
         plan = a.alias("x").join(a.alias("y"), "customer_id").groupBy("customer_id").count()
-        text = plan._sc._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "simple")
-        assert "Exchange" not in text
+        assert "Exchange" not in plan_text(plan)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

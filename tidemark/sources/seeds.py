@@ -10,7 +10,7 @@ column name, and a header-only seed loads as zero rows with its columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType, _parse_datatype_string
+from pyspark.sql.types import DataType, StructField, StructType, TimestampType
 
 BOM = "﻿"
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
@@ -30,7 +30,7 @@ def infer_seed_schema(spark: SparkSession, path: str, sep: str = ",",
     """The seed's inferred schema with the overrides merged in."""
     inferred = (spark.read.options(**_options(sep)).option("inferSchema", "true")
                 .option("preferDate", "true").csv(path).schema)
-    overrides = {k: _parse_datatype_string(v) for k, v in (column_types or {}).items()}
+    overrides = {k: DataType.fromDDL(v) for k, v in (column_types or {}).items()}
     fields = []
     for f in inferred:
         name = f.name.lstrip(BOM)
