@@ -99,22 +99,20 @@ class Warehouse:
         ``sort_by`` orders rows inside every stored file.
         """
         version = f"{_check_name(name)}__v{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
-        writer = df.write.format("parquet").mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
+        rows = df
         if bucket_by:
             # One task per bucket, so each bucket is written as one file.
             n_buckets = buckets or self.default_buckets()
-            writer = df.repartition(n_buckets, *bucket_by).write.format("parquet").mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
+            rows = rows.repartition(n_buckets, *bucket_by)
+        elif sort_by:
+            rows = rows.sortWithinPartitions(*sort_by)
+        writer = rows.write.format("parquet").mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        if bucket_by:
             writer = writer.bucketBy(n_buckets, *bucket_by)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
-        elif sort_by:
-            writer = df.sortWithinPartitions(*sort_by).write.format("parquet").mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
         self._made.add(version)
         writer.saveAsTable(self.qualified(version))
         stored = self.read(version)
