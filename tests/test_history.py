@@ -186,3 +186,33 @@ def test_history_job_on_odd_rows(spark, odd, job, sql):
     from compare import assert_matches_sql
     from conftest import duck_for
     assert_matches_sql(job(spark, odd), duck_for(odd), sql)
+
+
+def test_nightly_snapshot_runner_matches_replay_and_skips_reruns(spark, tiny):
+    from tidemark.operators.runs import SnapshotLoad
+    from tidemark.sinks.warehouse import Warehouse
+    changes = hj.shopper_changes(spark, tiny)
+    first, runs = dt.datetime(2024, 1, 2), 6
+    wh = Warehouse(spark)
+    load = SnapshotLoad(wh, "history", hj.TIMESTAMP)
+    for i in range(runs):
+        run_at = first + dt.timedelta(days=i)
+        load.run(hj.shopper_source_at(changes, run_at), run_at)
+    stored = rows_of_spark(wh.read("history"))
+    load.run(hj.shopper_source_at(changes, first), first)
+    assert rows_of_spark(wh.read("history")) == stored and load.last_run() == first + dt.timedelta(days=runs - 1)
+    obs = hj.shopper_observations(changes, first_run=first, last_run=first + dt.timedelta(days=runs - 1))
+    assert stored == rows_of_spark(replay(obs, hj.TIMESTAMP, hj.SHOPPER_COLUMNS))
+
+
+def test_nightly_snapshot_runner_refuses_a_target_without_history_columns(spark, tiny):
+    from tidemark.operators.runs import SnapshotLoad
+    from tidemark.sinks.warehouse import Warehouse
+    changes = hj.shopper_changes(spark, tiny)
+    wh = Warehouse(spark)
+    run_at = dt.datetime(2024, 2, 1)
+    SnapshotLoad(wh, "history", hj.TIMESTAMP).run(hj.shopper_source_at(changes, run_at), run_at)
+    before = rows_of_spark(wh.read("history"))
+    with pytest.raises(SnapshotError):
+        SnapshotLoad(wh, "history", hj.META).run(hj.shopper_source_at(changes, run_at), run_at + dt.timedelta(days=1))
+    assert rows_of_spark(wh.read("history")) == before

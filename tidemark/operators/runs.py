@@ -19,6 +19,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import TYPE_CHECKING
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -26,6 +27,9 @@ from tidemark.functions.dates import naive_ts
 from tidemark.operators.incremental import check_key, fold_delete_insert, new_rows_since
 from tidemark.sinks.warehouse import Warehouse
 
+if TYPE_CHECKING:
+    from tidemark.operators.history import SnapshotSpec
+
 
 @dataclass
 class BatchLoad:
@@ -165,3 +169,38 @@ class NewRowsLoad:
             rows.select(*existing.columns).write.insertInto(wh.qualified(self.table))
         wh.set_properties(self.table, {"last_run": as_of.isoformat(sep=" ")})
         return wh.read(self.table)
+
+
+@dataclass
+class SnapshotLoad:
+    """The nightly snapshot job over a stored history table.
+
+    Each run reads the stored history, refuses a target that lacks the
+    history columns (before writing anything), applies one snapshot of the
+    source and publishes the new version together with the run time.  A run
+    at or before the recorded run time is skipped, so a rerun changes
+    nothing.  A backlog of runs from an empty table is built in one plan
+    with :func:`tidemark.operators.history.replay` instead.
+    """
+
+    warehouse: Warehouse
+    table: str
+    spec: "SnapshotSpec"
+
+    LAST_RUN = "last_run"
+
+    def last_run(self) -> dt.datetime | None:
+        value = self.warehouse.properties(self.table).get(self.LAST_RUN)
+        return dt.datetime.fromisoformat(value) if value else None
+
+    def run(self, source: DataFrame, as_of: dt.datetime) -> DataFrame:
+        from tidemark.operators.history import check_history_columns, snapshot
+        wh = self.warehouse
+        done = self.last_run()
+        if done is not None and as_of <= done:
+            return wh.read(self.table)
+        history = wh.read(self.table) if wh.exists(self.table) else None
+        if history is not None:
+            check_history_columns(history, self.spec)
+        result = snapshot(history, source, self.spec, as_of)
+        return wh.publish(self.table, result, properties={self.LAST_RUN: as_of.isoformat(sep=" ")})
