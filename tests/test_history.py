@@ -216,3 +216,23 @@ def test_nightly_snapshot_runner_refuses_a_target_without_history_columns(spark,
     with pytest.raises(SnapshotError):
         SnapshotLoad(wh, "history", hj.META).run(hj.shopper_source_at(changes, run_at), run_at + dt.timedelta(days=1))
     assert rows_of_spark(wh.read("history")) == before
+
+
+COMPOSITE_SPECS = [SnapshotSpec(key=("shopper_id", "gender"), hard_deletes=mode)
+                   for mode in ("ignore", "invalidate", "new_record")]
+
+
+@pytest.mark.parametrize("spec", COMPOSITE_SPECS, ids=[s.hard_deletes for s in COMPOSITE_SPECS])
+def test_replay_with_a_composite_key_equals_nightly_runs(spark, spec):
+    from tidemark.operators.history import keyed_observations, reject_null_keys
+    changes = spark.createDataFrame(made_up_feed(4), CHANGE_SCHEMA).dropDuplicates(["change_id"])
+    first, runs = dt.datetime(2024, 1, 2), 9
+    history = None
+    for i in range(runs):
+        run_at = first + dt.timedelta(days=i)
+        source = reject_null_keys(hj.shopper_source_at(changes, run_at), spec.key)
+        nxt = snapshot(history, source, spec, run_at)
+        history = spark.createDataFrame(nxt.collect(), nxt.schema)
+    obs = hj.shopper_observations(changes, first_run=first, last_run=first + dt.timedelta(days=runs - 1))
+    got = replay(keyed_observations(obs, ["shopper_id"], spec.key), spec, hj.SHOPPER_COLUMNS)
+    assert rows_of_spark(got) == rows_of_spark(history.select(*got.columns))

@@ -392,3 +392,30 @@ def as_of_join(facts: DataFrame, history: DataFrame, key: Sequence[str], fact_ti
     rest = facts.where(~_none_null([*key, fact_time])).select(
         *facts.columns, *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in columns])
     return joined.unionByName(rest)
+
+
+def keyed_observations(observations: DataFrame, entity_key: Sequence[str], key: Sequence[str]) -> DataFrame:
+    """Observations of an entity feed restated for a history key that includes other columns.
+
+    With a key such as ``(shopper_id, gender)`` a key also becomes absent
+    when its entity moves to another key value, not only when the entity is
+    deleted.  Each observation is kept for its own key (when no key part is
+    NULL; such source rows are rejected), and an absence of the entity's
+    previous key is added whenever the entity is absent or has changed key.
+    Absences of a key that is already absent change nothing, so the result
+    feeds :func:`replay` in every delete mode.
+    """
+    entity_key, key = list(entity_key), list(key)
+    extra = [k for k in key if k not in entity_key]
+    by_entity = Window.partitionBy(*entity_key).orderBy("_run_at").rowsBetween(Window.unboundedPreceding, -1)
+    this_key = F.struct(*[F.col(k) for k in extra])
+    usable = F.col("_present") & _none_null(extra)
+    prev_key = F.last(F.when(usable, this_key), ignorenulls=True).over(by_entity)
+    obs = observations.withColumn("_prev_key", prev_key)
+    moved = F.col("_prev_key").isNotNull() & (~usable | ~(this_key == F.col("_prev_key")))
+    others = [c for c in observations.columns if c not in (*key, "_run_at", "_present")]
+    kept = obs.where(usable).select(*observations.columns)
+    left = obs.where(moved).select(
+        *[F.col(k) for k in entity_key], *[F.col("_prev_key")[k].alias(k) for k in extra], "_run_at",
+        F.lit(False).alias("_present"), *[F.lit(None).cast(observations.schema[c].dataType).alias(c) for c in others])
+    return kept.unionByName(left.select(*observations.columns))

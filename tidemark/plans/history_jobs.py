@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.dates import naive_ts
 from tidemark.operators.history import (HistoryNames, SnapshotError, SnapshotSpec, check_history_columns,
-                                        daily_observations, initial_snapshot, reject_null_keys, replay,
+                                        daily_observations, initial_snapshot, keyed_observations, replay,
                                         snapshot_changes,
                                         validate_source)
 from tidemark.sinks.warehouse import Warehouse
@@ -131,8 +131,8 @@ COMPOSITE = SnapshotSpec(key=("shopper_id", "gender"))
 
 def scd2_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     """Shopper history keyed on (shopper_id, gender); sources with a NULL part are rejected."""
-    obs = shopper_observations(shopper_changes(spark, folder)).where(F.col("_present"))
-    return _store(spark, replay(reject_null_keys(obs, COMPOSITE.key), COMPOSITE, SHOPPER_COLUMNS), COMPOSITE)
+    obs = keyed_observations(shopper_observations(shopper_changes(spark, folder)), ["shopper_id"], COMPOSITE.key)
+    return _store(spark, replay(obs, COMPOSITE, SHOPPER_COLUMNS), COMPOSITE)
 
 
 META = SnapshotSpec(key=("shopper_id",), names=HistoryNames(
