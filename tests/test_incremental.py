@@ -157,3 +157,20 @@ def test_window_rerun_is_idempotent_and_empty_window_is_emptied(spark):
     assert rows_of_spark(wh.read("events")) == first
     load.run(src.where("event_id = 1"), [dt.date(2024, 1, 2)])
     assert sorted(r.event_id for r in wh.read("events").collect()) == [1]
+
+
+def test_new_rows_runs_are_idempotent_and_catch_up_equals_daily_runs(spark, tiny):
+    from tidemark.operators.runs import NewRowsLoad
+    from tidemark.sources.tables import ShopSources
+    events = ShopSources(spark, tiny).site_events
+    daily = NewRowsLoad(Warehouse(spark), "copy", "received_at")
+    day = dt.datetime(2024, 3, 1)
+    daily.run(events, day)
+    for i in range(1, 15):
+        daily.run(events, day + dt.timedelta(days=i))
+    daily.run(events, day + dt.timedelta(days=14))  # a rerun of the last run
+    caught = NewRowsLoad(Warehouse(spark), "copy", "received_at")
+    caught.run(events, day)
+    caught.run(events, day + dt.timedelta(days=14))
+    assert rows_of_spark(daily.read()) == rows_of_spark(caught.read())
+    assert daily.read().count() == events.where(f"received_at < '{day + dt.timedelta(days=14)}'").count()

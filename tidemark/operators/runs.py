@@ -153,22 +153,35 @@ class WindowLoad:
 
 @dataclass
 class NewRowsLoad:
-    """Copies rows newer than the stored high-water mark, one append per run."""
+    """Copies rows newer than the stored high-water mark, one partition per run.
+
+    Each run stores its rows as the partition of its run time, and the
+    high-water mark is taken from earlier runs only.  Rerunning a run — for
+    example after a crash during its commit — therefore replaces its own
+    partition with the same rows instead of skipping or doubling them.
+    """
 
     warehouse: Warehouse
     table: str
     column: str
 
+    RUN_COLUMN = "_run_at"
+
     def run(self, source: DataFrame, as_of: dt.datetime) -> DataFrame:
         wh = self.warehouse
-        existing = wh.read(self.table) if wh.exists(self.table) else None
-        rows = new_rows_since(source, existing, self.column, as_of)
-        if existing is None:
-            rows.write.format("parquet").saveAsTable(wh.qualified(self.table))
-        else:
-            rows.select(*existing.columns).write.insertInto(wh.qualified(self.table))
-        wh.set_properties(self.table, {"last_run": as_of.isoformat(sep=" ")})
-        return wh.read(self.table)
+        run_value = as_of.strftime("%Y-%m-%d %H:%M:%S")
+        earlier = None
+        if wh.exists(self.table):
+            earlier = wh.read(self.table).where(F.col(self.RUN_COLUMN) < F.lit(run_value))
+        rows = new_rows_since(source, earlier, self.column, as_of).withColumn(self.RUN_COLUMN, F.lit(run_value))
+        if not wh.exists(self.table):
+            wh.create_partitioned(self.table, rows.schema, [self.RUN_COLUMN])
+        wh.replace_partitions(self.table, rows, self.RUN_COLUMN, [run_value])
+        return self.read(source.columns)
+
+    def read(self, columns: Sequence[str] | None = None) -> DataFrame:
+        stored = self.warehouse.read(self.table)
+        return stored.select(*(columns or [c for c in stored.columns if c != self.RUN_COLUMN]))
 
 
 @dataclass
