@@ -172,6 +172,7 @@ REFERENCE = [
     (hj.orders_snapshot_check, hj.ORDERS_SNAPSHOT_CHECK_SQL),
     (hj.events_shopper_version, hj.EVENTS_SHOPPER_VERSION_SQL),
     (hj.scd2_change_set, hj.SCD2_CHANGE_SET_SQL),
+    (hj.order_status_durations, hj.ORDER_STATUS_DURATIONS_SQL),
 ]
 
 

@@ -102,4 +102,5 @@ JOBS = {
     "events_stream_ingest": stream_jobs.events_stream_ingest,
     "orders_stream_keyed_load": stream_jobs.orders_stream_keyed_load,
     "events_shopper_version": history_jobs.events_shopper_version,
+    "order_status_durations": history_jobs.order_status_durations,
 }

@@ -354,3 +354,24 @@ SELECT 'update', o.shopper_id, o.scd_id, o.valid_from, s.updated_at
 FROM present_src s JOIN open_rows o USING (shopper_id)
 WHERE s.updated_at > o.valid_from
 """
+
+
+def order_status_durations(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each order stayed in each status, from its status history.
+
+    One row per version of the order status history (check strategy over
+    the daily runs): when the order entered the status, when it left it
+    (NULL while current) and the whole hours in between.
+    """
+    obs = order_observations(ShopSources(spark, folder).order_loads)
+    history = replay(obs, ORDER_CHECK, ["order_id", "customer_id", "order_date", "status"])
+    return history.select(
+        "order_id", "status", F.col("valid_from").alias("entered_at"), F.col("valid_to").alias("left_at"),
+        F.timestamp_diff("HOUR", F.col("valid_from"), F.col("valid_to")).alias("hours_in_status"))
+
+
+ORDER_STATUS_DURATIONS_SQL = f"""
+SELECT order_id, status, valid_from AS entered_at, valid_to AS left_at,
+       date_sub('hour', valid_from, valid_to) AS hours_in_status
+FROM ({ORDERS_SNAPSHOT_CHECK_SQL}) h
+"""
