@@ -2,7 +2,9 @@
 
 All of them are declarative DataFrame plans.  Deduplication uses aggregates
 with map-side partial aggregation, so repeated deliveries collapse before
-the shuffle, and no operator materialises a group in one task.
+the shuffle.  Only ``listagg`` gathers a group's values in one place, because
+its result is the whole group's text; with a limit, ``first_k_per_group``
+bounds what is gathered.
 """
 
 from __future__ import annotations
