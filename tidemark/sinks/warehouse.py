@@ -192,9 +192,10 @@ class Warehouse:
         rows = df.select(*columns).hint("rebalance", partition_column)
         if with_rows:
             rows.write.insertInto(self.qualified(name), overwrite=True)
-        for value in sorted(wanted - with_rows):
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS "
-                           f"PARTITION (`{partition_column}` = '{value}')")
+        empty = sorted(wanted - with_rows)
+        if empty:
+            specs = ", ".join(f"PARTITION (`{partition_column}` = '{v}')" for v in empty)
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {specs}")
 
     def set_properties(self, name: str, properties: dict[str, object]) -> None:
         props = ", ".join(f"'{PROPERTY_PREFIX}{k}' = '{v}'" for k, v in properties.items())
