@@ -152,3 +152,12 @@ def test_surrogate_key_writes_null_as_empty_and_times_with_six_decimals(spark):
     got = df.select(hashing.surrogate_key(F.col("a"), F.col("b"), (F.col("t"), TimestampNTZType())).alias("k")).first().k
     import hashlib
     assert got == hashlib.md5(b"1||2024-01-01 00:00:00.000000").hexdigest()
+
+
+def test_date_spine_periods(spark):
+    from tidemark.sources.series import date_spine
+    days = [r.day for r in date_spine(spark, dt.date(2024, 1, 30), dt.date(2024, 2, 2)).orderBy("day").collect()]
+    assert days == [dt.date(2024, 1, 30), dt.date(2024, 1, 31), dt.date(2024, 2, 1)]
+    weeks = date_spine(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 16), "week").count()
+    months = [r.day for r in date_spine(spark, dt.date(2024, 1, 31), dt.date(2024, 4, 1), "month").orderBy("day").collect()]
+    assert weeks == 3 and months == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
