@@ -155,3 +155,17 @@ def test_sorted_layout_orders_rows_within_files(spark, sf001):
         by_file.setdefault(r.f, []).append((r.order_date, r.order_id))
     for seq in by_file.values():
         assert seq == sorted(seq, key=lambda t: (t[0] is not None, t))
+
+
+def test_a_name_swaps_between_table_and_view_and_dependents_follow(spark, sf001):
+    build = ShopBuild(spark, sf001)
+    build.register_sources(("order_loads",))
+    wh = build.warehouse
+    wh.publish("current_orders", build.order_mart().select("order_id", "status"))
+    wh.publish_view("order_count", "SELECT count(*) AS n FROM {o}", o="current_orders")
+    as_table = wh.read("order_count").first().n
+    wh.publish_view("current_orders", "SELECT order_id, status FROM (" + shop.STG_ORDERS_VIEW_SQL + ")",
+                    order_loads="order_loads")
+    assert wh.read("order_count").first().n == as_table
+    wh.publish("current_orders", build.order_mart().select("order_id", "status").limit(10))
+    assert wh.read("order_count").first().n == 10
