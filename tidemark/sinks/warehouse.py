@@ -197,6 +197,17 @@ class Warehouse:
             specs = ", ".join(f"PARTITION (`{partition_column}` = '{v}')" for v in empty)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {specs}")
 
+    def partitions(self, name: str, column: str) -> set[str]:
+        """Values of ``column`` that have a partition (catalog metadata, no data read)."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
+        prefix = f"{column}="
+        out = set()
+        for r in rows:
+            for part in r[0].split("/"):
+                if part.startswith(prefix):
+                    out.add(part[len(prefix):])
+        return out
+
     def set_properties(self, name: str, properties: dict[str, object]) -> None:
         props = ", ".join(f"'{PROPERTY_PREFIX}{k}' = '{v}'" for k, v in properties.items())
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({props})")

@@ -62,8 +62,13 @@ def event_batch_handler(wh: Warehouse, table: str = EVENTS_TABLE) -> Callable[[D
                 return
             if not wh.exists(table):
                 wh.create_partitioned(table, cleaned.schema, ["event_date"])
-            stored = wh.read(table).where(F.col("event_date").isin(*days))
-            rebuilt = stored.unionByName(cleaned).dropDuplicates(["event_id"])
+            # Only days already stored need their rows merged in; the batch is
+            # deduplicated on its own, so new days skip the second shuffle.
+            stored_days = [d for d in days if str(d) in wh.partitions(table, "event_date")]
+            rebuilt = cleaned
+            if stored_days:
+                stored = wh.read(table).where(F.col("event_date").isin(*stored_days))
+                rebuilt = stored.unionByName(cleaned).dropDuplicates(["event_id"])
             wh.replace_partitions(table, rebuilt, "event_date", days)
         finally:
             cleaned.unpersist()
