@@ -161,3 +161,26 @@ def test_date_spine_periods(spark):
     weeks = date_spine(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 16), "week").count()
     months = [r.day for r in date_spine(spark, dt.date(2024, 1, 31), dt.date(2024, 4, 1), "month").orderBy("day").collect()]
     assert weeks == 3 and months == [dt.date(2024, 1, 31), dt.date(2024, 2, 29), dt.date(2024, 3, 31)]
+
+
+def test_json_casts_strict_and_safe(spark):
+    from tidemark.functions import casts
+    # made-up props, one of them truncated
+    df = spark.createDataFrame([('{"sku":"A","qty":2,"price_cents":150}',), ('{"sku":"B"',)], "props string")
+    safe = df.select(casts.parse_json_or_null("props").alias("v"))
+    rows = safe.select(casts.json_field(F.col("v"), "qty", "int").alias("qty")).collect()
+    assert [r.qty for r in rows] == [2, None]
+    with pytest.raises(Exception):
+        df.select(casts.parse_json_strict("props")).collect()
+
+
+def test_bool_text_and_safe_casts(spark):
+    from tidemark.functions import casts
+    df = spark.createDataFrame([("TRUE", "12", "2024-02-30"), ("0", "n/a", "2024-02-01"), ("yes", "-7", "01/02/2024")],
+                               "flag string, amount string, day string")
+    rows = df.select(casts.bool_to_text("flag").alias("b"), casts.integer_text_to_long("amount").alias("a"),
+                     casts.iso_text_to_date("day").alias("d")).collect()
+    assert [(r.b, r.a, r.d) for r in rows] == [("true", 12, None), ("false", None, dt.date(2024, 2, 1)),
+                                               (None, -7, None)]
+    booleans = spark.createDataFrame([(True,), (False,), (None,)], "x boolean")
+    assert [r.t for r in booleans.select(casts.bool_to_text("x").alias("t")).collect()] == ["true", "false", None]
