@@ -46,3 +46,21 @@ def test_projections_prune_the_scan(spark, sf001):
 def test_current_orders_preaggregate_before_the_shuffle(spark, sf001):
     plan = plan_text(shop.stg_orders(ShopSources(spark, sf001).order_loads))
     assert "partial_max_by" in plan and plan.count("Exchange") == 1
+
+
+def test_nightly_snapshot_join_reads_bucketed_history_without_a_shuffle(spark, sf001):
+    import datetime as dt
+    from tidemark.operators.history import snapshot_changes
+    from tidemark.operators.runs import SnapshotLoad
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = hj.shopper_changes(spark, sf001)
+        load = SnapshotLoad(Warehouse(spark), "history", hj.TIMESTAMP, buckets=8)
+        run_at = dt.datetime(2024, 3, 1)
+        stored = load.run(hj.shopper_source_at(changes, run_at), run_at)
+        nightly = snapshot_changes(stored, hj.shopper_source_at(changes, run_at + dt.timedelta(days=1)),
+                                   hj.TIMESTAMP, run_at + dt.timedelta(days=1))
+        plan = plan_text(nightly)
+        assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -194,11 +194,16 @@ class SnapshotLoad:
     at or before the recorded run time is skipped, so a rerun changes
     nothing.  A backlog of runs from an empty table is built in one plan
     with :func:`tidemark.operators.history.replay` instead.
+
+    The history is stored bucketed by the key, so each night's full outer
+    join reads the open versions bucket by bucket and only the source is
+    shuffled.
     """
 
     warehouse: Warehouse
     table: str
     spec: "SnapshotSpec"
+    buckets: int | None = None
 
     LAST_RUN = "last_run"
 
@@ -216,4 +221,5 @@ class SnapshotLoad:
         if history is not None:
             check_history_columns(history, self.spec)
         result = snapshot(history, source, self.spec, as_of)
-        return wh.publish(self.table, result, properties={self.LAST_RUN: as_of.isoformat(sep=" ")})
+        return wh.publish(self.table, result, bucket_by=list(self.spec.key), buckets=self.buckets,
+                          properties={self.LAST_RUN: as_of.isoformat(sep=" ")})
