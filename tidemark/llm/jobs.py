@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
+from .contamination import contamination
 from .language import fit_language_model, identify_languages
 from .near_duplicates import Similarity, near_duplicates
+from .token_records import read_token_records, write_token_records
 from .toxicity import fit_toxicity_model, score_toxicity
 
 
@@ -36,3 +40,20 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(_share(3) != 1)
     found = score_toxicity(docs, fit_toxicity_model(docs, labels), ["doc_id"])
     return found.select("doc_id", (_share(3) == 1).alias("held_out"), "score", "predicted")
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items each document repeats, in windows of ten words."""
+    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as stored token ids: its place among all tokens, its length and a checksum.
+
+    ``tokenizers`` is the folder of tokenizer files, by default the one that TOKENIZER_DIR names.
+    """
+    path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    written = write_token_records(read_table(spark, folder, "documents"), path, end_id=2)
+    return read_token_records(written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
