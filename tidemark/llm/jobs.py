@@ -12,6 +12,9 @@ from tidemark.sources.tables import read_table
 from .contamination import contamination
 from .language import fit_language_model, identify_languages
 from .near_duplicates import Similarity, near_duplicates
+from .neighbours import build_graphs, nearest_neighbours
+from .page_text import extract_text
+from .pieces import Pieces, decode_pieces, encode_pieces
 from .token_records import read_token_records, write_token_records
 from .toxicity import fit_toxicity_model, score_toxicity
 
@@ -57,3 +60,21 @@ def document_tokens(spark: SparkSession, folder: str, tokenizers: str | None = N
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     written = write_token_records(read_table(spark, folder, "documents"), path, end_id=2)
     return read_token_records(written).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, with the text that these decode to."""
+    pieces = Pieces.load(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return decode_pieces(encode_pieces(read_table(spark, folder, "documents"), pieces, ["doc_id"]), pieces)
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every web page."""
+    found = extract_text(read_table(spark, folder, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, among all."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_graphs(vectors), vectors.where("vec_id % 100 = 0"))
