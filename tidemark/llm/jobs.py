@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from tidemark.sources.tables import read_table
 
+from . import language_model
 from .contamination import contamination
 from .language import fit_language_model, identify_languages
 from .near_duplicates import Similarity, near_duplicates
 from .neighbours import build_graphs, nearest_neighbours
 from .page_text import extract_text
 from .pieces import Pieces, decode_pieces, encode_pieces
+from .quality import fit_quality_model, score_quality
 from .token_records import read_token_records, write_token_records
 from .toxicity import fit_toxicity_model, score_toxicity
 
@@ -78,3 +80,15 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one, among all."""
     vectors = read_table(spark, folder, "embeddings")
     return nearest_neighbours(build_graphs(vectors), vectors.where("vec_id % 100 = 0"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document, learned without labels."""
+    docs = read_table(spark, folder, "documents")
+    return score_quality(docs, fit_quality_model(docs), ["doc_id"])
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is under a language model of all of them."""
+    docs = read_table(spark, folder, "documents")
+    return language_model.score_likelihood(docs, language_model.fit_language_model(docs), ["doc_id"])
