@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -24,7 +25,7 @@ SPACE = "▁"
 #: Stands for a literal U+2581 in a text, which must not decode to a space. Valid texts hold no surrogates.
 LITERAL = "\udfff"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 400_000
+CACHED_WORDS = 300_000
 _ADJACENT = re.compile(r"[ \n]{2}")
 _CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
@@ -132,13 +133,19 @@ class PieceDecoder:
         return b"".join(map(self.spelled.__getitem__, ids)).removeprefix(b" ").decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def _encoder(pieces: Pieces) -> PieceEncoder:
+    """The encoder of this process, which keeps its words from task to task."""
+    return PieceEncoder(pieces)
+
+
 def encode_pieces(docs: DataFrame, pieces: Pieces, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``pieces``, the piece ids of each whole text; null for a null text, none for an empty one."""
     encoder: list[PieceEncoder] = []
 
     def encode(texts: list[bytes | None]) -> list[pa.Array]:
         if not encoder:
-            encoder.append(PieceEncoder(pieces))
+            encoder.append(_encoder(pieces))
         ids = [encoder[0].encode((t or b"").decode()) for t in texts]
         ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
         missing = pa.array([t is None for t in texts])
