@@ -10,11 +10,13 @@ visit records in any order.
 
 from __future__ import annotations
 
+import os
 import re
 import string
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +32,11 @@ from .words import text_blocks
 
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u4")])
 NO_ID = -(1 << 63)
-CACHED_PIECES = 400_000
+CACHED_PIECES = 500_000
 READ_BYTES = 4 << 20
 _HEAD, _SUM = struct.Struct("<Q"), struct.Struct("<I")
-_SPACE_RUN = re.compile(r"[\s\x1c-\x1f\x85]{2}")
-_WORD_GAP = re.compile(r"(?<=[^\s\x1c-\x1f\x85]) (?=[^\s\x1c-\x1f\x85])")
-_ANY_SPACE = re.compile(r"[\s\x1c-\x1f\x85]")
+#: White space other than single spaces and newlines between visible characters.
+_ODD_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]|\s\s|\s\Z")
 WORDS_AT_ONCE = 100
 
 
@@ -94,40 +95,49 @@ class CachedEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of words. One that starts with a newline has no space before it."""
-        known, ends, whole = self.known, {}, []
-        for word in words:
+        known, stems, tails = self.known, set(), {}
+        lines = [w for w in words if w[0] == "\n"]
+        known.update(zip(lines, (i.tobytes() for i in self._ids(lines)), strict=True))
+        for word in words.difference(lines):
             stem = word.rstrip(string.punctuation)
-            if not word or _ANY_SPACE.search(word) or len(self.newline) != 1:
-                whole.append(word)
-            elif stem[-1:].isalpha():
-                ends[word] = stem
+            if stem is word or not stem[-1:].isalpha():
+                stems.add(word)
             else:
-                ends[word] = word
-        stems = {s for s in ends.values() if s not in known}
-        known.update(self._plain(list(stems)))
-        tails = list({w[len(s):] for w, s in ends.items()})
-        tail_ids = dict(zip(tails, (i.tobytes() for i in self._ids(tails)), strict=True))
-        known.update({w: known[s] + tail_ids[w[len(s):]] for w, s in ends.items()})
-        known.update(zip(whole, (i.tobytes() for i in self._ids([w if w[:1] == "\n" else f" {w}" for w in whole])),
-                         strict=True))
+                tails[word] = word[len(stem):]
+                stems.add(stem)
+        known.update(self._plain(list(stems - known.keys())))
+        ends = list(set(tails.values()))
+        end_ids = dict(zip(ends, (i.tobytes() for i in self._ids(ends)), strict=True))
+        for word, end in tails.items():
+            known[word] = known[word[:-len(end)]] + end_ids[end]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of the encoder's width."""
-        parts = [_WORD_GAP.split(t) if _SPACE_RUN.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
-        words = set().union(*(p[1:] for p in parts))
+        odd = [len(self.newline) != 1 or bool(_ODD_SPACE.search(t)) for t in texts]
+        parts = [[t] if o else t.replace("\n", " \n").split(" ") for t, o in zip(texts, odd, strict=True)]
+        firsts = self._ids([p[0] for p in parts])
+        for p in parts:
+            del p[0]
+        words = set().union(*parts)
         if len(self.known) + len(words) > CACHED_PIECES:
             self.known.clear()
         self._learn(words - self.known.keys())
         known = self.known.__getitem__
-        return [b"".join([first.tobytes(), *map(known, p[1:])])
-                for first, p in zip(self._ids([p[0] for p in parts]), parts, strict=True)]
+        return [first.tobytes() + b"".join(map(known, p)) for first, p in zip(firsts, parts, strict=True)]
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> CachedEncoder:
+    """The encoder of this process, which keeps its words from task to task. Tasks already use all cores."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return CachedEncoder(definition)
 
 
 def _writer(folder: str, definition: str, end_id: int):
     """A task that writes its documents, in the order they come, as one file of records with its index."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, context = CachedEncoder(definition), TaskContext.get()
+        encoder, context = _encoder(definition), TaskContext.get()
         last = np.array([end_id], encoder.kind).tobytes()
         files, root = FileSystem.from_uri(folder)
         shard, own = context.partitionId(), f"{root}/attempt-{context.taskAttemptId()}"
