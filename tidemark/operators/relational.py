@@ -61,13 +61,16 @@ def null_aware_not_in(df: DataFrame, column: str, values: DataFrame, values_colu
     """Rows of ``df`` whose ``column`` is NOT IN the values, with SQL semantics.
 
     A NULL on either side makes the predicate unknown, so a single NULL among
-    the values empties the result.  ``NOT IN (subquery)`` is the spelling that
-    keeps these semantics; Catalyst plans it as a null-aware anti join.
+    the values empties the result, and NULL on the left passes only an empty list.
+    ``NOT IN`` itself always broadcasts the list.  An anti join on its distinct
+    values doesn't need to; two one-row aggregates settle the NULLs.
     """
-    spark = df.sparkSession
-    return spark.sql(
-        f"SELECT * FROM {{left}} WHERE `{column}` NOT IN (SELECT `{values_column}` FROM {{right}})",
-        left=df, right=values)
+    return df.sparkSession.sql(
+        f"""SELECT l.* FROM {{left}} l
+        LEFT ANTI JOIN (SELECT DISTINCT `{values_column}` AS v FROM {{right}} WHERE `{values_column}` IS NOT NULL) r
+        ON l.`{column}` = r.v
+        WHERE (l.`{column}` IS NOT NULL OR (SELECT count(*) FROM {{right}}) = 0)
+        AND (SELECT count_if(`{values_column}` IS NULL) FROM {{right}}) = 0""", left=df, right=values)
 
 
 def bag_difference(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -31,6 +31,26 @@ if TYPE_CHECKING:
     from tidemark.operators.history import SnapshotSpec
 
 
+class LateBatchError(ValueError):
+    """A batch arrived after later ones were applied, so it can no longer take its turn."""
+
+
+def _in_ranges(text: str) -> set[int]:
+    """The numbers that text like ``2-90,92`` lists."""
+    out: set[int] = set()
+    for part in filter(None, text.split(",")):
+        first, _, last = part.partition("-")
+        out.update(range(int(first), int(last or first) + 1))
+    return out
+
+
+def _as_ranges(numbers: set[int]) -> str:
+    """Numbers as text like ``2-90,92``."""
+    starts = sorted(n for n in numbers if n - 1 not in numbers)
+    ends = sorted(n for n in numbers if n + 1 not in numbers)
+    return ",".join(str(a) if a == b else f"{a}-{b}" for a, b in zip(starts, ends, strict=True))
+
+
 @dataclass
 class BatchLoad:
     """Loads batches, identified by ``order_column``, into a published table.
@@ -48,6 +68,7 @@ class BatchLoad:
     strategy: str | None = None
 
     PROGRESS = "applied_through"
+    APPLIED = "applied_batches"
 
     def __post_init__(self):
         if self.strategy is None:
@@ -64,12 +85,21 @@ class BatchLoad:
     def pending(self, batches: DataFrame, stop_after=None) -> list:
         """Batch values not applied yet, in order (one value per batch, a small list)."""
         done = self.applied_through()
-        values = batches.select(self.order_column).distinct()
-        if done is not None:
-            values = values.where(F.col(self.order_column) > F.lit(done))
-        if stop_after is not None:
-            values = values.where(F.col(self.order_column) <= F.lit(stop_after))
-        return sorted(r[0] for r in values.collect() if r[0] is not None)
+        values = [r[0] for r in batches.select(self.order_column).distinct().collect()]
+        if None in values:
+            raise ValueError(f"rows without {self.order_column} belong to no batch")
+        applied = self.warehouse.properties(self.table).get(self.APPLIED)
+        if done is not None and applied:
+            known = _in_ranges(applied)
+            late = sorted(v for v in values if v <= done and v not in known)
+            if late:
+                raise LateBatchError(f"batches {late[:10]} arrived after {done} was applied to {self.table}")
+        return sorted(v for v in values if (done is None or v > done) and (stop_after is None or v <= stop_after))
+
+    def _progress(self, chunk: list) -> dict:
+        """The table properties that record ``chunk`` as applied."""
+        applied = self.warehouse.properties(self.table).get(self.APPLIED, "")
+        return {self.PROGRESS: chunk[-1], self.APPLIED: _as_ranges({*_in_ranges(applied), *chunk})}
 
     def run(self, batches: DataFrame, stop_after=None, batches_per_commit: int | None = None,
             check: Callable[[DataFrame], None] | None = None) -> DataFrame:
@@ -86,7 +116,7 @@ class BatchLoad:
                 continue
             target = self.warehouse.read(self.table) if self.warehouse.exists(self.table) else None
             result = fold_delete_insert(target, rows, self.key, self.order_column, self.predicates)
-            self.warehouse.publish(self.table, result, properties={self.PROGRESS: chunk[-1]}, check=check)
+            self.warehouse.publish(self.table, result, properties=self._progress(chunk), check=check)
         return self.read(batches.columns)
 
     def read(self, columns: Sequence[str] | None = None) -> DataFrame:
@@ -108,7 +138,7 @@ class BatchLoad:
         wh.replace_partitions(self.table, rows, self.order_column, chunk)
         if check is not None:
             check(wh.read(self.table).where(F.col(self.order_column).isin(*chunk)))
-        wh.set_properties(self.table, {self.PROGRESS: chunk[-1]})
+        wh.set_properties(self.table, self._progress(chunk))
 
 
 @dataclass

@@ -96,13 +96,14 @@ def union_all(spark: SparkSession, folder: str) -> DataFrame:
 def set_intersect(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct shoppers with both an order and a site event (NULL counts once)."""
     src = _src(spark, folder)
-    return src.order_loads.select("shopper_id").intersect(src.site_events.select("shopper_id"))
+    return (src.order_loads.select("shopper_id").distinct()
+            .intersect(src.site_events.select("shopper_id").distinct()))
 
 
 def set_except(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct shoppers of the master who never produced a site event."""
     src = _src(spark, folder)
-    return src.shoppers.select("shopper_id").subtract(src.site_events.select("shopper_id"))
+    return src.shoppers.select("shopper_id").subtract(src.site_events.select("shopper_id").distinct())
 
 
 def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +115,7 @@ def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
 def join_inner(spark: SparkSession, folder: str) -> DataFrame:
     """Events matched to their current order, on or after the order date."""
     src = _src(spark, folder)
-    events = distinct_events(src.site_events, ["event_time", "order_id"]).where(F.col("order_id").isNotNull())
+    events = distinct_events(src.site_events.where(F.col("order_id").isNotNull()), ["event_time", "order_id"])
     orders = shop.stg_orders(src.order_loads).select("order_id", "order_date", "status")
     joined = events.join(orders, "order_id").where(F.to_date("event_time") >= F.col("order_date"))
     return joined.select("event_id", "order_id", "event_time", "order_date", "status")

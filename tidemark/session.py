@@ -38,13 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be shared storage that survives executor loss.
-    When the session leaves it unset (a laptop run), a folder beside the
-    warehouse is used and registered as the checkpoint folder.
+    When a single-machine session leaves it unset, a folder beside the
+    warehouse is used and registered as the checkpoint folder; on a cluster
+    that could be a local disk, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

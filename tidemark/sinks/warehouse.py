@@ -70,8 +70,8 @@ class Warehouse:
         return self.read(name).schema
 
     def register_source(self, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-        """Expose files as an external catalog table (no data is copied)."""
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(name)} USING {fmt} LOCATION '{path}'")
+        """Expose files as a catalog view that lists them anew at each read (no data is copied)."""
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS SELECT * FROM {fmt}.`{path}`")
         return self.read(name)
 
     def properties(self, name: str) -> dict[str, str]:

@@ -24,13 +24,16 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.incremental import keep_latest_batch
 from tidemark.plans.events import EVENT_RANGE, clean_events
-from tidemark.session import scratch_path
+from tidemark.session import checkpoint_root
 from tidemark.sinks.warehouse import Warehouse
 
 
 def landed_files(spark: SparkSession, folder: str, schema: StructType, glob: str = "*.parquet",
                  files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the Parquet files landing in ``folder`` or below it (matching ``glob``)."""
+    """A stream of the Parquet files landing in ``folder`` or below it (matching ``glob``).
+
+    ``folder`` may name one file, too.
+    """
     reader = (spark.readStream.format("parquet").schema(schema).option("pathGlobFilter", glob)
               .option("recursiveFileLookup", "true"))
     if files_per_batch:
@@ -47,6 +50,11 @@ def run_until_drained(stream: DataFrame, handler: Callable[[DataFrame, int], Non
         raise query.exception()
 
 
+def stream_checkpoint(wh: Warehouse, table: str) -> str:
+    """Where a stream into ``table`` keeps its progress: the same folder on every run."""
+    return f"{checkpoint_root(wh.spark)}/tidemark/streams/{wh.database}/{table}"
+
+
 # -- events ---------------------------------------------------------------------------
 EVENTS_TABLE = "events"
 
@@ -64,7 +72,8 @@ def event_batch_handler(wh: Warehouse, table: str = EVENTS_TABLE) -> Callable[[D
                 wh.create_partitioned(table, cleaned.schema, ["event_date"])
             # Only days already stored need their rows merged in; the batch is
             # deduplicated on its own, so new days skip the second shuffle.
-            stored_days = [d for d in days if str(d) in wh.partitions(table, "event_date")]
+            known = set(wh.partitions(table, "event_date"))
+            stored_days = [d for d in days if str(d) in known]
             rebuilt = cleaned
             if stored_days:
                 stored = wh.read(table).where(F.col("event_date").isin(*stored_days))
@@ -79,7 +88,7 @@ def event_batch_handler(wh: Warehouse, table: str = EVENTS_TABLE) -> Callable[[D
 def stream_events(spark: SparkSession, folder: str, schema: StructType, wh: Warehouse, checkpoint: str | None = None,
                   glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
     """Stream landed event files into the cleaned, day-partitioned event table."""
-    checkpoint = checkpoint or scratch_path(spark, "streams/events")
+    checkpoint = checkpoint or stream_checkpoint(wh, EVENTS_TABLE)
     run_until_drained(landed_files(spark, folder, schema, glob, files_per_batch), event_batch_handler(wh),
                       checkpoint)
     return wh.read(EVENTS_TABLE)
@@ -109,7 +118,7 @@ def stream_order_loads(spark: SparkSession, folder: str, schema: StructType, wh:
                        checkpoint: str | None = None, glob: str = "*.parquet",
                        files_per_batch: int | None = None) -> DataFrame:
     """Stream landed order load files into the orders table by delete+insert on order_id."""
-    checkpoint = checkpoint or scratch_path(spark, "streams/orders")
+    checkpoint = checkpoint or stream_checkpoint(wh, ORDERS_TABLE)
     run_until_drained(landed_files(spark, folder, schema, glob, files_per_batch), order_batch_handler(wh),
                       checkpoint)
     return wh.read(ORDERS_TABLE)
