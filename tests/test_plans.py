@@ -64,3 +64,12 @@ def test_nightly_snapshot_join_reads_bucketed_history_without_a_shuffle(spark, s
         assert "Bucketed: true" in plan and plan.count("Exchange") == 1
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_event_filters_run_before_deduplication(spark, sf001):
+    for job in (rj.join_inner, rj.agg_listagg_limit, rj.date_spine, fj.fn_datediff, fj.fn_date_trunc, fj.fn_cast):
+        plan = plan_text(job(spark, sf001)).splitlines()
+        scan = next(i for i, line in enumerate(plan) if "FileScan parquet" in line and "event_id" in line)
+        above = plan[:scan][::-1]
+        exchange = next(i for i, line in enumerate(above) if "Exchange" in line)
+        assert any("Filter" in line for line in above[:exchange]), job.__name__

@@ -26,8 +26,8 @@ def fn_dateadd(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_datediff(spark: SparkSession, folder: str) -> DataFrame:
     """Whole seconds, minutes, hours, days and weeks from event time to arrival."""
-    events = distinct_events(ShopSources(spark, folder).site_events, ["event_time", "received_at"])
-    events = events.where(F.col("event_time").isNotNull())
+    events = distinct_events(ShopSources(spark, folder).site_events.where("event_time IS NOT NULL"),
+                             ["event_time", "received_at"])
     return events.select("event_id", *[
         dates.datediff(unit, "event_time", "received_at").alias(f"lag_{unit}s")
         for unit in ("second", "minute", "hour", "day", "week")])
@@ -48,8 +48,7 @@ def fn_intervals_between(spark: SparkSession, folder: str) -> DataFrame:
 
 def fn_date_trunc(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct events per day and per month of event time (one scan, one aggregate)."""
-    events = distinct_events(ShopSources(spark, folder).site_events, ["event_time"])
-    events = events.where(F.col("event_time").isNotNull())
+    events = distinct_events(ShopSources(spark, folder).site_events.where("event_time IS NOT NULL"), ["event_time"])
     grains = F.array(
         F.struct(F.lit("day").alias("grain"), dates.date_trunc_naive("day", "event_time").alias("period_start")),
         F.struct(F.lit("month").alias("grain"), dates.date_trunc_naive("month", "event_time").alias("period_start")))
@@ -122,8 +121,8 @@ def fn_cast(spark: SparkSession, folder: str) -> DataFrame:
     Rows whose props are not valid JSON are left out (a strict cast of them
     would fail the job); fields that are absent come out NULL.
     """
-    events = distinct_events(ShopSources(spark, folder).site_events, ["event_type", "props"])
-    parsed = (events.where(F.col("event_type").isin(*CART_EVENT_TYPES))
+    carts = ShopSources(spark, folder).site_events.where(F.col("event_type").isin(*CART_EVENT_TYPES))
+    parsed = (distinct_events(carts, ["props"])
               .select("event_id", casts.parse_json_or_null("props").alias("v"))
               .where(F.col("v").isNotNull()))
     return parsed.select(

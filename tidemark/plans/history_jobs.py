@@ -308,8 +308,8 @@ def events_shopper_version(spark: SparkSession, folder: str) -> DataFrame:
     """
     from tidemark.operators.history import as_of_join
     from tidemark.plans.events import distinct_events
-    events = distinct_events(ShopSources(spark, folder).site_events, ["shopper_id", "event_time"])
-    events = events.where(F.col("shopper_id").isNotNull())
+    events = distinct_events(ShopSources(spark, folder).site_events.where("shopper_id IS NOT NULL"),
+                             ["shopper_id", "event_time"])
     history = shopper_history(spark, folder, TIMESTAMP)
     tagged = as_of_join(events, history, ["shopper_id"], "event_time", TIMESTAMP, ["scd_id", "email"])
     return tagged.select("event_id", "shopper_id", "event_time", "scd_id", "email")

@@ -171,8 +171,8 @@ def agg_listagg_limit(spark: SparkSession, folder: str) -> DataFrame:
     salted first-k), so the guest account's long history is never
     collected into one task.
     """
-    events = distinct_events(_src(spark, folder).site_events, ["shopper_id", "event_time", "event_type"])
-    events = events.where(F.col("shopper_id").isNotNull() & F.col("event_time").isNotNull())
+    events = distinct_events(_src(spark, folder).site_events.where("shopper_id IS NOT NULL AND event_time IS NOT NULL"),
+                             ["shopper_id", "event_time", "event_type"])
     first = first_k_per_group(events, ["shopper_id"], ["event_time", "event_id"], 3)
     order = F.struct("event_time", "event_id")
     return first.groupBy("shopper_id").agg(listagg("event_type", "|", order, limit=3).alias("first_types"))
@@ -240,8 +240,7 @@ def generate_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_spine(spark: SparkSession, folder: str) -> DataFrame:
     """Every day of the event span with its distinct events, zero-filled."""
-    events = distinct_events(_src(spark, folder).site_events, ["event_time"])
-    events = event_time_slice(events, "event_time", *EVENT_RANGE)
+    events = distinct_events(event_time_slice(_src(spark, folder).site_events, "event_time", *EVENT_RANGE), ["event_time"])
     counts = events.groupBy(F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("n_events"))
     days = calendar(spark, EVENT_RANGE[0].date(), EVENT_RANGE[1].date())
     return days.join(counts, "day", "left").select(
