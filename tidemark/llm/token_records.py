@@ -32,7 +32,7 @@ from .words import text_blocks
 
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u4")])
 NO_ID = -(1 << 63)
-CACHED_PIECES = 500_000
+CACHED_PIECES = 300_000
 READ_BYTES = 4 << 20
 _HEAD, _SUM = struct.Struct("<Q"), struct.Struct("<I")
 #: White space other than single spaces and newlines between visible characters.
