@@ -122,18 +122,24 @@ def fit_quality_model(docs: DataFrame, sample: int = 4000, epochs: int = 20) ->
               .unionByName(judged.where("belief < 0.5").orderBy(*order).limit(sample // 2)).select("doc_id", "belief"))
 
     def describe(texts: list[bytes | None]) -> list[pa.Array]:
-        return [pa.array([s.features().tobytes() for s in shapes(texts)], pa.binary())]
+        features = [s.features() for s in shapes(texts)]
+        present = [np.flatnonzero(f).astype(np.int32) for f in features]
+        return [pa.array([i.tobytes() for i in present], pa.binary()),
+                pa.array([f[i].tobytes() for f, i in zip(features, present, strict=True)], pa.binary())]
 
-    taught = with_scores(docs.join(F.broadcast(chosen), "doc_id"), describe, "features binary", ["doc_id", "belief"])
+    taught = with_scores(docs.join(F.broadcast(chosen), "doc_id"), describe, "places binary, features binary",
+                         ["doc_id", "belief"])
     found = taught.orderBy(*order).collect()
-    features = np.stack([np.frombuffer(r.features, np.float32) for r in found])
+    features = [(np.frombuffer(r.places, np.int32), np.frombuffer(r.features, np.float32)) for r in found]
     targets = np.array([r.belief for r in found], np.float32)
     balance = np.where(targets >= 0.5, 0.5 / max((targets >= 0.5).mean(), 1e-3), 0.5 / max((targets < 0.5).mean(), 1e-3))
     draws = np.random.default_rng(17)
     for epoch in range(epochs):
         for batch in np.array_split(draws.permutation(len(found)), len(found) // 32 + 1):
             if len(batch):
-                x = features[batch]
+                x = np.zeros((len(batch), len(weights)), np.float32)
+                for row, k in zip(x, batch, strict=True):
+                    row[features[k][0]] = features[k][1]
                 error = (1 / (1 + np.exp(-(x @ weights))) - targets[batch]) * balance[batch]
                 weights -= (20 / (1 + epoch) * (x.T @ error) / len(batch)).astype(np.float32)
     return weights
