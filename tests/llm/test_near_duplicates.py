@@ -41,7 +41,7 @@ def test_groups_equal_all_pairs(spark, width):
             text[draws.randrange(len(text))] = draws.choice(words)
     rows = [(i * 3, t, "clash") for i, t in enumerate(texts)]
     draws.shuffle(rows)
-    near = Similarity(width=width, outsiders=2)
+    near = Similarity(width=width)
     out = near_duplicates(spark.createDataFrame(rows, SCHEMA), near).collect()
     assert {r.doc_id: tuple(r)[1:] for r in out} == _expected(rows, width)
     assert len(out) == len(rows)

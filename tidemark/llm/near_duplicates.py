@@ -6,8 +6,11 @@ signature are candidates. Candidates with similar signatures are confirmed on
 their full shingle sets, and confirmed links are joined to components.
 
 The work grows with the documents, not with pairs: equal texts are one node,
-and groups of near copies are first tied to one document each. Only pairs that
-share a band and still lie in different components are compared after that.
+and each document is first compared with one other of its buckets. Documents
+joined by buckets but not by links form a group. Its members are compared with
+one central document, the pivot. Two members that are near each other then
+share shingles that the pivot lacks, or one is smaller than the pivot, so the
+group falls apart into smaller ones that are treated alike.
 """
 
 from __future__ import annotations
@@ -39,7 +42,6 @@ class Similarity:
     percent: int = 80
     bands: int = 36
     rows: int = 5
-    outsiders: int = 64
 
     @property
     def least_agreement(self) -> int:
@@ -131,27 +133,61 @@ def _similar_signatures(pairs: DataFrame, texts: DataFrame, near: Similarity) ->
     return pairs.mapInArrow(_agreement(near.least_agreement), "u bigint, v bigint")
 
 
-def _open_pairs(members: DataFrame, components: DataFrame, near: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Pairs left to compare in each bucket, and the members that those pairs settle.
+def _compared(pairs: DataFrame, sets: DataFrame, near: Similarity) -> DataFrame:
+    """Documents against the pivots of their groups, on full shingle sets.
 
-    A bucket is open while its documents lie in several components. Documents
-    outside its largest component are compared with all others in it, some at
-    a time; a compared document needs no further look in that bucket.
+    ``linked`` tells whether the two are near enough. The rest says by what the
+    document may still be near others of its group. Such a link takes a number of
+    common shingles, and those inside the pivot are at most ``both``. So either
+
+    * ``lacking`` or more of the shingles in ``rest``, outside the pivot, are common; or
+    * ``both`` is enough. If the pivot is not linked with both documents, one of
+      them is then smaller than the pivot. ``smaller`` marks documents open to this case.
+    """
+    side = {c: sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("doc_id", "pivot")}
+    size, both = F.size("doc_id_set"), F.col("both")
+    partner = F.greatest("least", F.ceil(size * near.percent / 100))
+    lacking = F.ceil((size + partner) * near.percent / (100 + near.percent)) - both
+    linked = (100 + near.percent) * both >= near.percent * (size + F.size("pivot_set"))
+    return (pairs.join(side["pivot"], "pivot").join(side["doc_id"], "doc_id")
+            .withColumn("rest", F.array_except("doc_id_set", "pivot_set"))
+            .withColumn("both", size - F.size("rest"))
+            .select("pivot", "doc_id", "size", "weight", linked.alias("linked"), "rest",
+                    F.greatest(lacking, F.lit(1)).cast("int").alias("lacking"),
+                    ((lacking <= 0) & (~linked | (size < F.size("pivot_set")))).alias("smaller")))
+
+
+def _smaller_groups(compared: DataFrame) -> DataFrame:
+    """Groups in which the documents still to be compared meet.
+
+    Only shingles that several documents have outside their pivot count. Of two
+    sets that share k shingles, the first ones in a fixed order, all but k - 1, meet.
+    """
+    rest = (compared.select("pivot", "doc_id", "size", "weight", "lacking", F.explode("rest").alias("shingle"))
+            .withColumn("group", F.xxhash64("pivot", "shingle")).drop("shingle"))
+    common = rest.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
+    first = F.slice("common", 1, F.greatest(F.size("common") - F.col("lacking") + 1, F.lit(0)))
+    meeting = (rest.join(common, "group").groupBy("pivot", "doc_id", "size", "weight", "lacking")
+               .agg(F.array_sort(F.collect_list("group")).alias("common"))
+               .select(F.explode(first).alias("group"), "doc_id", "size", "weight"))
+    return meeting.unionByName(compared.where("smaller").select(
+        F.xxhash64("pivot").alias("group"), "doc_id", "size", "weight"))
+
+
+def _open_pairs(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The documents of groups that lie in several components, each with the pivot of its group.
+
+    The pivot is the document of most weight: one that shares buckets with many
+    has few shingles of its own, and leaves little to compare.
     """
-    placed = (members.join(components, members.doc_id == components.node, "left")
-              .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    counts = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    largest = (counts.groupBy("band")
-               .agg(F.count("*").alias("parts"), F.max(F.struct("n", "component")).alias("top"))
-               .where("parts > 1").select("band", F.col("top.component").alias("largest")))
-    still = placed.join(largest, "band")
-    order = Window.partitionBy("band").orderBy("doc_id")
-    outside = (still.where("component <> largest").withColumn("place", F.row_number().over(order))
-               .where(F.col("place") <= near.outsiders)
-               .select("band", F.col("doc_id").alias("u"), F.col("component").alias("u_component")))
-    pairs = (still.join(outside, "band").where("component <> u_component")
-             .select(F.greatest("u", "doc_id").alias("u"), F.least("u", "doc_id").alias("v")).distinct())
-    return pairs, outside.select("band", F.col("u").alias("doc_id"))
+    placed = (groups.join(components, groups.doc_id == components.node, "left")
+              .select("group", "doc_id", "size", "weight", F.coalesce("component", "doc_id").alias("component")))
+    pivots = (placed.groupBy("group")
+              .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"),
+                   F.max(F.struct("weight", -F.col("size"), "doc_id")).alias("top"))
+              .where("low < high").select("group", "least", F.col("top.doc_id").alias("pivot")))
+    return (placed.join(pivots, "group").where("doc_id <> pivot")
+            .groupBy("pivot", "doc_id", "size").agg(F.min("least").alias("least"), F.max("weight").alias("weight")))
 
 
 def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
@@ -171,31 +207,34 @@ def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
         "signatures")
     known = signed.where("content is not null and doc_id is not null")
     texts = saved(known.groupBy("content").agg(
-        F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"), F.first("bands").alias("bands"), F.first("signature").alias("signature")),
         "distinct-texts")
 
-    banded = texts.select("doc_id", F.explode("bands").alias("band"))
-    buckets = (banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-               .where("first < last").select("band", "first"))
-    members = saved(banded.join(buckets, "band"), "bucket-members")
+    banded = texts.select("doc_id", "size", F.explode("bands").alias("band"))
+    buckets = (banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"),
+                                            F.count("*").alias("n"))
+               .where("first < last").select("band", "first", "n"))
+    members = saved(banded.join(buckets, "band").groupBy(F.col("first").alias("group"), "doc_id", "size")
+                    .agg(F.count("*").alias("bands"), F.sum("n").alias("weight")), "bucket-members")
     sets = saved(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
                  .join(members.select("doc_id").distinct(), "doc_id", "left_semi")
                  .mapInArrow(_shingler(near), "doc_id bigint, shingles array<bigint>"), "shingle-sets")
 
-    shared = members.where("doc_id > first").groupBy("doc_id", "first").agg(F.count("*").alias("n"))
-    nearest = shared.groupBy(F.col("doc_id").alias("u")).agg(
-        F.max_by("first", F.struct("n", -F.col("first"))).alias("v"))
-    links = saved(_linked(nearest, sets, near), "links")
-    members = members.select("band", "doc_id")
+    nearest = members.where("doc_id > group").groupBy(F.col("doc_id").alias("u")).agg(
+        F.max_by("group", F.struct("bands", -F.col("group"))).alias("v"))
+    links = _linked(_similar_signatures(nearest, texts, near), sets, near)
+    groups = (members.groupBy(F.col("doc_id").alias("node"), "size").agg(F.sum("weight").alias("weight"))
+              .join(connected_components(members.select(F.col("doc_id").alias("u"), F.col("group").alias("v"))), "node")
+              .select(F.col("component").alias("group"), F.col("node").alias("doc_id"), "size", "weight"))
     while True:
         components = saved(connected_components(links), "components")
-        pairs, settled = _open_pairs(members, components, near)
-        settled = saved(settled, "settled")
-        if settled.isEmpty():
+        pairs = saved(_open_pairs(groups, components), "pairs")
+        if pairs.isEmpty():
             break
-        found = saved(_linked(_similar_signatures(pairs, texts, near), sets, near), "links")
-        links = links.unionByName(found)
-        members = saved(members.join(settled, ["band", "doc_id"], "left_anti"), "bucket-members")
+        compared = saved(_compared(pairs, sets, near), "compared")
+        links = components.unionByName(
+            compared.where("linked").select(F.col("doc_id").alias("node"), F.col("pivot").alias("component"))).toDF("u", "v")
+        groups = saved(_smaller_groups(compared), "groups")
 
     copies = known.select("content", "doc_id").join(
         texts.select("content", F.col("doc_id").alias("node")), "content")
