@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import contamination
 from tidemark.llm.language import UNDETERMINED, fit_language_model, identify_languages
@@ -28,10 +29,15 @@ def _rows_where(docs: DataFrame, score, condition: str, added: tuple[str, ...])
 
 
 def in_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents written in some language; those without text or letters go."""
+    """Documents written in one of the languages that ``lang`` names; noise and texts without letters go.
+
+    If no document names its language, all texts with letters stay.
+    """
     model = fit_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return _rows_where(docs, lambda rows: identify_languages(rows, model),
-                       f"lang_pred <> '{UNDETERMINED}'", ("lang_pred", "score"))
+                       f"lang_pred <> '{UNDETERMINED}' and score >= {model.least_score}", ("lang_pred", "score"))
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -53,12 +53,16 @@ def gram_counts(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Languages, their weights by hashed n-gram, inverse document frequencies and the temperature."""
+    """Languages, their weights by hashed n-gram, inverse document frequencies and the temperature.
+
+    Texts that score below ``least_score`` are likely in none of the languages.
+    """
 
     languages: tuple[str, ...]
     weights: np.ndarray
     idf: np.ndarray
     temperature: float = 1.0
+    least_score: float = 0.0
 
     def features(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         present = np.flatnonzero(counts)
@@ -116,6 +120,20 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(choices[int(np.argmin(losses))])
 
 
+def lowest_score(chances: np.ndarray) -> float:
+    """The score that parts texts in a known language from others, given the probabilities of held-back documents.
+
+    Texts in no known language score little above an even chance. In log-odds, the bound lies a
+    quarter of the way from there to the score that 99 of 100 held-back documents reach, as short
+    texts score low too. With no such documents, or a single language, nothing falls below it.
+    """
+    if not len(chances) or chances.shape[1] < 2:
+        return 0.0
+    scores = np.clip([1 / chances.shape[1], np.quantile(chances.max(axis=1), 0.01)], 0, 1 - 1e-12)
+    even, reached = np.log(scores / (1 - scores))
+    return float(1 / (1 + np.exp(-(even + (reached - even) / 4))))
+
+
 def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros((1 << SIZE_BITS) + 1, np.int64)
@@ -150,7 +168,7 @@ def fit_language_model(docs: DataFrame, for_each: int = 400) -> LanguageModel:
 
     Document frequencies come from all these texts, the weights from at most
     ``for_each`` documents of each language, chosen by a hash of ``doc_id``. A
-    fifth of them sets the temperature. The number of languages is taken to be small.
+    fifth of them sets the temperature and the least score. The number of languages is taken to be small.
     """
     known = docs.where("text is not null and lang is not null").select("doc_id", "text", "lang")
     frequencies, total = _document_frequencies(known)
@@ -167,8 +185,9 @@ def fit_language_model(docs: DataFrame, for_each: int = 400) -> LanguageModel:
     held = rows[::5] if len(rows) >= 10 * len(languages) else []
     weights = train([r for k, r in enumerate(rows) if not held or k % 5], len(languages))
     logits = np.array([weights[:, i] @ v for i, v, _ in held]).reshape(-1, len(languages))
-    return LanguageModel(languages, weights.astype(np.float32), idf.astype(np.float32),
-                         best_temperature(logits, np.array([r[2] for r in held], int)))
+    temperature = best_temperature(logits, np.array([r[2] for r in held], int))
+    return LanguageModel(languages, weights.astype(np.float32), idf.astype(np.float32), temperature,
+                         lowest_score(softmax(logits / temperature)) if held else 0.0)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, keep: list[str] | None = None) -> DataFrame:
