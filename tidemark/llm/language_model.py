@@ -4,16 +4,19 @@ A small network predicts every word of a text from the two words before it and
 the two after it. A document's score is the sum of the log-probabilities of its
 words, each given its surroundings.
 
-Words are hashed to buckets and these grouped into classes: frequent ones have a
-class of their own, rare ones share one. The network predicts the class, and the
-counts of the whole corpus tell the word within it. All tasks train on their own
-part of the corpus in numpy, and their weights are averaged after each round.
+Words are hashed to buckets, and each bucket has an embedding of its own. The
+network finds the word by a walk down a binary tree in which frequent words lie
+near the top. At each fork it weighs the surroundings against how often the
+corpus takes either side, so that it starts from the plain word frequencies. All
+tasks train on their own part of the corpus in numpy, and what they learned is
+averaged after each round.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +26,12 @@ from pyspark.sql import functions as F
 from .words import PUNCTUATION, hash_words, text_blocks, with_scores
 
 BUCKET_BITS = 17
-CLASSES = 128
-OWN_CLASS = 96
-HIDDEN = 16
+BUCKETS = 1 << BUCKET_BITS
+WIDTH = 16
 OFFSETS = (-2, -1, 1, 2)
 REACH = 2
-AT_ONCE = 1 << 14
+AT_ONCE = 1 << 12
+PART = 1 << 12
 
 
 def word_buckets(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -36,92 +39,139 @@ def word_buckets(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64), bounds
 
 
+def surroundings(buckets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The words around each word; beyond a text's ends stands the number of no word."""
+    counts = np.diff(bounds)
+    own = np.repeat(np.arange(len(counts)), counts)
+    places = np.arange(len(buckets)) + REACH * (own + 1)
+    padded = np.full(len(buckets) + REACH * (len(counts) + 1), BUCKETS)
+    padded[places] = buckets
+    return np.stack([padded[places + o] for o in OFFSETS], axis=1)
+
+
 @dataclass(frozen=True)
-class Vocabulary:
-    """The class of each word bucket, and its log-probability within the class."""
+class WordTree:
+    """A Huffman tree of the word buckets: the fork above each bucket and fork, and the side on which it hangs.
+
+    ``prior`` has the log-odds of the right side at each fork, by the counts of the corpus.
+    """
 
-    classes: np.ndarray
-    within: np.ndarray
+    above: np.ndarray
+    side: np.ndarray
+    prior: np.ndarray
 
     @classmethod
-    def of(cls, counts: np.ndarray) -> Vocabulary:
-        """Group buckets by falling count: first one to a class, then many with equal shares of the rest."""
+    def of(cls, counts: np.ndarray) -> WordTree:
         smooth = counts + 0.5
-        order = np.argsort(-smooth, kind="stable")
-        classes = np.zeros(len(counts), np.int64)
-        classes[order[:OWN_CLASS]] = np.arange(OWN_CLASS)
-        rest = order[OWN_CLASS:]
-        shares = np.cumsum(smooth[rest]) / smooth[rest].sum()
-        classes[rest] = OWN_CLASS + np.minimum((shares * (CLASSES - OWN_CLASS)).astype(int), CLASSES - OWN_CLASS - 1)
-        totals = np.bincount(classes, weights=smooth, minlength=CLASSES)
-        return cls(classes, np.log(smooth / totals[classes]).astype(np.float32))
-
-    def context(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's class and those around it; beyond a text's ends stands the class of no word."""
-        counts = np.diff(bounds)
-        own = np.repeat(np.arange(len(counts)), counts)
-        places = np.arange(len(buckets)) + REACH * (own + 1)
-        padded = np.full(len(buckets) + REACH * (len(counts) + 1), CLASSES)
-        classes = self.classes[buckets]
-        padded[places] = classes
-        return classes, np.stack([padded[places + o] for o in OFFSETS], axis=1)
+        n, order = len(smooth), np.argsort(smooth, kind="stable")
+        leaves, sums = [*smooth[order].tolist(), np.inf], []
+        names = order.tolist()
+        above, side, prior = np.zeros(2 * n - 1, np.int32), np.ones(2 * n - 1, np.float32), np.zeros(n - 1, np.float32)
+        leaf = fork = 0
+        for k in range(n - 1):
+            pair = []
+            for _ in range(2):
+                if fork >= len(sums) or leaves[leaf] <= sums[fork]:
+                    pair.append((names[leaf], leaves[leaf]))
+                    leaf += 1
+                else:
+                    pair.append((n + fork, sums[fork]))
+                    fork += 1
+            (left, less), (right, more) = pair
+            above[left] = above[right] = k
+            side[left] = -1
+            prior[k] = np.log(more / less)
+            sums.append(less + more)
+        return cls(above, side, prior)
+
+    @cached_property
+    def paths(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Bounds of each bucket's path, and the forks and sides along all paths."""
+        n = len(self.prior) + 1
+        at, owners, forks, sides = np.arange(n), [], [], []
+        bucket = at
+        while len(at):
+            owners.append(bucket)
+            forks.append(self.above[at])
+            sides.append(self.side[at])
+            more = forks[-1] < n - 2
+            at, bucket = forks[-1][more] + n, bucket[more]
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        bounds = np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n))])
+        return bounds, np.concatenate(forks)[order], np.concatenate(sides)[order]
+
+    def walks(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The paths of some words in a row: where each starts, whose it is, its forks and sides."""
+        bounds, forks, sides = self.paths
+        first = bounds[buckets]
+        lengths = bounds[buckets + 1] - first
+        starts = np.cumsum(lengths) - lengths
+        at = np.arange(lengths.sum()) + np.repeat(first - starts, lengths)
+        return starts, np.repeat(np.arange(len(buckets)), lengths), forks[at], sides[at]
+
+
+#: Rows of the weights: an embedding of each bucket and of no word, a vector for each fork, and the hidden layer.
+FORKS = BUCKETS + 1
+LAYER = FORKS + BUCKETS - 1
+ROWS = LAYER + len(OFFSETS) * WIDTH + 1
 
 
 @dataclass
 class WindowNetwork:
-    """An embedding of each class at each offset, a hidden layer, and the weights of the predicted classes."""
+    """Predicts words from those around them. All weights are rows of one table."""
 
-    inputs: np.ndarray
-    hidden_bias: np.ndarray
-    outputs: np.ndarray
-    output_bias: np.ndarray
+    tree: WordTree
+    weights: np.ndarray
 
     @classmethod
-    def first(cls, shares: np.ndarray) -> WindowNetwork:
+    def first(cls, tree: WordTree) -> WindowNetwork:
         draws = np.random.default_rng(23)
-        return cls(draws.normal(0, 0.3, (len(OFFSETS), CLASSES + 1, HIDDEN)).astype(np.float32),
-                   np.zeros(HIDDEN, np.float32), draws.normal(0, 0.1, (HIDDEN, CLASSES)).astype(np.float32),
-                   np.log(shares).astype(np.float32))
-
-    @property
-    def parts(self) -> list[np.ndarray]:
-        return [self.inputs, self.hidden_bias, self.outputs, self.output_bias]
-
-    def flat(self) -> np.ndarray:
-        return np.concatenate([p.ravel() for p in self.parts])
-
-    def like(self, flat: np.ndarray) -> WindowNetwork:
-        ends = np.cumsum([p.size for p in self.parts])[:-1]
-        return WindowNetwork(*(x.reshape(p.shape).astype(np.float32)
-                               for x, p in zip(np.split(flat, ends), self.parts, strict=True)))
-
-    def _hidden(self, around: np.ndarray) -> np.ndarray:
-        return np.tanh(sum(self.inputs[k][around[:, k]] for k in range(len(OFFSETS))) + self.hidden_bias)
-
-    def log_probabilities(self, classes: np.ndarray, around: np.ndarray) -> np.ndarray:
-        out = np.empty(len(classes), np.float32)
-        for at in range(0, len(classes), AT_ONCE):
-            own = classes[at:at + AT_ONCE]
-            logits = self._hidden(around[at:at + AT_ONCE]) @ self.outputs + self.output_bias
-            logits -= logits.max(axis=1, keepdims=True)
-            chosen = logits[np.arange(len(own)), own]
-            out[at:at + AT_ONCE] = chosen - np.log(np.exp(logits, out=logits).sum(axis=1))
+        weights = np.zeros((ROWS, WIDTH), np.float32)
+        weights[:FORKS] = draws.normal(0, 0.5, (FORKS, WIDTH))
+        weights[LAYER:-1] = draws.normal(0, 0.5, (len(OFFSETS) * WIDTH, WIDTH))
+        return cls(tree, weights)
+
+    def _hidden(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen = self.weights.take(around.ravel(), axis=0).reshape(len(around), -1)
+        return seen, np.tanh(seen @ self.weights[LAYER:-1] + self.weights[-1])
+
+    def log_probabilities(self, buckets: np.ndarray, around: np.ndarray) -> np.ndarray:
+        out = np.empty(len(buckets), np.float32)
+        for at in range(0, len(buckets), AT_ONCE):
+            hidden = self._hidden(around[at:at + AT_ONCE])[1]
+            starts, own, forks, sides = self.tree.walks(buckets[at:at + AT_ONCE])
+            odds = np.einsum("ij,ij->i", self.weights.take(forks + FORKS, axis=0), hidden.take(own, axis=0))
+            odds = np.clip(sides * (odds + self.tree.prior[forks]), -80, 80)
+            out[at:at + AT_ONCE] = -np.add.reduceat(np.log(1 + np.exp(-odds)), starts)
         return out
 
-    def learn(self, classes: np.ndarray, around: np.ndarray, rate: float) -> None:
-        """One step of gradient descent on a batch of words."""
-        hidden = self._hidden(around)
-        error = hidden @ self.outputs + self.output_bias
-        error = np.exp(error - error.max(axis=1, keepdims=True))
-        error /= error.sum(axis=1, keepdims=True)
-        error[np.arange(len(classes)), classes] -= 1
-        error *= rate / len(classes)
-        back = (error @ self.outputs.T) * (1 - hidden * hidden)
-        self.outputs -= hidden.T @ error
-        self.output_bias -= error.sum(axis=0)
-        self.hidden_bias -= back.sum(axis=0)
-        for k in range(len(OFFSETS)):
-            np.subtract.at(self.inputs[k], around[:, k], back)
+    def learn(self, buckets: np.ndarray, around: np.ndarray, rate: float, past: np.ndarray, uses: np.ndarray) -> None:
+        """One step of gradient descent on a batch of words.
+
+        Rows with large gradients in the ``past`` take smaller steps. ``uses`` counts how often each row was used.
+        """
+        seen, hidden = self._hidden(around)
+        starts, own, forks, sides = self.tree.walks(buckets)
+        vectors, above = self.weights.take(forks + FORKS, axis=0), hidden.take(own, axis=0)
+        odds = np.clip(sides * (np.einsum("ij,ij->i", vectors, above) + self.tree.prior[forks]), -80, 80)
+        error = (-sides / (1 + np.exp(odds)))[:, None]
+        back = np.add.reduceat(vectors * error, starts) * (1 - hidden * hidden)
+        above *= error
+        layer = np.concatenate([seen.T @ back, back.sum(axis=0)[None]])
+        words = (back @ self.weights[LAYER:-1].T).reshape(-1, WIDTH)
+        for rows, slopes in ((forks + FORKS, above), (around.ravel(), words)):
+            order = np.argsort(rows)
+            rows = rows[order]
+            first = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
+            self._step(rows[first], np.add.reduceat(slopes.take(order, axis=0), first), rate, past)
+            uses[rows[first]] += np.diff(np.append(first, len(rows)))
+        self._step(np.arange(LAYER, ROWS), layer, rate, past)
+        uses[LAYER:] += len(buckets)
+
+    def _step(self, rows: np.ndarray, slopes: np.ndarray, rate: float, past: np.ndarray) -> None:
+        past[rows] += np.einsum("ij,ij->i", slopes, slopes) / WIDTH
+        self.weights[rows] -= slopes * (rate / np.sqrt(1 + past[rows]))[:, None]
 
 
 def _summed(rows: DataFrame, size: int) -> np.ndarray:
@@ -141,55 +191,79 @@ def count_words(docs: DataFrame) -> np.ndarray:
     """How often each word bucket occurs in all texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << BUCKET_BITS, np.int64)
+        counts = np.zeros(BUCKETS, np.int64)
         for _, texts in text_blocks(batches):
             counts += np.bincount(word_buckets(texts)[0], minlength=len(counts))
         yield _entries(counts)
 
-    return _summed(docs.select("text").mapInArrow(count, "place bigint, value double"), 1 << BUCKET_BITS)
+    return _summed(docs.select("text").mapInArrow(count, "place bigint, value double"), BUCKETS)
+
+
+def _averaged(changes: DataFrame) -> Iterator[tuple[int, np.ndarray]]:
+    """For each part of the weights, the change of its rows on average over all tasks, by how often each used them."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, rows, sums in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total = totals.setdefault(part, np.zeros((PART, WIDTH + 1)))
+                total[np.frombuffer(rows, np.int32)] += np.frombuffer(sums, np.float32).reshape(-1, WIDTH + 1)
+        for part, total in totals.items():
+            mean = (total[:, :-1] / np.maximum(total[:, -1:], 1)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([part]), pa.array([mean.tobytes()], pa.binary())], ["part", "mean"])
+
+    for part, mean in changes.repartition("part").mapInArrow(add, "part bigint, mean binary").toLocalIterator():
+        yield part, np.frombuffer(mean, np.float32).reshape(-1, WIDTH)
 
 
 def fit_language_model(docs: DataFrame, every: int = 32, rounds: int = 2, batch: int = 256,
-                       rate: float = 0.5) -> tuple[Vocabulary, WindowNetwork]:
-    """Learn from all texts of ``docs``: word counts from every word, weights from each ``every``-th.
+                       rate: float = 0.2) -> WindowNetwork:
+    """Learn from all texts of ``docs``.
 
-    What is learned from grows with the corpus; the model's size is fixed.
+    Each round trains on another one of ``every`` shares of the words. Batches start at ``batch``
+    words and grow with what a task has seen. What is
+    learned from grows with the corpus; the model's size is fixed.
     """
-    counts = count_words(docs)
-    words = Vocabulary.of(counts)
-    shares = np.bincount(words.classes, weights=counts + 0.5, minlength=CLASSES)
-    network = WindowNetwork.first(shares / shares.sum())
-    size = len(network.flat())
+    network = WindowNetwork.first(WordTree.of(count_words(docs)))
     for turn in range(rounds):
         def train(batches: Iterator[pa.RecordBatch], start=network, turn=turn) -> Iterator[pa.RecordBatch]:
-            own, seen = start.like(start.flat()), 0
+            own = WindowNetwork(start.tree, start.weights.copy())
+            past, uses, seen = np.zeros(ROWS, np.float32), np.zeros(ROWS, np.int64), 0
             for _, texts in text_blocks(batches):
-                classes, around = words.context(*word_buckets(texts))
-                some = np.random.default_rng(turn).permutation(len(classes))[turn % every::every]
-                for at in range(0, len(some), batch):
-                    chosen = some[at:at + batch]
-                    own.learn(classes[chosen], around[chosen], rate)
-                seen += len(some)
-            yield _entries(np.append(own.flat() * float(seen), seen))
-
-        total = _summed(docs.select("text").mapInArrow(train, "place bigint, value double"), size + 1)
-        if total[-1]:
-            network = network.like(total[:-1] / total[-1])
-    return words, network
-
-
-def score_likelihood(docs: DataFrame, model: tuple[Vocabulary, WindowNetwork], keep: list[str] | None = None) -> DataFrame:
+                buckets, bounds = word_buckets(texts)
+                around = surroundings(buckets, bounds)
+                some = np.random.default_rng(turn // every).permutation(len(buckets))[turn % every::every]
+                at = 0
+                while at < len(some):
+                    chosen = some[at:at + min(max(batch, seen // 64), AT_ONCE)]
+                    own.learn(buckets[chosen], around[chosen], rate, past, uses)
+                    at += len(chosen)
+                    seen += len(chosen)
+            for part in range(0, ROWS, PART):
+                rows = np.flatnonzero(uses[part:part + PART]).astype(np.int32)
+                if len(rows):
+                    times = uses[part + rows, None].astype(np.float32)
+                    sums = np.hstack([(own.weights[part + rows] - start.weights[part + rows]) * times, times])
+                    yield pa.RecordBatch.from_arrays([pa.array([part // PART]), pa.array([rows.tobytes()], pa.binary()),
+                                                      pa.array([sums.tobytes()], pa.binary())], ["part", "rows", "sums"])
+
+        weights = network.weights.copy()
+        for part, mean in _averaged(docs.select("text").mapInArrow(train, "part bigint, rows binary, sums binary")):
+            weights[part * PART:(part + 1) * PART] += mean[:ROWS - part * PART]
+        network = WindowNetwork(network.tree, weights)
+    return network
+
+
+def score_likelihood(docs: DataFrame, network: WindowNetwork, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``n_words``, ``log_probability`` (the sum over all words) and its ``mean_log_probability``.
 
     A null text or one without words has the sum 0 and no mean.
     """
-    words, network = model
 
     def score(texts: list[bytes | None]) -> list[pa.Array]:
         buckets, bounds = word_buckets(texts)
-        classes, around = words.context(buckets, bounds)
-        sums = np.concatenate([[0.0], np.cumsum((network.log_probabilities(classes, around)
-                                                 + words.within[buckets]).astype(np.float64))])
+        found = network.log_probabilities(buckets, surroundings(buckets, bounds))
+        sums = np.concatenate([[0.0], np.cumsum(found.astype(np.float64))])
         n, total = np.diff(bounds), sums[bounds[1:]] - sums[bounds[:-1]]
         return [pa.array(n), pa.array(total), pa.array(total / np.maximum(n, 1), mask=n == 0)]
 
