@@ -134,6 +134,16 @@ def test_main_text(page, text):
     assert main_text(page) == text
 
 
+@pytest.mark.parametrize("page", [
+    "<article class='post category-cookies'><p>{0}</article>",
+    "<div class='content has-sidebar'><p>{0}</div><div class=sidebar>Side</div>",
+    "<div class='has-sidebar'><article><p>{0}</article><div class=sidebar>Side</div></div>",
+    "<div class='content has-sidebar'><p>{0}</div><div id=comments><p>{0}<p>{0}</div>",
+])
+def test_a_marked_word_does_not_hide_the_article(page):
+    assert main_text(page.format(PROSE)) == PROSE.strip()
+
+
 def test_extraction_keeps_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a<br>b</p>", "old"), (2, None, None, "old")], "page_id int, url string, html string, text string")
     assert sorted(map(tuple, extract_text(pages, ["page_id", "url"]).collect())) == [(1, "u", "a b"), (2, None, "")]

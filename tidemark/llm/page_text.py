@@ -4,7 +4,9 @@ A streaming parser turns a page into lines, one for each block of text, and
 counts the tags around each. The ratios of text to tags are smoothed along the
 page and parted by a threshold. The lines above it mark the content region: the
 innermost part of the page that holds them. All its lines count as text, short
-ones too, apart from menus, notices, forms and other parts that say what they are.
+ones too, apart from menus, notices, forms and other
+parts that say what they are. A part whose name says so still counts if it holds
+too much of the page's text.
 """
 
 from __future__ import annotations
@@ -30,10 +32,14 @@ main menu nav ol section table ul""".split())
 #: Elements that never hold the main text.
 ASIDES = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object select svg template
 textarea title script style""".split())
-#: Words in a class, id or role that mark the same.
+#: Words in a class, id or role that hint at the same.
 MARKS = frozenset("""ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
 contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice notices popup promo
 promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that hint at the main text or at what wraps it.
+CONTENT = frozenset("article body column container content entry layout main page post story text wrap wrapper".split())
+#: A marked part is kept from this share of the page's text on, and if it also looks like content from the second.
+KEPT_SHARE, KEPT_CONTENT_SHARE = 0.8, 0.2
 STORY = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MARK_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -75,6 +81,8 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
         self.stories: dict[int, str] = {}
+        #: Marked parts, and whether they look like content all the same.
+        self.marked: dict[int, bool] = {}
         self._now = _State()
         self._count = 0
 
@@ -87,17 +95,20 @@ class PageReader(HTMLParser):
             now.tags = 0
         now.parts, now.linked = [], 0
 
-    def _skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _skipped(self, tag: str, named: dict[str, str | None]) -> bool:
         inside = any(o.tag in STORY for o in self._now.stack)
         if tag in ASIDES or tag == "header" and not inside:
             return True
-        if tag in ("html", "body", "main"):
-            return False
-        named = dict(attrs)
-        if "hidden" in named or re.search(r"display\s*:\s*none", named.get("style") or ""):
-            return True
-        marks = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-        return any(m.lower() in MARKS for m in _MARK_PARTS.findall(marks))
+        return tag not in ("html", "body", "main") and (
+            "hidden" in named or bool(re.search(r"display\s*:\s*none", named.get("style") or "")))
+
+    def _marks(self, tag: str, named: dict[str, str | None]) -> tuple[bool, bool]:
+        """Whether a name of the element hints at a side part, and whether another one hints at content."""
+        if tag in ("html", "body", "main") or tag == "article" and not any(o.tag == "article" for o in self._now.stack):
+            return False, False
+        names = [{m.lower() for m in _MARK_PARTS.findall(name)}
+                 for k in ("class", "id", "role") for name in (named.get(k) or "").split()]
+        return any(n & MARKS for n in names), any(n & CONTENT and not n & MARKS for n in names)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         now = self._now
@@ -111,9 +122,17 @@ class PageReader(HTMLParser):
             now.links += 1
         if tag in VOID:
             return
-        skipped = self._skipped(tag, attrs)
-        if tag in CONTAINERS or skipped:
+        named = dict(attrs)
+        skipped = self._skipped(tag, named)
+        marked, content = self._marks(tag, named)
+        if marked and tag not in BLOCKS:
+            skipped = True
+        if tag in ("h1", "main") and not skipped:
+            self.marked.update((o.number, True) for o in now.stack if o.number in self.marked)
+        if tag in CONTAINERS or skipped or marked:
             self._count += 1
+            if marked:
+                self.marked[self._count] = content
             now.stack.append(_Open(tag, self._count, skipped))
             if tag in STORY:
                 self.stories[self._count] = tag
@@ -145,6 +164,18 @@ class PageReader(HTMLParser):
         super().close()
         self._end_line()
 
+    def unmarked_lines(self) -> list[Line]:
+        """The lines outside marked parts, where a part with much of the page's text does not count as marked."""
+        sizes = dict.fromkeys(self.marked, 0)
+        for line in self.lines:
+            for number in line.path:
+                if number in sizes:
+                    sizes[number] += len(line.text)
+        total = sum(len(line.text) for line in self.lines)
+        dropped = {n for n, size in sizes.items()
+                   if size < (KEPT_CONTENT_SHARE if self.marked[n] else KEPT_SHARE) * total}
+        return [line for line in self.lines if dropped.isdisjoint(line.path)]
+
 
 def content_lines(lines: list[Line], spread: float = 1.0) -> np.ndarray:
     """Which lines lie in a text-rich stretch of the page.
@@ -173,7 +204,7 @@ def main_text(html: str | None) -> str:
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
-    lines = reader.lines
+    lines = reader.unmarked_lines()
     if not lines:
         return ""
     weights = np.array([len(line.text) for line in lines]) * content_lines(lines)
