@@ -144,6 +144,14 @@ def test_a_marked_word_does_not_hide_the_article(page):
     assert main_text(page.format(PROSE)) == PROSE.strip()
 
 
+def test_text_beside_the_longest_part_stays():
+    links = "".join(f"<li><a href=/{i}>A long title of the work that is cited here, part {i}</a></li>" for i in range(3))
+    menu = "".join(f"<li><a href=/{i}>Page {i}</a></li>" for i in range(4))
+    page = f"<header><h1>Title</h1></header><div><ul>{menu}</ul><p>Intro.</p><section><p>{PROSE * 5}</p></section><p>End.</p><ul>{links}</ul></div>"
+    lines = main_text(page).split("\n")
+    assert [lines[0], lines[2]] == ["Intro.", "End."] and len(lines) == 6 and lines[3].startswith("A long title")
+
+
 def test_extraction_keeps_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a<br>b</p>", "old"), (2, None, None, "old")], "page_id int, url string, html string, text string")
     assert sorted(map(tuple, extract_text(pages, ["page_id", "url"]).collect())) == [(1, "u", "a b"), (2, None, "")]

@@ -3,8 +3,8 @@
 A streaming parser turns a page into lines, one for each block of text, and
 counts the tags around each. The ratios of text to tags are smoothed along the
 page and parted by a threshold. The lines above it mark the content region: the
-innermost part of the page that holds them. All its lines count as text, short
-ones too, apart from menus, notices, forms and other
+innermost part of the page that holds them without leaving out other text. All
+its lines count as text, short ones too, apart from menus, notices, forms and other
 parts that say what they are. A part whose name says so still counts if it holds
 too much of the page's text.
 """
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ promotion related share sharing sidebar social sponsor sponsored subscribe toolb
 CONTENT = frozenset("article body column container content entry layout main page post story text wrap wrapper".split())
 #: A marked part is kept from this share of the page's text on, and if it also looks like content from the second.
 KEPT_SHARE, KEPT_CONTENT_SHARE = 0.8, 0.2
+#: Links of a menu have fewer characters than this on average, and a menu has at least so many links.
+MENU_LABEL, MENU_LINKS = 25, 3
 STORY = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MARK_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -48,13 +51,19 @@ _SPACES = re.compile(r"\s+")
 
 @dataclass
 class Line:
-    """A block of text, the containers around it, and the tags and linked characters in it."""
+    """A block of text, the containers around it, and the tags, links and linked characters in it."""
 
     path: tuple[int, ...]
     heading: bool
     text: str = ""
     tags: int = 0
     linked: int = 0
+    links: int = 0
+
+    @property
+    def label(self) -> bool:
+        """Whether the line is little but short links."""
+        return self.linked >= 0.8 * len(self.text) and self.linked < MENU_LABEL * max(self.links, 1)
 
 
 @dataclass
@@ -71,6 +80,7 @@ class _State:
     tags: int = 0
     linked: int = 0
     links: int = 0
+    anchors: int = 0
     heading: bool = False
 
 
@@ -91,9 +101,9 @@ class PageReader(HTMLParser):
         text = _SPACES.sub(" ", "".join(now.parts)).strip()
         if text:
             path = tuple(o.number for o in now.stack if o.number)
-            self.lines.append(Line(path, now.heading, text, now.tags, now.linked))
+            self.lines.append(Line(path, now.heading, text, now.tags, now.linked, now.anchors))
             now.tags = 0
-        now.parts, now.linked = [], 0
+        now.parts, now.linked, now.anchors = [], 0, 0
 
     def _skipped(self, tag: str, named: dict[str, str | None]) -> bool:
         inside = any(o.tag in STORY for o in self._now.stack)
@@ -120,6 +130,7 @@ class PageReader(HTMLParser):
             now.parts.append(" ")
         if tag == "a":
             now.links += 1
+            now.anchors += 1
         if tag in VOID:
             return
         named = dict(attrs)
@@ -177,6 +188,16 @@ class PageReader(HTMLParser):
         return [line for line in self.lines if dropped.isdisjoint(line.path)]
 
 
+def without_menus(lines: list[Line]) -> list[Line]:
+    """The lines but for runs of short links."""
+    kept = []
+    for label, run in groupby(lines, key=lambda line: line.label):
+        run = list(run)
+        if not label or sum(max(line.links, 1) for line in run) < MENU_LINKS:
+            kept += run
+    return kept
+
+
 def content_lines(lines: list[Line], spread: float = 1.0) -> np.ndarray:
     """Which lines lie in a text-rich stretch of the page.
 
@@ -218,12 +239,11 @@ def main_text(html: str | None) -> str:
         if best is None or inner[best] < 0.9 * weights.sum():
             break
         left = [x for x in lines if x.path[:len(region)] == region and x.path[len(region):len(region) + 1] != (best,)]
-        if best not in reader.stories and any(x.heading for x in left):
+        if best not in reader.stories and not all(x.label for x in left):
             break
         region = (*region, best)
-    story = bool(set(region) & reader.stories.keys())
-    return "\n".join(x.text for x in lines
-                     if x.path[:len(region)] == region and (story or x.linked < 0.8 * len(x.text)))
+    found = [x for x in lines if x.path[:len(region)] == region]
+    return "\n".join(x.text for x in (found if set(region) & reader.stories.keys() else without_menus(found)))
 
 
 def extract_text(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
