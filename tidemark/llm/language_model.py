@@ -216,12 +216,12 @@ def _averaged(changes: DataFrame) -> Iterator[tuple[int, np.ndarray]]:
         yield part, np.frombuffer(mean, np.float32).reshape(-1, WIDTH)
 
 
-def fit_language_model(docs: DataFrame, every: int = 32, rounds: int = 2, batch: int = 256,
+def fit_language_model(docs: DataFrame, every: int = 2, rounds: int = 2, batch: int = 256,
                        rate: float = 0.2) -> WindowNetwork:
     """Learn from all texts of ``docs``.
 
-    Each round trains on another one of ``every`` shares of the words. Batches start at ``batch``
-    words and grow with what a task has seen. What is
+    Each round trains on another one of ``every`` shares of the words, so that as many rounds use
+    every word once. Batches start at ``batch`` words and grow with what a task has seen. What is
     learned from grows with the corpus; the model's size is fixed.
     """
     network = WindowNetwork.first(WordTree.of(count_words(docs)))
