@@ -29,6 +29,14 @@ _KINDS[ord("A"):ord("Z") + 1] = 3
 _KINDS[ord("0"):ord("9") + 1] = 4
 _KINDS[[ord(c) for c in ".,;:?'\"()-"]] = 5
 KINDS = 7
+WINDOW = 200
+
+
+def distinct_share(words: np.ndarray) -> float:
+    """The share of distinct words in windows of 200 words, averaged over the whole text by their length."""
+    whole = len(words) // WINDOW * WINDOW
+    full = np.sort(words[:whole].reshape(-1, WINDOW), axis=1)
+    return (len(full) + np.count_nonzero(full[:, 1:] != full[:, :-1]) + len(np.unique(words[whole:]))) / len(words)
 
 
 @dataclass(frozen=True)
@@ -46,7 +54,7 @@ class TextShape:
             return [BAD] * len(LABELLERS)
         capital, symbols = counts[3] / letters, counts[6] / len(self.kinds)
         again = np.mean(self.words[1:] == self.words[:-1]) if n > 1 else 0.0
-        distinct = len(np.unique(self.words[:200])) / min(n, 200)
+        distinct = distinct_share(self.words)
         ends, length = counts[5] / n, letters / n
         return [
             BAD if capital > 0.3 else GOOD if capital < 0.12 else NONE,
