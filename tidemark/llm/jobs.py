@@ -19,6 +19,7 @@ from .pieces import Pieces, decode_pieces, encode_pieces
 from .quality import fit_quality_model, score_quality
 from .token_records import read_token_records, write_token_records
 from .toxicity import fit_toxicity_model, score_toxicity
+from .whitening import fit_whitening, whiten
 
 
 def _share(parts: int) -> Column:
@@ -92,3 +93,10 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is under a language model of all of them."""
     docs = read_table(spark, folder, "documents")
     return language_model.score_likelihood(docs, language_model.fit_language_model(docs), ["doc_id"])
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's coordinates along the eight directions in which all of them spread most."""
+    vectors = read_table(spark, folder, "embeddings")
+    found = whiten(vectors, fit_whitening(vectors), ["vec_id"])
+    return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
