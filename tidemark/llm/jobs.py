@@ -17,6 +17,7 @@ from .neighbours import build_graphs, nearest_neighbours
 from .page_text import extract_text
 from .pieces import Pieces, decode_pieces, encode_pieces
 from .quality import fit_quality_model, score_quality
+from .source_audit import audit_sources
 from .token_records import read_token_records, write_token_records
 from .toxicity import fit_toxicity_model, score_toxicity
 from .whitening import fit_whitening, whiten
@@ -100,3 +101,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings")
     found = whiten(vectors, fit_whitening(vectors), ["vec_id"])
     return found.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every two sources of a language differ, and the terms that set each source apart."""
+    return audit_sources(read_table(spark, folder, "documents")).ranked()
