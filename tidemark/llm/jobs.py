@@ -17,7 +17,9 @@ from .neighbours import build_graphs, nearest_neighbours
 from .page_text import extract_text
 from .pieces import Pieces, decode_pieces, encode_pieces
 from .quality import fit_quality_model, score_quality
+from .quality_rules import fit_rules, judge, measure_texts
 from .source_audit import audit_sources
+from .storage import saved
 from .token_records import read_token_records, write_token_records
 from .toxicity import fit_toxicity_model, score_toxicity
 from .whitening import fit_whitening, whiten
@@ -106,3 +108,10 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far every two sources of a language differ, and the terms that set each source apart."""
     return audit_sources(read_table(spark, folder, "documents")).ranked()
+
+
+def document_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every document by weighed rules, with the measures that they look at."""
+    measured = saved(measure_texts(read_table(spark, folder, "documents"), ["doc_id"]), "text-measures")
+    return judge(measured, fit_rules(measured)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "quality")
