@@ -4,10 +4,11 @@ import datetime as dt
 import random
 
 import pytest
-from compare import rows_of_spark
+from compare import assert_matches_sql, rows_of_spark
+from pyspark.sql import functions as F
 
-from tidemark.operators.history import (HistoryNames, SnapshotError, SnapshotSpec, replay, snapshot,
-                                        snapshot_changes, validate_source)
+from tidemark.operators.history import (HistoryNames, SnapshotError, SnapshotSpec, extend_history, replay,
+                                        snapshot, snapshot_changes, validate_source)
 from tidemark.plans import history_jobs as hj
 
 CHANGE_SCHEMA = ("change_id bigint, shopper_id bigint, op string, changed_at timestamp_ntz, first_name string, "
@@ -237,3 +238,29 @@ def test_replay_with_a_composite_key_equals_nightly_runs(spark, spec):
     obs = hj.shopper_observations(changes, first_run=first, last_run=first + dt.timedelta(days=runs - 1))
     got = replay(keyed_observations(obs, ["shopper_id"], spec.key), spec, hj.SHOPPER_COLUMNS)
     assert rows_of_spark(got) == rows_of_spark(history.select(*got.columns))
+
+
+def test_runs_go_on_after_the_source_changes_columns(spark):
+    """A made-up source loses one column and gains another; neither opens a version."""
+    for spec in (SnapshotSpec(key=("id",)), SnapshotSpec(key=("id",), strategy="check", hard_deletes="invalidate", check_cols=("v",))):
+        h = snapshot(None, spark.createDataFrame([(1, "a", "x", T0), (2, "b", "y", T0)], "id int, v string, old string, updated_at timestamp_ntz"), spec, T0)
+        h = snapshot(h, spark.createDataFrame([(1, "a2", 5, T1), (2, "b", 6, T0)], "id int, v string, new int, updated_at timestamp_ntz"), spec, T1)
+        assert h.columns == ["id", "v", "old", "updated_at", "scd_id", "row_updated_at", "valid_from", "valid_to", "new"]
+        assert {(r.id, r.v, r.old, r.new, r.valid_to is None) for r in h.collect()} == {
+            (1, "a", "x", None, False), (1, "a2", None, 5, True), (2, "b", "y", None, True)}
+
+
+@pytest.mark.parametrize("spec", [s for s in SPECS if not s.tombstones], ids=lambda s: f"{s.strategy}-{s.hard_deletes}")
+def test_extending_a_history_equals_nightly_runs(spark, spec):
+    changes = spark.createDataFrame(made_up_feed(4), CHANGE_SCHEMA).dropDuplicates(["change_id"])
+    first, runs, early = dt.datetime(2024, 1, 2), 9, dt.datetime(2024, 1, 5)
+    last = first + dt.timedelta(days=runs - 1)
+    obs = hj.shopper_observations(changes, first_run=first, last_run=last)
+    h = replay(obs.where(F.col("_run_at") <= F.lit(early)), spec, hj.SHOPPER_COLUMNS)
+    h = extend_history(h, obs.where(F.col("_run_at") > F.lit(early)), spec, hj.SHOPPER_COLUMNS)
+    assert rows_of_spark(h) == rows_of_spark(nightly(spark, changes, spec, first, runs))
+
+
+@pytest.mark.parametrize("job, sql", [(hj.scd2_removed_column, hj.SCD2_REMOVED_COLUMN_SQL), (hj.scd2_new_columns, hj.SCD2_NEW_COLUMNS_SQL)])
+def test_histories_across_a_change_of_columns(spark, sf001, duck, job, sql):
+    assert_matches_sql(job(spark, sf001), duck, sql)

@@ -50,7 +50,7 @@ def test_current_orders_preaggregate_before_the_shuffle(spark, sf001):
 
 def test_nightly_snapshot_join_reads_bucketed_history_without_a_shuffle(spark, sf001):
     import datetime as dt
-    from tidemark.operators.history import snapshot_changes
+    from tidemark.operators.history import merged_history, snapshot_changes
     from tidemark.operators.runs import SnapshotLoad
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
@@ -62,6 +62,8 @@ def test_nightly_snapshot_join_reads_bucketed_history_without_a_shuffle(spark, s
                                    hj.TIMESTAMP, run_at + dt.timedelta(days=1))
         plan = plan_text(nightly)
         assert "Bucketed: true" in plan and plan.count("Exchange") == 1
+        whole = plan_text(merged_history(stored, hj.shopper_source_at(changes, run_at), hj.TIMESTAMP, run_at))
+        assert whole.count("Join") == 1 and whole.count("Exchange") == 1 and whole.count("FileScan") == 2
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 

@@ -1,8 +1,12 @@
 """Data tests, contracts, freshness and layouts."""
 
+import datetime as dt
+
 import pytest
 from compare import assert_matches_sql, plan_text, rows_of_spark
+from pyspark.sql import functions as F
 
+from tidemark.functions.casts import safe_cast
 from tidemark.operators import quality as q
 from tidemark.plans import quality_jobs as qj, shop
 from tidemark.plans.shop_build import ShopBuild
@@ -169,3 +173,38 @@ def test_a_name_swaps_between_table_and_view_and_dependents_follow(spark, sf001)
     assert wh.read("order_count").first().n == as_table
     wh.publish("current_orders", build.order_mart().select("order_id", "status").limit(10))
     assert wh.read("order_count").first().n == 10
+
+
+PAID = "id bigint, part bigint, mail string, amount int"
+
+
+def test_every_declared_rule_is_enforced_before_readers_see_a_table(spark):
+    """Made-up payments; each bad version breaks several rules, and the good one stays readable."""
+    contract = q.Contract(not_null=("mail",), primary_key=("id", "part"), unique=(("mail",),), checks={"positive": F.col("amount") > 0})
+    wh = Warehouse(spark)
+    wh.publish("paid", spark.createDataFrame([(1, 1, "a", 5), (1, 2, "b", None)], PAID), check=contract.check)
+    bad = [(1, 1, "a", 5), (1, 1, "a", -5), (None, 1, "c", 0), (2, 1, None, None), (3, 1, None, 1)]
+    with pytest.raises(q.ContractError) as refused:
+        wh.publish("paid", spark.createDataFrame(bad, PAID), check=contract.check)
+    assert refused.value.violations == {"not_null": 2, "primary_key": 3, "unique(mail)": 2, "check(positive)": 2}
+    assert wh.read("paid").count() == 2
+    assert set(contract.violations(spark.createDataFrame([], PAID)).values()) == {0}
+
+
+def test_publishing_under_constraints(spark, sf001, duck):
+    assert_matches_sql(qj.publish_under_constraints(spark, sf001), duck, qj.PUBLISH_UNDER_CONSTRAINTS_SQL)
+
+
+def test_sources_without_a_load_time_are_as_old_as_their_newest_file(spark, tmp_path):
+    before = dt.datetime.now()
+    spark.range(5).write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    hour = dt.timedelta(hours=1)
+    row = q.freshness(spark, {"t": (table, None)}, dt.datetime(2100, 1, 1), hour, hour).first()
+    assert abs((row.max_loaded_at - before).total_seconds()) < 14 * 3600 and row.status == "error"
+
+
+def test_bounded_text_is_cut_by_code_points(spark):
+    rows = spark.createDataFrame([("  äöü\U0001F600x",), ("ab",), (None,)], "t string")
+    for name in ("varchar(6)", "CHARACTER VARYING ( 6 )"):
+        assert [r[0] for r in rows.select(safe_cast("t", name)).collect()] == ["  äöü\U0001F600", "ab", None]

@@ -146,3 +146,13 @@ def test_policy_rules_on_column_lists():
         evolve_columns(["a", "b"], ["a", "c"], "fail")
     plan = plan_batches([("f1", ["a", "b"]), ("f2", ["a"]), ("f3", ["a", "b"])], "sync_all_columns")
     assert plan.columns == ["a", "b"] and plan.keep_from == {"a": 0, "b": 2}
+
+
+def test_policies_keep_columns_of_any_name(spark, tmp_path):
+    """Made-up export files, of which the second brings a column that no earlier one had."""
+    lines = [("exports/a.csv", 1, "id,user_id,order_date,status,amount_cents"), ("exports/a.csv", 2, "1,2,2024-01-01,placed,5"),
+             ("exports/b.csv", 1, "id,user_id,order_date,status,amount_cents,loyalty tier"), ("exports/b.csv", 2, "2,2,2024-01-02,placed,6,gold")]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(str(tmp_path / "export_lines.parquet"))
+    for job in (sj.schema_append_columns, sj.schema_sync_columns, sj.exports_latest_per_shopper):
+        out = {r.id: r["loyalty tier"] for r in job(spark, str(tmp_path)).collect()}
+        assert out == ({"2": "gold"} if job is sj.exports_latest_per_shopper else {"1": None, "2": "gold"})

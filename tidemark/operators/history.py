@@ -6,9 +6,9 @@ version has ``valid_to`` NULL (or the configured sentinel).  Two ways to
 build history:
 
 * :func:`snapshot` runs once against the current source (the nightly job):
-  one full outer join of the source with the *open* versions yields a change
-  set (:func:`snapshot_changes`), which :func:`apply_changes` merges.
-  Closed versions never change, so they stay out of the shuffle.
+  one full outer join of the history with the source, in which only *open* versions
+  meet their key, yields all rows of the new history.  :func:`snapshot_changes` lists just
+  the versions that a run closes and opens.
 * :func:`replay` builds the history that a series of runs would leave, in
   one plan, from *observations*: at most one row per key and run holding
   the source state seen by that run (present with its values, or absent).
@@ -28,8 +28,8 @@ its tombstone at ``greatest(updated_at, tombstone start)`` and reopens).
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -146,6 +146,58 @@ def initial_snapshot(source: DataFrame, spec: SnapshotSpec, as_of: dt.datetime)
     return out
 
 
+@dataclass(frozen=True)
+class _Matched:
+    """Versions (columns ``o__...``) beside the source rows (``s__...``) of their key, and what becomes of each.
+
+    Only open versions meet a source row.  ``opens``: the source row starts a version at ``start``;
+    ``closes``: the open version ends there; ``leaves``: it ends as its key is gone; ``tombstone``: a tombstone follows it.
+    """
+
+    rows: DataFrame
+    opens: Column
+    closes: Column
+    leaves: Column
+    tombstone: Column
+    was_tombstone: Column
+    start: Column
+
+    def old(self, column: str) -> Column:
+        return F.col(f"o__{column}") if f"o__{column}" in self.rows.columns else F.lit(None)
+
+    def new(self, column: str) -> Column:
+        return F.col(f"s__{column}") if f"s__{column}" in self.rows.columns else F.lit(None)
+
+    def tombstone_id(self, spec: SnapshotSpec, now: Column) -> Column:
+        return F.md5(F.concat_ws("|", self.old(spec.names.scd_id), F.date_format(now, HASH_TIME_FORMAT)))
+
+
+def _matched(history: DataFrame, source: DataFrame, spec: SnapshotSpec, now: Column) -> _Matched:
+    check_history_columns(history, spec)
+    n = spec.names
+    o = history.select(*[F.col(c).alias(f"o__{c}") for c in history.columns], is_open(spec).alias("o__open"))
+    s = source.select(*[F.col(c).alias(f"s__{c}") for c in source.columns])
+    cond = F.col("o__open")
+    for k in spec.key:
+        cond = cond & (F.col(f"s__{k}") == F.col(f"o__{k}"))
+    rows = o.join(s, cond, "full_outer")
+    here, known = F.col(f"s__{spec.key[0]}").isNotNull(), F.coalesce("o__open", F.lit(False))
+    dead = F.coalesce(F.col(f"o__{n.is_deleted}"), F.lit(False)) if spec.tombstones else F.lit(False)
+    live = known & ~dead
+    if spec.strategy == "timestamp":
+        at = F.col(f"s__{spec.updated_at}")
+        changed = at > F.col(f"o__{n.valid_from}")
+    else:
+        at, changed = now, F.lit(False)
+        for c in spec.checked(source.columns):
+            old = F.col(f"o__{c}") if c in history.columns else F.lit(None)
+            changed = changed | ~F.col(f"s__{c}").eqNullSafe(old)
+    ends = here & known & ((live & changed) | dead)
+    leaves = ~here & live & F.lit(spec.hard_deletes != "ignore")
+    return _Matched(rows, ends | (here & ~known), ends, leaves, leaves & F.lit(spec.tombstones), dead,
+                    F.when(dead, F.greatest(at, F.col(f"o__{n.valid_from}"))).otherwise(at))
+
+
 def snapshot_changes(history: DataFrame, source: DataFrame, spec: SnapshotSpec, as_of: dt.datetime) -> DataFrame:
     """The change set of one run.
 
@@ -156,87 +208,56 @@ def snapshot_changes(history: DataFrame, source: DataFrame, spec: SnapshotSpec,
     inserts, the version's source columns.
     """
     check_history_columns(history, spec)
-    n = spec.names
-    key = list(spec.key)
-    src_cols = [c for c in source.columns]
-    now = naive_ts(as_of)
-    open_rows = history.where(is_open(spec))
-    o = open_rows.select(*[F.col(c).alias(f"o__{c}") for c in open_rows.columns])
-    s = source.select(*[F.col(c).alias(f"s__{c}") for c in src_cols])
-    cond = None
-    for k in key:
-        c = F.col(f"s__{k}") == F.col(f"o__{k}")
-        cond = c if cond is None else cond & c
-    j = s.join(o, cond, "full_outer")
-
-    s_here = F.col(f"s__{key[0]}").isNotNull()
-    o_here = F.col(f"o__{n.scd_id}").isNotNull()
-    o_tomb = F.coalesce(F.col(f"o__{n.is_deleted}"), F.lit(False)) if spec.tombstones else F.lit(False)
-    o_live = o_here & ~o_tomb
-    if spec.strategy == "timestamp":
-        u = F.col(f"s__{spec.updated_at}")
-        changed = u > F.col(f"o__{n.valid_from}")
-    else:
-        u = now
-        same = F.lit(True)
-        for c in spec.checked([c for c in src_cols]):
-            same = same & F.col(f"s__{c}").eqNullSafe(F.col(f"o__{c}") if f"o__{c}" in o.columns else F.lit(None))
-        changed = ~same
-    revive_at = F.greatest(u, F.col(f"o__{n.valid_from}"))
-    start = F.when(o_tomb, revive_at).otherwise(u)
-
-    opens = s_here & (~o_here | (o_live & changed) | o_tomb)
-    closes = s_here & o_here & ((o_live & changed) | o_tomb)
-    leaves = ~s_here & o_live & F.lit(spec.hard_deletes != "ignore")
-    tomb = ~s_here & o_live & F.lit(spec.tombstones)
-
-    key_out = [F.coalesce(F.col(f"s__{k}"), F.col(f"o__{k}")).alias(k) for k in key]
-    null_ts = F.lit(None).cast("timestamp_ntz")
-    live_cols = [F.col(f"s__{c}").alias(c) for c in src_cols if c not in key]
-    tomb_cols = [(F.col(f"o__{c}") if f"o__{c}" in o.columns else F.lit(None)).alias(c)
-                 for c in src_cols if c not in key]
+    n, now, key = spec.names, naive_ts(as_of), list(spec.key)
+    m = _matched(history.where(is_open(spec)), source, spec, now)
+    rest = [c for c in source.columns if c not in key]
+    old, new = (F.struct(*[side(c).alias(c) for c in rest]) for side in (m.old, m.new))
+
+    def change(kind: str, version: Column, start: Column, end: Column, deleted: Column, values: Column) -> Column:
+        return F.struct(F.lit(kind).alias("change_type"), version.alias("scd_id"), start.alias("valid_from"),
+                        end.alias("valid_to"), deleted.alias("is_deleted"), values.alias("v"))
+
+    never, no = F.lit(None).cast("timestamp_ntz"), F.lit(False)
     rows = F.array(
-        F.when(opens, F.struct(F.lit("insert").alias("change_type"),
-                               version_id([F.col(f"s__{k}") for k in key], start).alias("scd_id"),
-                               start.alias("valid_from"), null_ts.alias("valid_to"),
-                               F.lit(False).alias("is_deleted"), F.struct(*live_cols).alias("v"))),
-        F.when(closes, F.struct(F.lit("update").alias("change_type"), F.col(f"o__{n.scd_id}").alias("scd_id"),
-                                F.col(f"o__{n.valid_from}").alias("valid_from"), start.alias("valid_to"),
-                                o_tomb.alias("is_deleted"), F.struct(*tomb_cols).alias("v"))),
-        F.when(leaves, F.struct(F.lit("delete").alias("change_type"), F.col(f"o__{n.scd_id}").alias("scd_id"),
-                                F.col(f"o__{n.valid_from}").alias("valid_from"), now.alias("valid_to"),
-                                F.lit(False).alias("is_deleted"), F.struct(*tomb_cols).alias("v"))),
-        F.when(tomb, F.struct(F.lit("insert").alias("change_type"),
-                              F.md5(F.concat_ws("|", F.col(f"o__{n.scd_id}"),
-                                                F.date_format(now, HASH_TIME_FORMAT))).alias("scd_id"),
-                              now.alias("valid_from"), null_ts.alias("valid_to"),
-                              F.lit(True).alias("is_deleted"), F.struct(*tomb_cols).alias("v"))),
-    )
-    exploded = j.select(*key_out, F.explode(F.filter(rows, lambda r: r.isNotNull())).alias("c"))
-    return exploded.select(
-        F.col("c.change_type").alias("change_type"), *key,
-        F.col("c.scd_id").alias("scd_id"), F.col("c.valid_from").alias("valid_from"),
-        F.col("c.valid_to").alias("valid_to"), F.col("c.is_deleted").alias("is_deleted"),
-        *[F.col(f"c.v.{c}").alias(c) for c in src_cols if c not in key])
-
-
-def apply_changes(history: DataFrame, changes: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    """Merge a change set: close versions by id, append new versions."""
-    n = spec.names
-    columns = history.columns
-    closes = (changes.where(F.col("change_type").isin("update", "delete"))
-              .select(F.col("scd_id").alias("_close_id"), F.col("valid_to").alias("_close_at")))
-    closed = history.where(~is_open(spec))
-    open_rows = history.where(is_open(spec)).join(closes, F.col(n.scd_id) == F.col("_close_id"), "left")
-    open_rows = open_rows.withColumn(n.valid_to, F.coalesce(F.col("_close_at"), F.col(n.valid_to))).select(*columns)
-    inserts = changes.where(F.col("change_type") == "insert")
-    new_rows = inserts.select(
-        *[F.col(c) for c in columns if c not in n.all(True)],
-        F.col("scd_id").alias(n.scd_id), F.col("valid_from").alias(n.updated_at),
-        F.col("valid_from").alias(n.valid_from),
-        _open_end(spec, F.col("valid_to")).alias(n.valid_to),
-        *([F.col("is_deleted").alias(n.is_deleted)] if spec.tombstones else [])).select(*columns)
-    return closed.unionByName(open_rows).unionByName(new_rows)
+        F.when(m.opens, change("insert", version_id([m.new(k) for k in key], m.start), m.start, never, no, new)),
+        F.when(m.closes, change("update", m.old(n.scd_id), m.old(n.valid_from), m.start, m.was_tombstone, old)),
+        F.when(m.leaves, change("delete", m.old(n.scd_id), m.old(n.valid_from), now, no, old)),
+        F.when(m.tombstone, change("insert", m.tombstone_id(spec, now), now, never, F.lit(True), old)))
+    exploded = m.rows.select(*[F.coalesce(m.new(k), m.old(k)).alias(k) for k in key],
+                             F.explode(F.array_compact(rows)).alias("c"))
+    return exploded.select("c.change_type", *key, "c.scd_id", "c.valid_from", "c.valid_to", "c.is_deleted",
+                           *[F.col(f"c.v.{c}").alias(c) for c in rest])
+
+
+def merged_history(history: DataFrame, source: DataFrame, spec: SnapshotSpec, as_of: dt.datetime) -> DataFrame:
+    """The whole history after one run, from one join.
+
+    Columns that the source gained follow the history columns' order last and are NULL in
+    older versions. Columns that it lost stay, and are NULL in versions that open now.
+    """
+    n, now = spec.names, naive_ts(as_of)
+    m = _matched(history, source, spec, now)
+    types = {f.name: f.dataType for f in [*source.schema, *history.schema]}
+    own = n.all(spec.tombstones)
+    values = [c for c in dict.fromkeys([*history.columns, *source.columns]) if c not in own]
+
+    def version(side: Callable[[str], Column], number: Column, stamp: Column, start: Column, end: Column, deleted: Column) -> Column:
+        kept = {**{c: side(c) for c in values}, n.scd_id: number, n.updated_at: stamp, n.valid_from: start, n.valid_to: end}
+        if spec.tombstones:
+            kept[n.is_deleted] = deleted
+        return F.struct(*[kept[c].cast(types[c]).alias(c) for c in [*values, *own]])
+
+    end = F.when(m.closes, m.start).when(m.leaves, now).otherwise(m.old(n.valid_to))
+    never = _open_end(spec, F.lit(None).cast("timestamp_ntz"))
+    rows = F.array(
+        F.when(m.old(n.scd_id).isNotNull(), version(m.old, m.old(n.scd_id), m.old(n.updated_at), m.old(n.valid_from), end,
+                                                    m.old(n.is_deleted))),
+        F.when(m.opens, version(m.new, version_id([m.new(k) for k in spec.key], m.start), m.start, m.start, never, F.lit(False))),
+        F.when(m.tombstone, version(m.old, m.tombstone_id(spec, now), now, now, never, F.lit(True))))
+    order = [c for c in history.columns if c in own or c in values] + [c for c in values if c not in history.columns]
+    keyed = m.rows.select(*[F.coalesce(m.old(k), m.new(k)).alias(k) for k in spec.key], F.array_compact(rows).alias("_rows"))
+    return keyed.select(*spec.key, F.explode("_rows").alias("_row")).select(
+        *[F.col(c) if c in spec.key else F.col(f"_row.{c}").alias(c) for c in order])
 
 
 def snapshot(history: DataFrame | None, source: DataFrame, spec: SnapshotSpec, as_of: dt.datetime,
@@ -246,16 +267,7 @@ def snapshot(history: DataFrame | None, source: DataFrame, spec: SnapshotSpec, a
         validate_source(source, spec.key)
     if history is None:
         return initial_snapshot(source, spec, as_of)
-    history = add_new_columns(history, source)
-    return apply_changes(history, snapshot_changes(history, source, spec, as_of), spec)
-
-
-def add_new_columns(history: DataFrame, source: DataFrame) -> DataFrame:
-    """History widened by source columns it lacks (NULL in existing versions)."""
-    for f in source.schema:
-        if f.name not in history.columns:
-            history = history.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return history
+    return merged_history(history, source, spec, as_of)
 
 
 # -- replay of many runs -----------------------------------------------------------
@@ -364,6 +376,26 @@ def replay(observations: DataFrame, spec: SnapshotSpec, columns: Sequence[str])
                       F.col("_r._del").alias(n.is_deleted))
 
 
+def extend_history(history: DataFrame, observations: DataFrame, spec: SnapshotSpec, columns: Sequence[str]) -> DataFrame:
+    """The history after more runs, in one plan, from what these saw of the source (see :func:`daily_observations`).
+
+    Open versions take part as if an earlier run had seen them.  ``columns`` are the
+    source's columns; the history's further ones stay, and are NULL in new versions.
+    Histories with tombstones are not supported.
+    """
+    if spec.tombstones:
+        raise SnapshotError("a history with tombstones is extended run by run")
+    n, rest = spec.names, [c for c in history.columns if c not in columns and c not in spec.names.all(False)]
+    seen = observations.select("*", *[F.lit(None).cast(history.schema[c].dataType).alias(c) for c in rest])
+    open_rows = history.where(is_open(spec))
+    first = F.col(n.valid_from) if spec.strategy == "check" else naive_ts(dt.datetime(1000, 1, 1))
+    before = open_rows.select(*[F.col(c) for c in [*columns, *rest]], F.lit(True).alias("_present"), first.alias("_run_at"))
+    if spec.strategy == "check":
+        spec = replace(spec, check_cols=tuple(c for c in spec.checked(columns) if c not in spec.key))
+    extended = replay(seen.unionByName(before), spec, [*columns, *rest])
+    return history.where(~is_open(spec)).unionByName(extended)
+
+
 def as_of_join(facts: DataFrame, history: DataFrame, key: Sequence[str], fact_time: str,
                spec: SnapshotSpec, columns: Sequence[str]) -> DataFrame:
     """Each fact with the history version valid at its time (left join).

@@ -22,7 +22,14 @@ from tidemark.sinks.warehouse import PublishError
 
 
 class ContractError(PublishError):
-    """A model breaks its contract; it is not published."""
+    """A model breaks its contract; it is not published.
+
+    ``violations`` counts the rows that break each rule, by rule.
+    """
+
+    def __init__(self, message: str, violations: dict[str, int] | None = None):
+        super().__init__(message)
+        self.violations = violations or {}
 
 
 class DataTestFailure(RuntimeError):
@@ -42,11 +49,7 @@ def unique_failures(df: DataFrame, column: str) -> DataFrame:
 
 def not_null_failures(df: DataFrame, columns: Sequence[str] | str) -> DataFrame:
     """Rows where any of the columns is NULL."""
-    columns = [columns] if isinstance(columns, str) else list(columns)
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | F.col(c).isNull()
-    return df.where(cond)
+    return df.where(_any_null([columns] if isinstance(columns, str) else columns))
 
 
 def accepted_values_rows(df: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
@@ -105,11 +108,17 @@ def run_tests(spark: SparkSession, tests: Sequence[DataTest], warehouse=None, pr
 # -- contracts --------------------------------------------------------------------
 @dataclass
 class Contract:
-    """Declared columns (in order, with types) and constraints of a model."""
+    """Declared columns (in order, with types) and constraints of a model.
 
-    columns: StructType
+    The constraints are those of a relational table: no NULL in ``not_null`` columns, a unique
+    and complete ``primary_key``, ``unique`` column lists without repeated values (rows
+    with a NULL among them pass), and named ``checks`` that are not false.
+    """
+
+    columns: StructType | None = None
     not_null: Sequence[str] = ()
     primary_key: Sequence[str] = ()
+    unique: Sequence[Sequence[str]] = ()
     checks: dict[str, Column] = field(default_factory=dict)
 
     def enforce_columns(self, df: DataFrame) -> DataFrame:
@@ -124,15 +133,48 @@ class Contract:
             raise ContractError(f"contract mismatch: missing {missing}, extra {extra}, mistyped {mistyped}")
         return df.select(*[F.col(c) for c in declared])
 
-    def null_violations(self, df: DataFrame) -> DataFrame:
-        cols = list(dict.fromkeys([*self.not_null, *self.primary_key]))
-        return not_null_failures(df, cols) if cols else df.limit(0)
+    def rules(self) -> list[str]:
+        """The names under which broken rules are reported."""
+        return [*(["not_null"] if self.not_null else []), *(["primary_key"] if self.primary_key else []),
+                *(f"unique({', '.join(u)})" for u in self.unique), *(f"check({c})" for c in self.checks)]
+
+    def violations(self, df: DataFrame) -> dict[str, int]:
+        """How many rows break each rule, zero included.
+
+        One aggregate covers all rules on single rows, and each key adds one by that key. A
+        key's rows are counted before they are shuffled, so a value that many rows share costs no more than any other.
+        """
+        def broken(rows: Column) -> Column:
+            return F.coalesce(F.sum(F.when(rows, 1)), F.lit(0)).cast("bigint")
+
+        single = {f"check({name})": ~rule for name, rule in self.checks.items()}
+        if self.not_null:
+            single["not_null"] = _any_null(self.not_null)
+        parts = [df.agg(*[broken(c).alias(name) for name, c in single.items()])] if single else []
+        for name, key, nulls_pass in [*([("primary_key", self.primary_key, False)] if self.primary_key else []),
+                                      *((f"unique({', '.join(u)})", u, True) for u in self.unique)]:
+            missing = _any_null(key)
+            rows = df.where(~missing) if nulls_pass else df
+            counts = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+            bad = F.when(missing | (F.col("_rows") > 1), F.col("_rows"))
+            parts.append(counts.agg(F.coalesce(F.sum(bad), F.lit(0)).alias(name)))
+        found = {}
+        for part in parts:
+            found |= part.first().asDict()
+        return {rule: found[rule] for rule in self.rules()}
 
     def check(self, df: DataFrame) -> None:
-        """Raise when the stored model holds a NULL in a not-null column."""
-        n = self.null_violations(df).count()
-        if n:
-            raise ContractError(f"{n} row(s) hold NULL in a not-null column {list(self.not_null)}")
+        """Raise when the stored model breaks a rule."""
+        broken = self.violations(df)
+        if any(broken.values()):
+            raise ContractError(f"broken rules, with the number of rows: { {r: n for r, n in broken.items() if n} }", broken)
+
+
+def _any_null(columns: Sequence[str]) -> Column:
+    found = F.lit(False)
+    for c in columns:
+        found = found | F.col(c).isNull()
+    return found
 
 
 def key_violations(df: DataFrame, key: str, fail: bool = False) -> DataFrame:
@@ -160,14 +202,24 @@ def foreign_key_failures(df: DataFrame, rule: str, column: str, parent: DataFram
 
 
 # -- freshness --------------------------------------------------------------------
-def freshness(spark: SparkSession, sources: dict[str, tuple[DataFrame, str]], as_of: dt.datetime,
+def newest_files(df: DataFrame) -> DataFrame:
+    """When the newest of the files behind a table was last modified, as ``max_loaded_at`` in the session's time zone.
+
+    For sources that don't say when they were loaded. Reads no column.
+    """
+    return df.select(F.col("_metadata.file_modification_time").alias("modified")).agg(
+        F.max("modified").cast("timestamp_ntz").alias("max_loaded_at"))
+
+
+def freshness(spark: SparkSession, sources: dict[str, tuple[DataFrame, str | None]], as_of: dt.datetime,
               warn_after: dt.timedelta, error_after: dt.timedelta) -> DataFrame:
     """Grade each source by the age of its newest load time.
 
-    One aggregate per source over its load-time column only; ``status`` is
+    One aggregate per source over its load-time column only; a source without one is as old as its newest file. ``status`` is
     'error' past ``error_after``, 'warn' past ``warn_after``, else 'pass'.
     """
-    frames = [df.agg(F.max(column).alias("max_loaded_at")).select(F.lit(name).alias("source_name"), "max_loaded_at")
+    frames = [(df.agg(F.max(column).alias("max_loaded_at")) if column else newest_files(df))
+              .select(F.lit(name).alias("source_name"), "max_loaded_at")
               for name, (df, column) in sources.items()]
     union = frames[0]
     for f in frames[1:]:

@@ -24,6 +24,7 @@ from typing import TYPE_CHECKING
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions.dates import naive_ts
+from tidemark.operators.evolution import align
 from tidemark.operators.incremental import check_key, fold_delete_insert, new_rows_since
 from tidemark.sinks.warehouse import Warehouse
 
@@ -141,13 +142,86 @@ class BatchLoad:
         wh.set_properties(self.table, self._progress(chunk))
 
 
+@dataclass
+class BucketLoad:
+    """Keyed loads that rewrite only the part of the table their keys fall into.
+
+    ``key`` lists columns or SQL expressions over them. A hash of them
+    deals the rows to ``buckets`` parts. A commit reads and writes the parts that its keys fall
+    into, and the new version of the table shares all others with the one before. Rows with a NULL key part match
+    nothing; each commit adds them as a part of their own, which is never rewritten.
+
+    The table's columns may change with the loads, by the policy ``schema_changes``.
+    """
+
+    warehouse: Warehouse
+    table: str
+    key: Sequence[str]
+    order_column: str
+    buckets: int = 32
+    schema_changes: str = "append_new_columns"
+
+    BUCKET = "_bucket"
+    PROGRESS = "applied_through"
+
+    def _placed(self, rows: DataFrame, loose: str) -> DataFrame:
+        """``rows`` with their key parts and bucket."""
+        parts = {name: F.expr(k) for name, k in zip(self._names(), self.key, strict=True)}
+        known = F.forall(F.array(*[F.col(n).isNotNull() for n in parts]), lambda here: here)
+        bucket = F.when(known, F.pmod(F.xxhash64(*parts), F.lit(self.buckets)).cast("string")).otherwise(loose)
+        return rows.withColumns(parts).withColumn(self.BUCKET, bucket)
+
+    def _names(self) -> list[str]:
+        return [f"_key_{i}" for i in range(len(self.key))]
+
+    def run(self, loads: DataFrame) -> DataFrame:
+        """Apply, in one commit, all loads after the last applied one, each by delete+insert in increasing order."""
+        wh = self.warehouse
+        done = wh.properties(self.table).get(self.PROGRESS)
+        if done is not None:
+            loads = loads.where(F.col(self.order_column) > F.lit(done).cast(loads.schema[self.order_column].dataType))
+        touched, last = self._placed(loads, "").agg(F.collect_set(self.BUCKET), F.max(self.order_column)).first()
+        stored = None
+        if done is not None:
+            if last is None:
+                return wh.read(self.table)
+            stored = (wh.read(wh.physical_table(self.table)).where(F.col(self.BUCKET).isin(touched))
+                      .select(*wh.read(self.table).columns))
+        stored, rows = align(stored, loads, self.schema_changes)
+        target = None if stored is None else self._placed(stored, "")
+        merged = fold_delete_insert(target, self._placed(rows, f"loose {last}"), self._names(), self.order_column)
+        merged = merged.drop(*self._names())
+        parts = {b: f for b, f in wh.parts(self.table, self.BUCKET).items() if b not in touched}
+        parts |= wh.write_parts(self.table, merged, self.BUCKET)
+        return wh.publish_parts(self.table, merged.schema, self.BUCKET, parts, {} if last is None else {self.PROGRESS: last})
+
+
+def _next_start(start: dt.datetime, grain: str) -> dt.datetime:
+    if grain == "month":
+        return (start.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    return start + dt.timedelta(**{f"{grain}s": 1})
+
+
+def window_starts(first: dt.datetime, end: dt.datetime, grain: str) -> list[dt.datetime]:
+    """The starts of all hours, days or months from ``first`` until before ``end``."""
+    starts = []
+    while first < end:
+        starts.append(first)
+        first = _next_start(first, grain)
+    return starts
+
+
 @dataclass
 class WindowLoad:
-    """Rebuilds event-time windows of a table partitioned by window date.
+    """Rebuilds event-time windows of a table that is stored by date.
 
     ``model`` maps the source rows of some windows to the table's rows; it
     must be row-wise in the event time so that one job can serve many
-    windows.  Windows are days.
+    windows.  Windows are hours, days or months (``grain``).
+
+    A run replaces the rows of its windows. With ``replaces``, a condition on
+    the table's rows, it replaces only those that meet it. All other rows of the dates it touches are carried over.
+    ``stored_time`` is the table's time column, by default ``event_time``.
     """
 
     warehouse: Warehouse
@@ -155,30 +229,47 @@ class WindowLoad:
     model: Callable[[DataFrame], DataFrame]
     event_time: str
     partition_column: str
-
-    def _ensure(self, sample: DataFrame) -> None:
-        if not self.warehouse.exists(self.table):
-            self.warehouse.create_partitioned(self.table, sample.schema, [self.partition_column])
+    grain: str = "day"
+    replaces: str | None = None
+    stored_time: str | None = None
+
+    def _within(self, column: str, starts: Sequence[dt.datetime]) -> Column:
+        """Whether a time lies in the windows; adjoining ones are one range."""
+        ranges: list[list[dt.datetime]] = []
+        for start in starts:
+            if ranges and ranges[-1][1] == start:
+                ranges[-1][1] = _next_start(start, self.grain)
+            else:
+                ranges.append([start, _next_start(start, self.grain)])
+        inside = F.lit(False)
+        for start, end in ranges:
+            inside = inside | ((F.col(column) >= naive_ts(start)) & (F.col(column) < naive_ts(end)))
+        return inside
 
     def run(self, source: DataFrame, windows: Sequence[dt.date],
             received_before: Column | dt.datetime | None = None, received_column: str | None = None) -> None:
-        """One run: replace the listed day windows with the model's rows.
+        """One run: replace the windows that start at the listed times with the model's rows.
 
         ``received_before`` limits the source to rows that had arrived by the
         run (a timestamp, or a Column computed per row for catch-up runs).
         """
         if not windows:
             return
-        days = sorted(set(windows))
-        start = dt.datetime.combine(days[0], dt.time())
-        end = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
-        rows = source.where((F.col(self.event_time) >= naive_ts(start)) & (F.col(self.event_time) < naive_ts(end)))
+        starts = sorted({w if isinstance(w, dt.datetime) else dt.datetime.combine(w, dt.time()) for w in windows})
+        days = sorted({d.date() for s in starts for d in window_starts(s, _next_start(s, self.grain), "day")})
+        rows = source.where(self._within(self.event_time, starts))
         if received_before is not None:
             bound = received_before if isinstance(received_before, Column) else naive_ts(received_before)
             rows = rows.where(F.col(received_column) < bound)
         out = self.model(rows).where(F.col(self.partition_column).isin(*days))
-        self._ensure(out)
-        self.warehouse.replace_partitions(self.table, out, self.partition_column, days)
+        wh = self.warehouse
+        wh.create_partitioned(self.table, out.schema, [self.partition_column])
+        if self.replaces is not None or self.grain == "hour":
+            chosen = F.coalesce(F.expr(self.replaces or "true"), F.lit(False))
+            stored = wh.read(self.table).where(F.col(self.partition_column).isin(*days))
+            old = chosen & F.coalesce(self._within(self.stored_time or self.event_time, starts), F.lit(False))
+            out = stored.where(~old).unionByName(out.where(chosen))
+        wh.replace_partitions(self.table, out, self.partition_column, days)
 
 
 @dataclass
@@ -225,9 +316,9 @@ class SnapshotLoad:
     nothing.  A backlog of runs from an empty table is built in one plan
     with :func:`tidemark.operators.history.replay` instead.
 
-    The history is stored bucketed by the key, so each night's full outer
-    join reads the open versions bucket by bucket and only the source is
-    shuffled.
+    The history is stored bucketed by the key, so each night's one full outer
+    join reads and writes it bucket by bucket and only the source is
+    shuffled.  A column that the source gains is added to the history; one that it loses stays.
     """
 
     warehouse: Warehouse
@@ -251,5 +342,22 @@ class SnapshotLoad:
         if history is not None:
             check_history_columns(history, self.spec)
         result = snapshot(history, source, self.spec, as_of)
-        return wh.publish(self.table, result, bucket_by=list(self.spec.key), buckets=self.buckets,
-                          properties={self.LAST_RUN: as_of.isoformat(sep=" ")})
+        return self.store(result, as_of, clustered=history is not None)
+
+    def store(self, history: DataFrame, as_of: dt.datetime, clustered: bool = False) -> DataFrame:
+        """Publish a history as the state after the run at ``as_of``; ``clustered`` says that its rows lie by bucket."""
+        return self.warehouse.publish(self.table, history, bucket_by=list(self.spec.key), buckets=self.buckets,
+                                      clustered=clustered, properties={self.LAST_RUN: as_of.isoformat(sep=" ")})
+
+    def catch_up(self, observations: DataFrame, columns: Sequence[str], as_of: dt.datetime) -> DataFrame:
+        """Apply the runs after the last one, up to ``as_of``, in one plan.
+
+        ``observations`` is what those runs saw (see :func:`tidemark.operators.history.daily_observations`)
+        and ``columns`` are the source's columns.
+        """
+        from tidemark.operators.history import extend_history
+        done, stored = self.last_run(), self.warehouse.read(self.table)
+        if done >= as_of:
+            return stored
+        seen = observations.where((F.col("_run_at") > naive_ts(done)) & (F.col("_run_at") <= naive_ts(as_of)))
+        return self.store(extend_history(stored, seen, self.spec, columns), as_of)

@@ -103,4 +103,12 @@ JOBS = {
     "orders_stream_keyed_load": stream_jobs.orders_stream_keyed_load,
     "events_shopper_version": history_jobs.events_shopper_version,
     "order_status_durations": history_jobs.order_status_durations,
+    "email_last_owner": incremental_jobs.email_last_owner,
+    "traffic_hourly": incremental_jobs.traffic_hourly,
+    "purchases_monthly_restatement": incremental_jobs.purchases_monthly_restatement,
+    "partner_contact_export": function_jobs.partner_contact_export,
+    "exports_latest_per_shopper": seed_jobs.exports_latest_per_shopper,
+    "publish_under_constraints": quality_jobs.publish_under_constraints,
+    "dq_freshness_modified": quality_jobs.dq_freshness_modified,
+    "scd2_removed_column": history_jobs.scd2_removed_column,
 }

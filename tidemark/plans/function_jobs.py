@@ -64,6 +64,17 @@ def fn_last_day(spark: SparkSession, folder: str) -> DataFrame:
                                        for p in ("month", "quarter", "year")])
 
 
+CONTACT_WIDTHS = {"first_name": 20, "last_name": 20, "email": 40}
+
+
+def partner_contact_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The shopper master cut to a partner's text columns; ``shortened`` marks rows that lost text."""
+    shoppers = ShopSources(spark, folder).shoppers
+    longer = [F.coalesce(F.char_length(c) > n, F.lit(False)) for c, n in CONTACT_WIDTHS.items()]
+    return shoppers.select("shopper_id", *[casts.safe_cast(c, f"character varying({n})").alias(c) for c, n in CONTACT_WIDTHS.items()],
+                           (longer[0] | longer[1] | longer[2]).alias("shortened"))
+
+
 def fn_current_timestamp(spark: SparkSession, folder: str) -> DataFrame:
     """Each current order stamped with the run's local and UTC wall time."""
     orders = shop.stg_orders(ShopSources(spark, folder).order_loads)
@@ -214,3 +225,10 @@ SELECT s.shopper_id, date_sub('day', s.signup_date, f.first_order) AS days,
        date_sub('month', s.signup_date, f.first_order) AS months
 FROM shoppers s JOIN f ON f.customer_id = s.shopper_id
 """
+
+PARTNER_CONTACT_SQL = """
+SELECT shopper_id, left(first_name, 20) AS first_name, left(last_name, 20) AS last_name, left(email, 40) AS email,
+       coalesce(length(first_name) > 20, false) OR coalesce(length(last_name) > 20, false)
+         OR coalesce(length(email) > 40, false) AS shortened
+FROM shoppers
+"""

@@ -20,6 +20,7 @@ from tidemark.operators.history import (HistoryNames, SnapshotError, SnapshotSpe
                                         daily_observations, initial_snapshot, keyed_observations, replay,
                                         snapshot_changes,
                                         validate_source)
+from tidemark.operators.runs import SnapshotLoad
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.tables import ShopSources
 
@@ -146,14 +147,37 @@ def scd2_meta_names(spark: SparkSession, folder: str, existing: DataFrame | None
     return _store(spark, shopper_history(spark, folder, META), META)
 
 
-IP_ADDED_AT = dt.datetime(2024, 4, 1)
+SOURCE_CHANGED_AT = dt.datetime(2024, 4, 1)
+
+
+def history_across_a_change(spark: SparkSession, folder: str, before: list[str], after: list[str],
+                            changed_at: dt.datetime = SOURCE_CHANGED_AT) -> DataFrame:
+    """Shopper history whose source has the columns ``before`` until the run at ``changed_at`` sees ``after``.
+
+    The runs before that are built in one plan and stored. The first run after
+    the change is a nightly one on the stored table, and the remaining runs are caught up on what it left.
+    """
+    changes = shopper_changes(spark, folder)
+    load = SnapshotLoad(Warehouse(spark), HISTORY_TABLE, TIMESTAMP)
+    earlier = changed_at - dt.timedelta(days=1)
+    load.store(replay(shopper_observations(changes, last_run=earlier), TIMESTAMP, before), earlier)
+    load.run(shopper_source_at(changes, changed_at).select(*after), changed_at)
+    lost = [c for c in before if c not in after]
+    stored = load.catch_up(shopper_observations(changes).drop(*lost), after, LAST_RUN)
+    return stored.select(*SHOPPER_COLUMNS, *TIMESTAMP.names.all(False))
+
+
+WITHOUT_ADDRESS = [c for c in SHOPPER_COLUMNS if c != "ip_address"]
 
 
 def scd2_new_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Shopper history whose source gains ip_address from the 2024-04-01 run on."""
-    obs = shopper_observations(shopper_changes(spark, folder))
-    obs = obs.withColumn("ip_address", F.when(F.col("_run_at") >= naive_ts(IP_ADDED_AT), F.col("ip_address")))
-    return _store(spark, replay(obs, TIMESTAMP, SHOPPER_COLUMNS), TIMESTAMP)
+    return history_across_a_change(spark, folder, WITHOUT_ADDRESS, SHOPPER_COLUMNS)
+
+
+def scd2_removed_column(spark: SparkSession, folder: str) -> DataFrame:
+    """Shopper history whose source loses ip_address from the 2024-04-01 run on; stored values stay."""
+    return history_across_a_change(spark, folder, SHOPPER_COLUMNS, WITHOUT_ADDRESS)
 
 
 CHANGE_SET_RUN = dt.datetime(2024, 4, 1)
@@ -247,6 +271,8 @@ SELECT shopper_id, first_name, last_name, email, gender,
 FROM versions
 """
 
+SCD2_REMOVED_COLUMN_SQL = SCD2_NEW_COLUMNS_SQL.replace("WHEN run_at >= ", "WHEN run_at < ")
+
 SCD2_COMPOSITE_KEY_SQL = _TS_VERSIONS.format(key="shopper_id, gender", where="WHERE gender IS NOT NULL") + """
 SELECT shopper_id, first_name, last_name, email, gender, ip_address, updated_at,
        md5(CAST(shopper_id AS VARCHAR) || '|' || gender || '|' || coalesce(strftime(updated_at, '%Y-%m-%d %H:%M:%S.%f'), ''))

@@ -13,7 +13,7 @@ from tidemark.plans.events import distinct_events
 from tidemark.plans.shop_build import ShopBuild
 from tidemark.sinks.layout import Layout, replicated_left_join
 from tidemark.sinks.warehouse import PublishError, Warehouse
-from tidemark.sources.tables import ShopSources
+from tidemark.sources.tables import ShopSources, read_table
 
 
 def _staged(spark: SparkSession, folder: str):
@@ -104,6 +104,13 @@ def dq_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return q.freshness(spark, sources, FRESHNESS_AS_OF, dt.timedelta(hours=10), dt.timedelta(days=1))
 
 
+def dq_freshness_modified(spark: SparkSession, folder: str) -> DataFrame:
+    """Age of the sources without a load time, by their files, as of now: warn after 10 hours, error after a day."""
+    sources = {name: (read_table(spark, folder, name), None) for name in ("shoppers", "export_lines")}
+    now = spark.range(1).select(F.localtimestamp()).first()[0]
+    return q.freshness(spark, sources, now, dt.timedelta(hours=10), dt.timedelta(days=1))
+
+
 # -- contracts ----------------------------------------------------------------------
 MONEY = DecimalType(38, 2)
 CUSTOMER_CONTRACT = q.Contract(StructType([
@@ -156,6 +163,40 @@ def contract_check_fk(spark: SparkSession, folder: str) -> DataFrame:
     return check.select(*cols).unionByName(fk.select(*cols))
 
 
+def shop_contracts(src: ShopSources) -> dict[str, tuple[DataFrame, q.Contract]]:
+    """Staged tables of the shop with the keys and checks declared on them."""
+    order_key = ("order_id", "load_id")
+    return {
+        "order_feed": (src.order_loads, q.Contract(primary_key=order_key)),
+        "order_versions": (src.order_loads.distinct(), q.Contract(
+            primary_key=order_key, checks={"updated before loading": F.col("updated_at") <= F.col("loaded_at")})),
+        "payments": (shop.stg_payments(src.order_payments), q.Contract(
+            primary_key=("payment_id",), checks={"positive amount": F.col("amount") > 0})),
+        "contacts": (src.shoppers, q.Contract(primary_key=("shopper_id",), unique=(("email",),))),
+    }
+
+
+def publish_where_rules_hold(wh: Warehouse, tables: dict[str, tuple[DataFrame, q.Contract]]) -> DataFrame:
+    """Publish each table unless its contract is broken, and report the violations of every rule.
+
+    The rules are checked on the staged version, before readers see it. A refused table keeps its previous version.
+    """
+    report = []
+    for name, (df, contract) in tables.items():
+        try:
+            wh.publish(name, df, check=contract.check)
+            found, published = dict.fromkeys(contract.rules(), 0), True
+        except q.ContractError as refused:
+            found, published = refused.violations, False
+        report += [(name, rule.split("(")[0], n, published) for rule, n in found.items()]
+    return wh.spark.createDataFrame(report, "table_name string, rule string, violations bigint, published boolean")
+
+
+def publish_under_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    """The shop's staged tables published where their declared keys and checks hold."""
+    return publish_where_rules_hold(Warehouse(spark), shop_contracts(ShopSources(spark, folder)))
+
+
 # -- layouts and publishing -------------------------------------------------------------
 def layout_shard_key(spark: SparkSession, folder: str) -> DataFrame:
     """The customer mart stored bucketed by customer_id (the unique key by default)."""
@@ -276,3 +317,19 @@ SELECT o.order_id, CAST(t.amount AS DECIMAL(38,2)) AS amount FROM {_CURRENT} o
 LEFT JOIN (SELECT order_id, sum(amount) AS amount FROM {_PAYMENTS} p GROUP BY 1) t USING (order_id)
 """
 WRITE_VIEW_SQL = f"SELECT * FROM {_CURRENT} o"
+PUBLISH_UNDER_CONSTRAINTS_SQL = f"""
+WITH feed AS (SELECT count(*) OVER (PARTITION BY order_id, load_id) AS n, * FROM order_loads),
+versions AS (SELECT count(*) OVER (PARTITION BY order_id, load_id) AS n, * FROM (SELECT DISTINCT * FROM order_loads)),
+paid AS (SELECT count(*) OVER (PARTITION BY payment_id) AS n, * FROM {_PAYMENTS} p),
+people AS (SELECT count(*) OVER (PARTITION BY shopper_id) AS n, count(*) OVER (PARTITION BY email) AS same, * FROM shoppers),
+found AS (
+  SELECT 'order_feed' AS table_name, 'primary_key' AS rule,
+         count(*) FILTER (n > 1 OR order_id IS NULL OR load_id IS NULL) AS violations FROM feed
+  UNION ALL SELECT 'order_versions', 'primary_key', count(*) FILTER (n > 1 OR order_id IS NULL OR load_id IS NULL) FROM versions
+  UNION ALL SELECT 'order_versions', 'check', count(*) FILTER (updated_at > loaded_at) FROM versions
+  UNION ALL SELECT 'payments', 'primary_key', count(*) FILTER (n > 1 OR payment_id IS NULL) FROM paid
+  UNION ALL SELECT 'payments', 'check', count(*) FILTER (amount <= 0) FROM paid
+  UNION ALL SELECT 'contacts', 'primary_key', count(*) FILTER (n > 1 OR shopper_id IS NULL) FROM people
+  UNION ALL SELECT 'contacts', 'unique', count(*) FILTER (same > 1 AND email IS NOT NULL) FROM people)
+SELECT *, max(violations) OVER (PARTITION BY table_name) = 0 AS published FROM found
+"""

@@ -11,9 +11,11 @@ Small bookkeeping values (for example the last applied load of an
 incremental table) are stored as properties of the published view, so they
 change in the same catalog operation as the data they describe.
 
-Tables whose runs replace whole partitions (event-time windows) are plain
-partitioned tables written with dynamic partition overwrite instead; see
-:meth:`Warehouse.replace_partitions`.
+Tables whose runs replace some of their rows are stored in *parts*, one
+folder for each value of a partition column.  New parts are written to a new
+folder and the catalog is pointed at them afterwards, so a run that stops leaves the old parts
+in place.  :meth:`Warehouse.replace_partitions` switches the partitions of one table;
+:meth:`Warehouse.publish_parts` publishes a version that shares its unchanged parts with the one before.
 """
 
 from __future__ import annotations
@@ -21,7 +23,8 @@ from __future__ import annotations
 import re
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -34,6 +37,17 @@ class PublishError(RuntimeError):
     """A build was refused; the previously published table is unchanged."""
 
 
+def _parts(files: Iterable[str], column: str) -> dict[str, str]:
+    """The folder of each value of a partition column, from the encoded names of the files in them."""
+    folders = {unquote(f.rsplit("/", 1)[0]) for f in files}
+    return {unquote(f.rsplit(f"/{column}=", 1)[1]): f for f in folders}
+
+
+def _text(value: object) -> str:
+    """A value as a SQL string."""
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"invalid table name {name!r}")
@@ -88,7 +102,7 @@ class Warehouse:
 
     # -- full builds ------------------------------------------------------
     def publish(self, name: str, df: DataFrame, *, bucket_by: Sequence[str] = (), buckets: int | None = None,
-                sort_by: Sequence[str] = (), partition_by: Sequence[str] = (),
+                sort_by: Sequence[str] = (), partition_by: Sequence[str] = (), clustered: bool = False,
                 properties: dict[str, object] | None = None,
                 check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Write ``df`` as a new version and swap it in only after success.
@@ -96,16 +110,18 @@ class Warehouse:
         ``check`` runs against the stored version before the swap; raising
         there refuses the build.  ``bucket_by`` co-locates rows by key
         (joins and aggregations on the key then skip the shuffle) and
-        ``sort_by`` orders rows inside every stored file.
+        ``sort_by`` orders rows inside every stored file.  ``clustered`` says that
+        the rows already lie in partitions by bucket, as after a join with a table in the same buckets.
         """
-        version = f"{_check_name(name)}__v{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
+        version = self._new_version(name)
         rows = df
         if bucket_by:
             # One task per bucket, so each bucket is written as one file.
             n_buckets = buckets or self.default_buckets()
-            rows = rows.repartition(n_buckets, *bucket_by)
+            rows = rows if clustered else rows.repartition(n_buckets, *bucket_by)
         elif sort_by:
-            rows = rows.sortWithinPartitions(*sort_by)
+            # Ranges of the sort key: each file holds its own stretch of it, so range reads skip files.
+            rows = rows.repartitionByRange(*sort_by).sortWithinPartitions(*sort_by)
         writer = rows.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -113,7 +129,6 @@ class Warehouse:
             writer = writer.bucketBy(n_buckets, *bucket_by)
             if sort_by:
                 writer = writer.sortBy(*sort_by)
-        self._made.add(version)
         writer.saveAsTable(self.qualified(version))
         stored = self.read(version)
         if check is not None:
@@ -122,11 +137,21 @@ class Warehouse:
             except Exception:
                 self._drop_made(version)
                 raise
+        return self._swap(name, version, stored.columns, properties)
+
+    def _new_version(self, name: str) -> str:
+        version = f"{_check_name(name)}__v{time.strftime('%Y%m%d%H%M%S')}_{uuid.uuid4().hex[:8]}"
+        self._made.add(version)
+        return version
+
+    def _swap(self, name: str, version: str, columns: Sequence[str], properties: dict[str, object] | None) -> DataFrame:
+        """Point readers of ``name`` at a stored version."""
         previous = self.physical_table(name)
         props = {"physical": version, **(properties or {})}
-        prop_sql = ", ".join(f"'{PROPERTY_PREFIX}{k}' = '{v}'" for k, v in props.items())
+        prop_sql = ", ".join(f"'{PROPERTY_PREFIX}{k}' = {_text(v)}" for k, v in props.items())
+        chosen = ", ".join("`" + c.replace("`", "``") + "`" for c in columns)
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualified(name)} TBLPROPERTIES ({prop_sql}) "
-                       f"AS SELECT * FROM {self.qualified(version)}")
+                       f"AS SELECT {chosen} FROM {self.qualified(version)}")
         if previous and previous != version:
             # Keep one superseded version so that queries already reading it
             # can finish; the one before it goes.
@@ -160,56 +185,79 @@ class Warehouse:
     def default_buckets(self) -> int:
         return int(self.spark.conf.get("spark.sql.shuffle.partitions"))
 
-    # -- partition replacement -------------------------------------------
+    # -- tables in parts ---------------------------------------------------
+    def _folder(self, name: str) -> str:
+        """A new folder for data of a table."""
+        place = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        return f"{place}/{_check_name(name)}__parts/{uuid.uuid4().hex[:12]}"
+
+    def write_parts(self, name: str, df: DataFrame, column: str) -> dict[str, str]:
+        """Write rows by the values of ``column``; returns the new folder of each value.
+
+        Rebalancing lets adaptive execution write small parts as one file each and split a large one over several tasks.
+        """
+        folder = self._folder(name)
+        df.hint("rebalance", column).write.partitionBy(column).parquet(folder)
+        return _parts(self.spark.read.schema(df.schema).parquet(folder).inputFiles(), column)
+
+    def _add_parts(self, table: str, column: str, parts: dict[str, str], at_once: int = 500) -> None:
+        listed = [f"PARTITION (`{column}` = {_text(v)}) LOCATION {_text(f)}" for v, f in sorted(parts.items())]
+        for i in range(0, len(listed), at_once):
+            self.spark.sql(f"ALTER TABLE {self.qualified(table)} ADD {' '.join(listed[i:i + at_once])}")
+
     def create_partitioned(self, name: str, schema: StructType, partition_by: Sequence[str]) -> None:
         """An empty partitioned table, if it does not exist yet."""
-        if self.exists(name):
-            return
-        empty = self.spark.createDataFrame([], schema)
-        # Dynamic overwrite is a storage option of the table itself, so every
-        # insert-overwrite replaces only the partitions it writes, whatever
-        # the session default.
-        (empty.write.format("parquet").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partition_by).saveAsTable(self.qualified(name)))
+        if not self.exists(name):
+            (self.spark.createDataFrame([], schema).write.format("parquet").option("path", self._folder(name))
+             .partitionBy(*partition_by).saveAsTable(self.qualified(name)))
 
     def replace_partitions(self, name: str, df: DataFrame, partition_column: str,
                            replaced: Sequence[object]) -> None:
-        """Replace exactly the listed partitions with the rows of ``df``.
-
-        Partitions that receive rows are overwritten dynamically (each one
-        swaps in whole, others are untouched); listed partitions that receive
-        none are dropped, so a window whose batch is empty ends up empty.
-        Which partitions receive rows is found by a pre-pass that Catalyst
-        prunes to the columns the partition value depends on, so the batch
-        is neither cached nor fully computed twice.
+        """Replace exactly the listed partitions with the rows of ``df``, which may come from the table itself.
+
+        The rows are stored first, then each partition is switched to its new
+        folder in one catalog operation, and listed partitions without rows are dropped. A run that
+        stops in between can be repeated: no partition is ever without its rows.
         """
-        columns = self.read(name).columns
-        wanted = {str(v) for v in replaced}
-        with_rows = {str(r[0]) for r in df.select(partition_column).distinct().collect()}
-        # Rebalance on the partition column: adaptive execution coalesces
-        # small windows into one file each and splits a hot window over
-        # several tasks.
-        rows = df.select(*columns).hint("rebalance", partition_column)
-        if with_rows:
-            rows.write.insertInto(self.qualified(name), overwrite=True)
-        empty = sorted(wanted - with_rows)
+        written = self.write_parts(name, df.select(*self.read(name).columns), partition_column)
+        known = self.partitions(name, partition_column)
+        self._switch(name, partition_column, {v: f for v, f in written.items() if v in known})
+        self._add_parts(name, partition_column, {v: f for v, f in written.items() if v not in known})
+        empty = sorted(({str(v) for v in replaced} - written.keys()) & known)
         if empty:
-            specs = ", ".join(f"PARTITION (`{partition_column}` = '{v}')" for v in empty)
+            specs = ", ".join(f"PARTITION (`{partition_column}` = {_text(v)})" for v in empty)
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS {specs}")
 
+    def _switch(self, name: str, column: str, parts: dict[str, str]) -> None:
+        for value, folder in sorted(parts.items()):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} PARTITION (`{column}` = {_text(value)}) "
+                           f"SET LOCATION {_text(folder)}")
+
+    def parts(self, name: str, column: str) -> dict[str, str]:
+        """The folders of the published version's parts, by their value of ``column``."""
+        version = self.physical_table(name)
+        return _parts(self.read(version).inputFiles(), column) if version else {}
+
+    def publish_parts(self, name: str, schema: StructType, column: str, parts: dict[str, str],
+                      properties: dict[str, object] | None = None) -> DataFrame:
+        """Publish a version made of stored parts; nothing is copied.
+
+        ``schema`` includes ``column``, which readers of the published table don't see. Parts that were
+        stored with fewer columns have NULL in the others.
+        """
+        version = self._new_version(name)
+        self.create_partitioned(version, schema, [column])
+        self._add_parts(version, column, parts)
+        return self._swap(name, version, [c for c in schema.names if c != column], properties)
+
     def partitions(self, name: str, column: str) -> set[str]:
         """Values of ``column`` that have a partition (catalog metadata, no data read)."""
         rows = self.spark.sql(f"SHOW PARTITIONS {self.qualified(name)}").collect()
         prefix = f"{column}="
-        out = set()
-        for r in rows:
-            for part in r[0].split("/"):
-                if part.startswith(prefix):
-                    out.add(part[len(prefix):])
-        return out
+        return {unquote(part[len(prefix):]) for r in rows for part in r[0].split("/") if part.startswith(prefix)}
 
     def set_properties(self, name: str, properties: dict[str, object]) -> None:
-        props = ", ".join(f"'{PROPERTY_PREFIX}{k}' = '{v}'" for k, v in properties.items())
+        props = ", ".join(f"'{PROPERTY_PREFIX}{k}' = {_text(v)}" for k, v in properties.items())
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({props})")
 
     # -- housekeeping -----------------------------------------------------
