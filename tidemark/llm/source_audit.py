@@ -18,17 +18,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from .storage import saved
+from .words import text_blocks
 
 SHARES = 1_000_000_000
 PRIOR = 5
 TREE_NODES = 1 << 17
-_ASCII = "".join(map(chr, range(128)))
-_CLEANED = "".join(c.lower() if c.isalpha() else " " for c in _ASCII)
+BLOCK_BYTES = 1 << 22
+#: Lower-cases A-Z and turns all other ASCII characters but letters into spaces.
+TERMS = bytes(b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256))
 _PAIR_FIELDS = "lang string, source string, item string, value bigint"
 
 
@@ -38,17 +41,33 @@ def _share(count: Column, total: Column, terms: Column) -> Column:
     return F.call_function("div", wide[0] * F.lit(SHARES).cast("decimal(10,0)"), wide[1]) + 1
 
 
+def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts by language, source and term, one set for each few megabytes of text."""
+    for rows, texts in text_blocks(batches, limit=BLOCK_BYTES):
+        pieces = pc.ascii_split_whitespace(pa.array([t.translate(TERMS) for t in texts], pa.string()))
+        words, row = pc.list_flatten(pieces), pc.list_parent_indices(pieces)
+        full = pc.not_equal(words, "")
+        coded = words.filter(full).dictionary_encode()
+        n = max(len(coded.dictionary), 1)
+        inside, count = np.unique(row.filter(full).to_numpy().astype(np.int64) * n + coded.indices.to_numpy(), return_counts=True)
+        known: dict[tuple[str, str], int] = {}
+        group = np.array([known.setdefault(key, i) for i, key in enumerate(
+            zip(rows.column("lang").to_pylist(), rows.column("source").to_pylist(), strict=True))])
+        places, where = np.unique(group[inside // n] * n + inside % n, return_inverse=True)
+        first = pa.array(places // n)
+        yield pa.RecordBatch.from_arrays([
+            rows.column("lang").take(first), rows.column("source").take(first), coded.dictionary.take(pa.array(places % n)),
+            pa.array(np.bincount(where, count, len(places)).astype(np.int64)), pa.array(np.bincount(where, minlength=len(places)))],
+            ["lang", "source", "term", "count", "docs"])
+
+
 def _term_counts(docs: DataFrame) -> DataFrame:
     """How often each source has each term, and in how many documents.
 
     Terms are runs of ASCII letters, lower-cased, and of all characters beyond ASCII.
     """
-    terms = F.array_remove(F.split(F.translate("text", _ASCII, _CLEANED), " "), "")
-    one, none = F.lit(1).cast("bigint"), F.lit(0).cast("bigint")
-    seen = F.concat(F.transform("terms", lambda t: F.struct(t.alias("term"), one.alias("count"), none.alias("docs"))),
-                    F.transform(F.array_distinct("terms"),
-                                lambda t: F.struct(t.alias("term"), none.alias("count"), one.alias("docs"))))
-    return (docs.select("lang", "source", terms.alias("terms")).select("lang", "source", F.inline(seen))
+    return (docs.select("lang", "source", "text")
+            .mapInArrow(_count_terms, "lang string, source string, term string, count bigint, docs bigint")
             .groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")))
 
 
