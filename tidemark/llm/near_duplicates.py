@@ -7,8 +7,8 @@ their full shingle sets, and confirmed links are joined to components.
 
 The work grows with the documents, not with pairs: equal texts are one node,
 and each document is first compared with one other of its buckets. Documents
-joined by buckets but not by links form a group. Its members are compared with
-one central document, the pivot. Two members that are near each other then
+joined by buckets but not by links form a group. A task compares the members of a small group. Those of a
+large group are compared with one central document, the pivot. Two members that are near each other then
 share shingles that the pivot lacks, or one is smaller than the pivot, so the
 group falls apart into smaller ones that are treated alike.
 """
@@ -30,6 +30,10 @@ from .storage import saved
 from .words import WHITE_SPACE, hash_words, text_blocks, windows
 
 
+#: Groups of up to this many documents are compared in one task; larger ones are split first.
+SMALL_GROUP = 64
+
+
 @dataclass(frozen=True)
 class Similarity:
     """What counts as near: Jaccard similarity of ``width``-word shingle sets, in percent.
@@ -161,21 +165,23 @@ def _smaller_groups(compared: DataFrame) -> DataFrame:
     """Groups in which the documents still to be compared meet.
 
     Only shingles that several documents have outside their pivot count. Of two
-    sets that share k shingles, the first ones in a fixed order, all but k - 1, meet.
+    sets that share k shingles, the first ones in a fixed order, all but k - 1, meet. The rarest come first,
+    so that passages that many documents share bring few of them together.
     """
     rest = (compared.select("pivot", "doc_id", "size", "weight", "lacking", F.explode("rest").alias("shingle"))
             .withColumn("group", F.xxhash64("pivot", "shingle")).drop("shingle"))
-    common = rest.groupBy("group").agg(F.count("*").alias("n")).where("n > 1").select("group")
+    common = rest.groupBy("group").agg(F.count("*").alias("n")).where("n > 1")
     first = F.slice("common", 1, F.greatest(F.size("common") - F.col("lacking") + 1, F.lit(0)))
     meeting = (rest.join(common, "group").groupBy("pivot", "doc_id", "size", "weight", "lacking")
-               .agg(F.array_sort(F.collect_list("group")).alias("common"))
-               .select(F.explode(first).alias("group"), "doc_id", "size", "weight"))
+               .agg(F.array_sort(F.collect_list(F.struct("n", "group"))).alias("common"))
+               .select(F.explode(first).alias("shared"), "doc_id", "size", "weight")
+               .select("shared.group", "doc_id", "size", "weight"))
     return meeting.unionByName(compared.where("smaller").select(
         F.xxhash64("pivot").alias("group"), "doc_id", "size", "weight"))
 
 
-def _open_pairs(groups: DataFrame, components: DataFrame) -> DataFrame:
-    """The documents of groups that lie in several components, each with the pivot of its group.
+def _open_groups(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The documents of groups that lie in several components, with the pivot and the number of documents of their group.
 
     The pivot is the document of most weight: one that shares buckets with many
     has few shingles of its own, and leaves little to compare.
@@ -184,10 +190,38 @@ def _open_pairs(groups: DataFrame, components: DataFrame) -> DataFrame:
               .select("group", "doc_id", "size", "weight", F.coalesce("component", "doc_id").alias("component")))
     pivots = (placed.groupBy("group")
               .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("least"),
-                   F.max(F.struct("weight", -F.col("size"), "doc_id")).alias("top"))
-              .where("low < high").select("group", "least", F.col("top.doc_id").alias("pivot")))
-    return (placed.join(pivots, "group").where("doc_id <> pivot")
-            .groupBy("pivot", "doc_id", "size").agg(F.min("least").alias("least"), F.max("weight").alias("weight")))
+                   F.max(F.struct("weight", -F.col("size"), "doc_id")).alias("top"), F.count("*").alias("members"))
+              .where("low < high").select("group", "least", "members", F.col("top.doc_id").alias("pivot")))
+    return placed.join(pivots, "group")
+
+
+def _linker(near: Similarity):
+    """A task that links the documents of one small group, comparing only those not yet joined and of like size."""
+
+    def link(group: pa.Table) -> pa.Table:
+        sets = [np.array(s) for s in group.column("shingles").to_pylist()]
+        ids, parts = group.column("doc_id").to_pylist(), np.array(group.column("component").to_pylist())
+        order, found = sorted(range(len(sets)), key=lambda k: len(sets[k])), []
+        for i, large in enumerate(order):
+            for small in reversed(order[:i]):
+                if 100 * len(sets[small]) < near.percent * len(sets[large]):
+                    break
+                if parts[small] != parts[large]:
+                    both = len(np.intersect1d(sets[small], sets[large], assume_unique=True))
+                    if 100 * both >= near.percent * (len(sets[small]) + len(sets[large]) - both):
+                        found.append((ids[small], ids[large]))
+                        parts[parts == parts[small]] = parts[large]
+        return pa.table({"u": pa.array([u for u, _ in found], pa.int64()), "v": pa.array([v for _, v in found], pa.int64())})
+
+    return link
+
+
+def _links_within(members: DataFrame, sets: DataFrame, near: Similarity) -> DataFrame:
+    """Links between documents of small groups; groups of the same documents are compared once."""
+    once = (members.groupBy("group").agg(F.array_sort(F.collect_set(F.struct("doc_id", "component"))).alias("docs"))
+            .select("docs").distinct())
+    return (once.select(F.xxhash64("docs").alias("group"), F.inline("docs")).join(sets, "doc_id")
+            .groupBy("group").applyInArrow(_linker(near), "u bigint, v bigint"))
 
 
 def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFrame:
@@ -226,14 +260,20 @@ def near_duplicates(docs: DataFrame, near: Similarity = Similarity()) -> DataFra
     groups = (members.groupBy(F.col("doc_id").alias("node"), "size").agg(F.sum("weight").alias("weight"))
               .join(connected_components(members.select(F.col("doc_id").alias("u"), F.col("group").alias("v"))), "node")
               .select(F.col("component").alias("group"), F.col("node").alias("doc_id"), "size", "weight"))
+    components = saved(connected_components(links), "components")
     while True:
-        components = saved(connected_components(links), "components")
-        pairs = saved(_open_pairs(groups, components), "pairs")
-        if pairs.isEmpty():
+        members = saved(_open_groups(groups, components), "open-groups")
+        if members.isEmpty():
+            break
+        large = (members.where((F.col("members") > SMALL_GROUP) & (F.col("doc_id") != F.col("pivot")))
+                 .groupBy("pivot", "doc_id", "size").agg(F.min("least").alias("least"), F.max("weight").alias("weight")))
+        compared = saved(_compared(large, sets, near), "compared")
+        links = saved(_links_within(members.where(F.col("members") <= SMALL_GROUP), sets, near).unionByName(
+            compared.where("linked").select(F.col("doc_id").alias("u"), F.col("pivot").alias("v"))), "links")
+        if not links.isEmpty():
+            components = saved(connected_components(components.toDF("u", "v").unionByName(links)), "components")
+        if compared.isEmpty():
             break
-        compared = saved(_compared(pairs, sets, near), "compared")
-        links = components.unionByName(
-            compared.where("linked").select(F.col("doc_id").alias("node"), F.col("pivot").alias("component"))).toDF("u", "v")
         groups = saved(_smaller_groups(compared), "groups")
 
     copies = known.select("content", "doc_id").join(
