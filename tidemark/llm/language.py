@@ -18,7 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from tidemark.operators.relational import first_k_per_group
 
 from .words import text_blocks, with_scores
 
@@ -51,6 +52,12 @@ def gram_counts(text: str) -> np.ndarray:
     return counts
 
 
+def _present(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the n-grams that occur, and their counts."""
+    places = np.flatnonzero(counts)
+    return places, counts[places]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """Languages, their weights by hashed n-gram, inverse document frequencies and the temperature.
@@ -64,19 +71,18 @@ class LanguageModel:
     temperature: float = 1.0
     least_score: float = 0.0
 
-    def features(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        present = np.flatnonzero(counts)
-        values = np.log1p(counts[present]) * self.idf[present]
+    def features(self, present: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        values = np.log1p(counts) * self.idf[present]
         return present, values / max(float(np.sqrt(values @ values)), 1e-12)
 
     def probabilities(self, text: str) -> np.ndarray:
-        present, values = self.features(gram_counts(text))
+        present, values = self.features(*_present(gram_counts(text)))
         return softmax(self.weights[:, present] @ values / self.temperature)
 
     def predict(self, text: bytes | None) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
         words = (text or b"").decode()
-        if not self.languages or not _LETTER.search(words):
+        if not self.languages or not any(m[0].isalpha() for m in _LETTER.finditer(words)):
             return UNDETERMINED, 0.0
         chances = self.probabilities(words)
         best = int(chances.argmax())
@@ -151,16 +157,18 @@ def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
     return table[:-1], int(table[-1])
 
 
-def _sample(docs: DataFrame, for_each: int) -> list[tuple[str, np.ndarray]]:
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
-              .where(F.col("place") <= for_each).select("doc_id"))
+def _sample(docs: DataFrame, for_each: int) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """Language, places of n-grams and their counts of the documents to learn from."""
+    chosen = first_k_per_group(docs.select("doc_id", "lang"), ["lang"], [F.xxhash64("doc_id"), "doc_id"], for_each)
 
     def counts(texts: list[bytes | None]) -> list[pa.Array]:
-        return [pa.array([gram_counts((t or b"").decode()).astype(np.uint32).tobytes() for t in texts], pa.binary())]
+        found = [_present(gram_counts((t or b"").decode())) for t in texts]
+        return [pa.array([f[k].astype(np.int32).tobytes() for f in found], pa.binary()) for k in (0, 1)]
 
-    rows = with_scores(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), counts, "counts binary", ["doc_id", "lang"])
-    return [(r.lang, np.frombuffer(r.counts, np.uint32)) for r in rows.orderBy("lang", "doc_id").toLocalIterator()]
+    rows = with_scores(docs.join(F.broadcast(chosen.select("doc_id")), "doc_id", "left_semi"), counts,
+                       "places binary, counts binary", ["doc_id", "lang"])
+    for r in rows.orderBy("lang", "doc_id").toLocalIterator():
+        yield r.lang, np.frombuffer(r.places, np.int32), np.frombuffer(r.counts, np.int32)
 
 
 def fit_language_model(docs: DataFrame, for_each: int = 400) -> LanguageModel:
@@ -175,9 +183,9 @@ def fit_language_model(docs: DataFrame, for_each: int = 400) -> LanguageModel:
     idf = np.log((1 + total) / (1 + frequencies)) + 1
     empty = LanguageModel((), np.zeros((0, len(idf))), idf)
     labels, examples = [], []
-    for lang, counts in _sample(known, for_each):
+    for lang, places, counts in _sample(known, for_each):
         labels.append(lang)
-        examples.append(empty.features(counts))
+        examples.append(empty.features(places, counts))
     languages = tuple(sorted(set(labels)))
     if not languages:
         return empty
