@@ -28,8 +28,9 @@ def _expected(rows, width):
     return {i: (len(sets[i]), root[i], root[i] == i) for i in sets}
 
 
-@pytest.mark.parametrize("width", [4, 5])
-def test_groups_equal_all_pairs(spark, width):
+@pytest.mark.parametrize("width, small_group", [(4, 512), (5, 512), (4, 2)], ids=["four words", "five words", "large groups"])
+def test_groups_equal_all_pairs(spark, monkeypatch, width, small_group):
+    monkeypatch.setattr("tidemark.llm.near_duplicates.SMALL_GROUP", small_group)
     draws = random.Random(width)
     words = [f"w{i}" for i in range(500)]
     texts = [None, "", "  \n", "one", "ONE", "one two three", "One  two\tthree"]

@@ -31,7 +31,7 @@ from .words import WHITE_SPACE, hash_words, text_blocks, windows
 
 
 #: Groups of up to this many documents are compared in one task; larger ones are split first.
-SMALL_GROUP = 64
+SMALL_GROUP = 512
 
 
 @dataclass(frozen=True)
@@ -199,7 +199,9 @@ def _linker(near: Similarity):
     """A task that links the documents of one small group, comparing only those not yet joined and of like size."""
 
     def link(group: pa.Table) -> pa.Table:
-        sets = [np.array(s) for s in group.column("shingles").to_pylist()]
+        shingles = group.column("shingles").combine_chunks()
+        ends = np.cumsum(shingles.value_lengths().to_numpy())
+        sets = np.split(shingles.flatten().to_numpy(), ends[:-1])
         ids, parts = group.column("doc_id").to_pylist(), np.array(group.column("component").to_pylist())
         order, found = sorted(range(len(sets)), key=lambda k: len(sets[k])), []
         for i, large in enumerate(order):
