@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -152,6 +153,38 @@ def test_text_beside_the_longest_part_stays():
     assert [lines[0], lines[2]] == ["Intro.", "End."] and len(lines) == 6 and lines[3].startswith("A long title")
 
 
+@pytest.mark.parametrize("part, lines", [
+    ("<h2 id='related-work'>Related work</h2><p>Others.</p>", ["Related work", "Others."]),
+    ("<h2 id='share'>Share</h2><p>Half.</p>", ["Share", "Half."]),
+    ("<section id='related-work'><p>Others.</p></section>", ["Others."]),
+    ("<p>Open the <span class='menu'>File</span> menu.</p>", ["Open the File menu."]),
+    ("<div class='related-posts'><p>More to read.</p></div>", []),
+    ("<section id='comments'><article class='comment-body'><p>{0}{0}{0}{0}{0}{0}</p></article></section>", []),
+])
+def test_only_whole_names_hide_a_part_of_an_article(part, lines):
+    page = f"<article><h1>Title</h1><p>{PROSE}</p>{part.format(PROSE)}<p>End.</p></article>"
+    assert main_text(page).split("\n") == ["Title", PROSE.strip(), *lines, "End."]
+
+
+def test_links_between_paragraphs_stay():
+    links = "".join(f"<li><a href=/{i}>Part {i}</a></li>" for i in range(3))
+    assert main_text(f"<div><ul>{links}</ul><p>{PROSE}</p><ul>{links}</ul><p>{PROSE}</p><ul>{links}</ul></div>").split("\n") == [
+        PROSE.strip(), "Part 0", "Part 1", "Part 2", PROSE.strip()]
+
+
+def test_a_form_around_the_page_does_not_hide_it():
+    assert main_text(f"<form id=page><main><p>{PROSE}</p><form>Name</form></main></form>").startswith(PROSE.strip())
+    assert main_text("<form><p>Name</p></form>") == ""
+
+
+def test_deep_nesting_takes_time_in_proportion():
+    begun = time.process_time()
+    assert main_text("<div>word" * 8000).count("word") == 8000
+    assert time.process_time() - begun < 3
+
+
 def test_extraction_keeps_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a<br>b</p>", "old"), (2, None, None, "old")], "page_id int, url string, html string, text string")
     assert sorted(map(tuple, extract_text(pages, ["page_id", "url"]).collect())) == [(1, "u", "a b"), (2, None, "")]
+    named = pages.withColumnRenamed("url", "main_text")
+    assert sorted(extract_text(named).columns) == ["html", "main_text", "page_id", "text"]

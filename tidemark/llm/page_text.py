@@ -5,13 +5,14 @@ counts the tags around each. The ratios of text to tags are smoothed along the
 page and parted by a threshold. The lines above it mark the content region: the
 innermost part of the page that holds them without leaving out other text. All
 its lines count as text, short ones too, apart from menus, notices, forms and other
-parts that say what they are. A part whose name says so still counts if it holds
-too much of the page's text.
+parts that say what they are. Only the whole name of a part says so: ``related-posts``
+does, ``related-work`` doesn't. Headings and words in a sentence never go by name.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from itertools import groupby
@@ -31,29 +32,47 @@ summary table tbody td tfoot th thead title tr ul""".split())
 CONTAINERS = frozenset("""article aside blockquote body details dialog div dl fieldset figure footer form head header
 main menu nav ol section table ul""".split())
 #: Elements that never hold the main text.
-ASIDES = frozenset("""aside button canvas dialog footer form head iframe menu nav noscript object select svg template
+ASIDES = frozenset("""aside button canvas dialog footer head iframe menu nav noscript object select svg template
 textarea title script style""".split())
-#: Words in a class, id or role that hint at the same.
+#: Words in a class, id or role that say the same, if the rest of the name is among the companions.
 MARKS = frozenset("""ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent
 contentinfo cookie cookies disqus footer gdpr masthead menu nav navbar navigation newsletter notice notices popup promo
 promotion related share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+COMPANIONS = frozenset("""area articles bar block body bottom box buttons container content div form global group holder icons
+inner item items left line links list main media message outer overlay page panel post posts primary right secondary
+section signup site slot stories thread top unit wrap wrapper""".split())
 #: Words that hint at the main text or at what wraps it.
 CONTENT = frozenset("article body column container content entry layout main page post story text wrap wrapper".split())
-#: A marked part is kept from this share of the page's text on, and if it also looks like content from the second.
+#: On pages without an article element, a named part stays from this share of the text on, and from the second if it looks like content.
 KEPT_SHARE, KEPT_CONTENT_SHARE = 0.8, 0.2
 #: Links of a menu have fewer characters than this on average, and a menu has at least so many links.
 MENU_LABEL, MENU_LINKS = 25, 3
 STORY = frozenset(["article", "main"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_MARK_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _SPACES = re.compile(r"\s+")
 
 
+@dataclass
+class Part:
+    """An element that parts the page; ``within`` is the number of the one around it."""
+
+    tag: str
+    within: int
+    in_story: bool = False
+    hidden: bool = False
+    named: bool = False
+    #: Looks like content: by another name, or as it holds the headline or the main element.
+    content: bool = False
+    headline: bool = False
+
+
 @dataclass
 class Line:
-    """A block of text, the containers around it, and the tags, links and linked characters in it."""
+    """A block of text, the part that holds it, and the tags, links and linked characters in it."""
 
-    path: tuple[int, ...]
+    part: int
     heading: bool
     text: str = ""
     tags: int = 0
@@ -66,17 +85,12 @@ class Line:
         return self.linked >= 0.8 * len(self.text) and self.linked < MENU_LABEL * max(self.links, 1)
 
 
-@dataclass
-class _Open:
-    tag: str
-    number: int
-    skipped: bool
-
-
 @dataclass
 class _State:
-    stack: list[_Open] = field(default_factory=list)
-    parts: list[str] = field(default_factory=list)
+    #: Numbers of the open parts, and how many of each tag there are.
+    stack: list[int] = field(default_factory=lambda: [0])
+    open: Counter[str] = field(default_factory=Counter)
+    texts: list[str] = field(default_factory=list)
     tags: int = 0
     linked: int = 0
     links: int = 0
@@ -84,69 +98,71 @@ class _State:
     heading: bool = False
 
 
+def side_names(named: dict[str, str | None]) -> tuple[bool, bool]:
+    """Whether a whole name of an element says that it is a side part, and whether another one hints at content."""
+    names = [{w.lower() for w in _NAME_WORDS.findall(name)}
+             for k in ("class", "id", "role") for name in (named.get(k) or "").split()]
+    side = [bool(n & MARKS) and n <= MARKS | COMPANIONS for n in names]
+    return any(side), any(n & CONTENT and not s for n, s in zip(names, side, strict=True))
+
+
 class PageReader(HTMLParser):
-    """Collects the lines of a page as its parts stream by."""
+    """Collects the lines and parts of a page as they stream by. A part's number is greater than that of the one around it."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
-        self.stories: dict[int, str] = {}
-        #: Marked parts, and whether they look like content all the same.
-        self.marked: dict[int, bool] = {}
+        self.parts = [Part("", -1)]
         self._now = _State()
-        self._count = 0
 
     def _end_line(self) -> None:
         now = self._now
-        text = _SPACES.sub(" ", "".join(now.parts)).strip()
+        text = _SPACES.sub(" ", "".join(now.texts)).strip()
         if text:
-            path = tuple(o.number for o in now.stack if o.number)
-            self.lines.append(Line(path, now.heading, text, now.tags, now.linked, now.anchors))
+            self.lines.append(Line(now.stack[-1], now.heading, text, now.tags, now.linked, now.anchors))
             now.tags = 0
-        now.parts, now.linked, now.anchors = [], 0, 0
-
-    def _skipped(self, tag: str, named: dict[str, str | None]) -> bool:
-        inside = any(o.tag in STORY for o in self._now.stack)
-        if tag in ASIDES or tag == "header" and not inside:
-            return True
-        return tag not in ("html", "body", "main") and (
-            "hidden" in named or bool(re.search(r"display\s*:\s*none", named.get("style") or "")))
-
-    def _marks(self, tag: str, named: dict[str, str | None]) -> tuple[bool, bool]:
-        """Whether a name of the element hints at a side part, and whether another one hints at content."""
-        if tag in ("html", "body", "main") or tag == "article" and not any(o.tag == "article" for o in self._now.stack):
-            return False, False
-        names = [{m.lower() for m in _MARK_PARTS.findall(name)}
-                 for k in ("class", "id", "role") for name in (named.get(k) or "").split()]
-        return any(n & MARKS for n in names), any(n & CONTENT and not n & MARKS for n in names)
+        now.texts, now.linked, now.anchors = [], 0, 0
+
+    def _close_to(self, depth: int) -> None:
+        now = self._now
+        now.open.subtract(self.parts[number].tag for number in now.stack[depth:])
+        del now.stack[depth:]
+
+    def _part(self, tag: str, named: dict[str, str | None]) -> Part:
+        within = self._now.stack[-1]
+        around = self.parts[within]
+        in_story = around.in_story or around.tag in STORY
+        part = Part(tag, within, in_story, around.hidden)
+        if tag in ASIDES or tag == "header" and not in_story:
+            part.hidden = True
+        elif tag not in ("html", "body", "main"):
+            part.hidden |= "hidden" in named or bool(re.search(r"display\s*:\s*none", named.get("style") or ""))
+            if tag in CONTAINERS or tag in ("p", "li", "td") and not in_story:
+                part.named, part.content = side_names(named)
+        return part
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         now = self._now
         if tag in BLOCKS:
             self._end_line()
-            now.heading = tag in ("h1", "h2", "h3", "h4", "h5", "h6")
+            now.heading = tag in HEADINGS
+            if self.parts[now.stack[-1]].tag in {"p", tag} & {"p", "li", "td"}:
+                self._close_to(-1)
         now.tags += 1
         if tag == "br":
-            now.parts.append(" ")
+            now.texts.append(" ")
         if tag == "a":
             now.links += 1
             now.anchors += 1
         if tag in VOID:
             return
-        named = dict(attrs)
-        skipped = self._skipped(tag, named)
-        marked, content = self._marks(tag, named)
-        if marked and tag not in BLOCKS:
-            skipped = True
-        if tag in ("h1", "main") and not skipped:
-            self.marked.update((o.number, True) for o in now.stack if o.number in self.marked)
-        if tag in CONTAINERS or skipped or marked:
-            self._count += 1
-            if marked:
-                self.marked[self._count] = content
-            now.stack.append(_Open(tag, self._count, skipped))
-            if tag in STORY:
-                self.stories[self._count] = tag
+        part = self._part(tag, dict(attrs))
+        if tag in ("h1", "main") and not part.hidden:
+            self.parts[part.within].headline = True
+        if tag in CONTAINERS or part.named or part.hidden and not self.parts[part.within].hidden:
+            now.stack.append(len(self.parts))
+            now.open[tag] += 1
+            self.parts.append(part)
 
     def handle_endtag(self, tag: str) -> None:
         now = self._now
@@ -156,18 +172,21 @@ class PageReader(HTMLParser):
         now.tags += 1
         if tag == "a":
             now.links = max(0, now.links - 1)
-        for k in range(len(now.stack) - 1, -1, -1):
-            if now.stack[k].tag == tag:
-                del now.stack[k:]
+        if not now.open[tag]:
+            return
+        for depth in range(len(now.stack) - 1, 0, -1):
+            found = self.parts[now.stack[depth]].tag
+            if found == tag:
+                self._close_to(depth)
                 break
-            if now.stack[k].tag in CONTAINERS and tag not in CONTAINERS:
+            if found in CONTAINERS and tag not in CONTAINERS:
                 break
 
     def handle_data(self, data: str) -> None:
         now = self._now
-        if any(o.skipped for o in now.stack):
+        if self.parts[now.stack[-1]].hidden:
             return
-        now.parts.append(data)
+        now.texts.append(data)
         if now.links:
             now.linked += len(data.strip())
 
@@ -175,26 +194,58 @@ class PageReader(HTMLParser):
         super().close()
         self._end_line()
 
-    def unmarked_lines(self) -> list[Line]:
-        """The lines outside marked parts, where a part with much of the page's text does not count as marked."""
-        sizes = dict.fromkeys(self.marked, 0)
-        for line in self.lines:
-            for number in line.path:
-                if number in sizes:
-                    sizes[number] += len(line.text)
-        total = sum(len(line.text) for line in self.lines)
-        dropped = {n for n, size in sizes.items()
-                   if size < (KEPT_CONTENT_SHARE if self.marked[n] else KEPT_SHARE) * total}
-        return [line for line in self.lines if dropped.isdisjoint(line.path)]
+    def totals(self, lines: list[Line], values: list[float]) -> list[float]:
+        """For each part, the sum of a value over the lines that it holds, those of parts inside it included."""
+        sums = [0.0] * len(self.parts)
+        for line, value in zip(lines, values, strict=True):
+            sums[line.part] += value
+        for number in range(len(sums) - 1, 0, -1):
+            sums[self.parts[number].within] += sums[number]
+        return sums
+
+    def spread(self, chosen: list[bool]) -> list[bool]:
+        """The chosen parts and all parts inside them."""
+        for number in range(1, len(chosen)):
+            chosen[number] = chosen[number] or chosen[self.parts[number].within]
+        return chosen
+
+    def article_lines(self) -> list[Line]:
+        """The lines outside forms and named side parts.
+
+        In an article every such part goes, unless the headline is in it. Elsewhere one with much of the text
+        stays, but beside an article only if it also looks like content. A form stays if it wraps an article or main element.
+        """
+        parts = self.parts
+        for part in reversed(parts[1:]):
+            parts[part.within].headline |= part.headline
+        named = self.spread([part.named for part in parts])
+        story = [part.in_story or part.tag in STORY for part in parts]
+        stories = self.totals(self.lines, [float(story[line.part] and not named[line.part]) for line in self.lines])
+        sizes = self.totals(self.lines, [float(len(line.text)) for line in self.lines])
+
+        def goes(number: int, part: Part) -> bool:
+            if part.tag == "form" and (part.in_story or not stories[number]):
+                return True
+            if not part.named or part.in_story and part.headline:
+                return False
+            likely = part.content or part.headline
+            if part.in_story or stories[0] and not likely:
+                return True
+            return sizes[number] < (KEPT_CONTENT_SHARE if likely else KEPT_SHARE) * sizes[0]
+
+        gone = self.spread([goes(number, part) for number, part in enumerate(parts)])
+        return [line for line in self.lines if not gone[line.part]]
 
 
 def without_menus(lines: list[Line]) -> list[Line]:
-    """The lines but for runs of short links."""
+    """The lines but for runs of short links before the first paragraph or after the last."""
+    texts = [k for k, line in enumerate(lines) if not line.label and not line.heading]
+    first, last = (texts[0], texts[-1]) if texts else (len(lines), -1)
     kept = []
-    for label, run in groupby(lines, key=lambda line: line.label):
+    for label, run in groupby(enumerate(lines), key=lambda placed: placed[1].label):
         run = list(run)
-        if not label or sum(max(line.links, 1) for line in run) < MENU_LINKS:
-            kept += run
+        if not label or first < run[0][0] < last or sum(max(line.links, 1) for _, line in run) < MENU_LINKS:
+            kept += [line for _, line in run]
     return kept
 
 
@@ -225,33 +276,33 @@ def main_text(html: str | None) -> str:
     reader = PageReader()
     reader.feed(html or "")
     reader.close()
-    lines = reader.unmarked_lines()
+    lines = reader.article_lines()
     if not lines:
         return ""
-    weights = np.array([len(line.text) for line in lines]) * content_lines(lines)
-    region: tuple[int, ...] = ()
-    while not region or region[-1] not in reader.stories:
-        inner: dict[int, float] = {}
-        for line, weight in zip(lines, weights, strict=True):
-            if line.path[:len(region)] == region and len(line.path) > len(region):
-                inner[line.path[len(region)]] = inner.get(line.path[len(region)], 0) + weight
-        best = max(inner, key=inner.get, default=None)
-        if best is None or inner[best] < 0.9 * weights.sum():
+    weights = reader.totals(lines, [len(line.text) * rich for line, rich in zip(lines, content_lines(lines), strict=True)])
+    texts = reader.totals(lines, [float(not line.label) for line in lines])
+    inner: dict[int, int] = {}
+    for number, part in enumerate(reader.parts[1:], 1):
+        if part.within not in inner or weights[number] > weights[inner[part.within]]:
+            inner[part.within] = number
+    region = 0
+    while reader.parts[region].tag not in STORY:
+        best = inner.get(region)
+        if best is None or weights[best] < 0.9 * weights[0]:
             break
-        left = [x for x in lines if x.path[:len(region)] == region and x.path[len(region):len(region) + 1] != (best,)]
-        if best not in reader.stories and not all(x.label for x in left):
+        if reader.parts[best].tag not in STORY and texts[best] < texts[region]:
             break
-        region = (*region, best)
-    found = [x for x in lines if x.path[:len(region)] == region]
-    return "\n".join(x.text for x in (found if set(region) & reader.stories.keys() else without_menus(found)))
+        region = best
+    inside = reader.spread([number == region for number in range(len(reader.parts))])
+    found = [line for line in lines if inside[line.part]]
+    return "\n".join(line.text for line in (found if reader.parts[region].tag in STORY else without_menus(found)))
 
 
 def extract_text(pages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """``pages`` with ``text``, the main text of the whole ``html``; empty for a null page or one without text."""
-    names = [c for c in pages.columns if c not in ("text", "main_text") and (keep is None or c in keep)]
+    names = [c for c in pages.columns if c != "text" and (keep is None or c in keep)]
 
     def extract(pages: list[bytes | None]) -> list[pa.Array]:
         return [pa.array([main_text((p or b"").decode()) for p in pages], pa.string())]
 
-    read = pages.select(*names, F.col("html").alias("text"))
-    return with_scores(read, extract, "main_text string", names).withColumnRenamed("main_text", "text")
+    return with_scores(pages.select(*names, F.col("html").alias("text")), extract, "text string", names)
