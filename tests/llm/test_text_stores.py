@@ -35,7 +35,6 @@ def test_pieces_decode_to_the_same_text(spark):
 def test_token_records_equal_the_plain_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
-    plain.encode_special_tokens = True
     texts = _odd_texts(400)
     docs = spark.createDataFrame([(-i, t) for i, t in enumerate(texts)] + [(None, "x")], "doc_id bigint, text string")
     written = write_token_records(docs, path, end_id=2)

@@ -11,7 +11,6 @@ visit records in any order.
 from __future__ import annotations
 
 import os
-import re
 import string
 import struct
 import zlib
@@ -32,11 +31,11 @@ from .words import text_blocks
 
 INDEX_ENTRY = np.dtype([("doc_id", "<i8"), ("offset", "<u8"), ("n_tokens", "<u4")])
 NO_ID = -(1 << 63)
-CACHED_PIECES = 300_000
+CACHED_PIECES = 1_000_000
 READ_BYTES = 4 << 20
 _HEAD, _SUM = struct.Struct("<Q"), struct.Struct("<I")
-#: White space other than single spaces and newlines between visible characters.
-_ODD_SPACE = re.compile(r"[^\S \n]|[\x1c-\x1f\x85]|\s\s|\s\Z")
+#: White space other than single spaces and newlines.
+_ODD_SPACES = ["  ", "\n\n", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 WORDS_AT_ONCE = 100
 
 
@@ -70,14 +69,15 @@ class CachedEncoder:
 
     The tokenizer always parts its input between a visible character and a space
     or newline, and between a letter and punctuation. Text cut there gives the
-    same ids as the whole text. Strings that look like special tokens are ordinary text.
+    same ids as the whole text. Texts with odd white space or with one of
+    the tokenizer's special tokens are encoded whole.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.newline = self.tokenizer.encode("\n", add_special_tokens=False).ids
+        self.whole = [*(t.content for t in self.tokenizer.get_added_tokens_decoder().values()), *_ODD_SPACES]
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -113,7 +113,7 @@ class CachedEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as little-endian integers of the encoder's width."""
-        odd = [len(self.newline) != 1 or bool(_ODD_SPACE.search(t)) for t in texts]
+        odd = [len(self.newline) != 1 or t[-1:].isspace() or any(map(t.__contains__, self.whole)) for t in texts]
         parts = [[t] if o else t.replace("\n", " \n").split(" ") for t, o in zip(texts, odd, strict=True)]
         firsts = self._ids([p[0] for p in parts])
         for p in parts:
