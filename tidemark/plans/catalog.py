@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.plans import (function_jobs, history_jobs, incremental_jobs, quality_jobs, relational_jobs, seed_jobs, shop_jobs, stream_jobs)
+from tidemark.plans import (function_jobs, history_jobs, incremental_jobs, quality_jobs, relational_jobs, report_jobs, seed_jobs, shop_jobs, stream_jobs)
 
 JOBS = {
     "stg_customers": shop_jobs.stg_customers,
@@ -111,4 +111,8 @@ JOBS = {
     "publish_under_constraints": quality_jobs.publish_under_constraints,
     "dq_freshness_modified": quality_jobs.dq_freshness_modified,
     "scd2_removed_column": history_jobs.scd2_removed_column,
+    "sales_by_period": report_jobs.sales_by_period,
+    "cohort_retention": report_jobs.cohort_retention,
+    "shopper_visits": report_jobs.shopper_visits,
+    "checkout_funnel": report_jobs.checkout_funnel,
 }
