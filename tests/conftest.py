@@ -6,7 +6,7 @@ import pytest
 
 from tidemark.session import local_session
 
-SHOP = ("shoppers", "shopper_changes", "order_loads", "order_payments", "site_events", "export_lines")
+SHOP = ("shoppers", "shopper_changes", "order_loads", "order_payments", "site_events", "export_lines", "profile_changes")
 
 
 def data_dir(scale: str) -> str:

@@ -115,4 +115,11 @@ JOBS = {
     "cohort_retention": report_jobs.cohort_retention,
     "shopper_visits": report_jobs.shopper_visits,
     "checkout_funnel": report_jobs.checkout_funnel,
+    "dq_volume_anomalies": quality_jobs.dq_volume_anomalies,
+    "source_profile": quality_jobs.source_profile,
+    "order_backlog_daily": history_jobs.order_backlog_daily,
+    "scd2_check_invalidate_composite": history_jobs.scd2_check_invalidate_composite,
+    "revenue_month_close": report_jobs.revenue_month_close,
+    "order_last_touch": report_jobs.order_last_touch,
+    "customer_value_scores": report_jobs.customer_value_scores,
 }

@@ -16,13 +16,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.dates import naive_ts
+from tidemark.functions.text import clean_token
 from tidemark.operators.history import (HistoryNames, SnapshotError, SnapshotSpec, check_history_columns,
                                         daily_observations, initial_snapshot, keyed_observations, replay,
                                         snapshot_changes,
                                         validate_source)
 from tidemark.operators.runs import SnapshotLoad
 from tidemark.sinks.warehouse import Warehouse
-from tidemark.sources.tables import ShopSources
+from tidemark.sources.tables import ShopSources, read_table
 
 SHOPPER_COLUMNS = ["shopper_id", "first_name", "last_name", "email", "gender", "ip_address", "updated_at"]
 FIRST_RUN = dt.datetime(2024, 1, 2)
@@ -401,3 +402,61 @@ SELECT order_id, status, valid_from AS entered_at, valid_to AS left_at,
        date_sub('hour', valid_from, valid_to) AS hours_in_status
 FROM ({ORDERS_SNAPSHOT_CHECK_SQL}) h
 """
+
+
+def order_backlog_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders stood in each status at every midnight, from the order status history.
+
+    Versions become one entry and one exit each, summed by day and status; the running totals then need few rows.
+    """
+    moves = F.array(F.struct(F.to_date("valid_from").alias("day"), F.lit(1).alias("change")),
+                    F.struct(F.to_date("valid_to").alias("day"), F.lit(-1).alias("change")))
+    changes = (orders_snapshot_check(spark, folder).select(clean_token("status").alias("status"), F.inline(moves))
+               .where("day is not null").groupBy("day", "status").agg(F.sum("change").alias("change")))
+    by_day = Window.partitionBy("status").orderBy("day")
+    last = F.lit(ORDER_LAST_RUN.date())
+    standing = changes.select("status", "day", F.sum("change").over(by_day).alias("orders"),
+                              F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last).alias("until"))
+    return (standing.where("orders > 0")
+            .select(F.explode(F.sequence("day", "until")).alias("day"), "status", "orders"))
+
+
+ORDER_BACKLOG_DAILY_SQL = f"""
+WITH runs AS (SELECT r FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-07-03', INTERVAL 1 DAY) t(r)),
+h AS ({ORDERS_SNAPSHOT_CHECK_SQL})
+SELECT CAST(r AS DATE) AS day, lower(trim(status)) AS status, count(*) AS orders
+FROM runs JOIN h ON h.valid_from <= r AND (h.valid_to IS NULL OR h.valid_to > r)
+GROUP BY 1, 2
+"""
+
+PROFILE_COLUMNS = ["shopper_id", "gender", "nickname", "town"]
+PROFILE_CHECK = SnapshotSpec(key=("shopper_id", "gender"), strategy="check", check_cols=("nickname", "town"),
+                             hard_deletes="invalidate")
+
+
+def scd2_check_invalidate_composite(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile history by shopper and gender. A pair's version closes when the shopper is deleted or has another gender."""
+    seen = daily_observations(read_table(spark, folder, "profile_changes"), ["shopper_id"], "changed_at",
+                              ["changed_at", "change_id"], F.col("op") != "delete", FIRST_RUN, LAST_RUN, PROFILE_COLUMNS)
+    pairs = keyed_observations(seen, ["shopper_id"], PROFILE_CHECK.key)
+    return _store(spark, replay(pairs, PROFILE_CHECK, PROFILE_COLUMNS), PROFILE_CHECK)
+
+
+PROFILE_HISTORY_SQL = """
+WITH runs AS (SELECT r FROM range(TIMESTAMP '2024-01-02', TIMESTAMP '2024-07-02', INTERVAL 1 DAY) t(r)),
+state AS (
+  SELECT runs.r, c.* FROM runs JOIN (SELECT DISTINCT * FROM profile_changes) c ON c.changed_at < runs.r
+  QUALIFY row_number() OVER (PARTITION BY runs.r, shopper_id ORDER BY changed_at DESC, change_id DESC) = 1),
+present AS (SELECT * FROM state WHERE op <> 'delete' AND gender IS NOT NULL AND shopper_id IS NOT NULL),
+marked AS (SELECT *, lag(r) OVER w AS before, lag(nickname) OVER w AS old_name, lag(town) OVER w AS old_town,
+                  lead(r) OVER w AS after FROM present WINDOW w AS (PARTITION BY shopper_id, gender ORDER BY r)),
+parts AS (SELECT *, before IS NULL OR before < r - INTERVAL 1 DAY OR nickname IS DISTINCT FROM old_name
+                    OR town IS DISTINCT FROM old_town AS opens FROM marked),
+numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY shopper_id, gender ORDER BY r) AS version FROM parts),
+versions AS (SELECT shopper_id, gender, any_value(nickname) AS nickname, any_value(town) AS town, min(r) AS valid_from,
+                    max(r) + INTERVAL 1 DAY AS ends FROM numbered GROUP BY shopper_id, gender, version)
+SELECT shopper_id, gender, nickname, town, valid_from AS row_updated_at, valid_from,
+       md5(shopper_id || '|' || gender || '|' || strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f')) AS scd_id,
+       CASE WHEN ends <= TIMESTAMP '2024-07-01' THEN ends END AS valid_to
+FROM versions
+"""

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from tidemark.operators import quality as q
+from tidemark.operators.profile import daily_volume, profile_columns, volume_anomalies
 from tidemark.plans import shop
 from tidemark.plans.events import distinct_events
 from tidemark.plans.shop_build import ShopBuild
@@ -111,6 +113,25 @@ def dq_freshness_modified(spark: SparkSession, folder: str) -> DataFrame:
     return q.freshness(spark, sources, now, dt.timedelta(hours=10), dt.timedelta(days=1))
 
 
+def dq_volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a source delivered far more or far fewer rows than in the four weeks before."""
+    src = ShopSources(spark, folder)
+    daily = [daily_volume(getattr(src, name), column).select(F.lit(name).alias("source_name"), "day", "n_rows")
+             for name, column in LOAD_TIME_COLUMNS.items()]
+    return volume_anomalies(reduce(DataFrame.unionByName, daily))
+
+
+PROFILED_TABLES = ("shoppers", "shopper_changes", "profile_changes", "order_loads", "order_payments", "site_events",
+                   "export_lines")
+
+
+def source_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Every column of the source tables with its missing values, distinct values and range."""
+    profiles = [profile_columns(read_table(spark, folder, name)).select(F.lit(name).alias("table_name"), "*")
+                for name in PROFILED_TABLES]
+    return reduce(DataFrame.unionByName, profiles)
+
+
 # -- contracts ----------------------------------------------------------------------
 MONEY = DecimalType(38, 2)
 CUSTOMER_CONTRACT = q.Contract(StructType([
@@ -333,3 +354,22 @@ found AS (
   UNION ALL SELECT 'contacts', 'unique', count(*) FILTER (same > 1 AND email IS NOT NULL) FROM people)
 SELECT *, max(violations) OVER (PARTITION BY table_name) = 0 AS published FROM found
 """
+VOLUME_ANOMALIES_SQL = """
+WITH loads AS (
+  SELECT 'site_events' AS source_name, CAST(received_at AS DATE) AS day FROM site_events
+  UNION ALL SELECT 'order_loads', CAST(loaded_at AS DATE) FROM order_loads
+  UNION ALL SELECT 'shopper_changes', CAST(changed_at AS DATE) FROM shopper_changes
+  UNION ALL SELECT 'order_payments', CAST(created_at AS DATE) FROM order_payments),
+days AS (SELECT source_name, CAST(unnest(range(min(day), max(day) + INTERVAL 1 DAY, INTERVAL 1 DAY)) AS DATE) AS day
+         FROM loads GROUP BY 1),
+counts AS (SELECT source_name, day, count(l.day) AS n_rows
+           FROM (SELECT source_name, day, day AS d FROM days) d LEFT JOIN loads l USING (source_name, day) GROUP BY 1, 2),
+w AS (SELECT a.source_name, a.day, a.n_rows, count(b.day) AS n, sum(b.n_rows) AS s, sum(b.n_rows * b.n_rows) AS q,
+             avg(b.n_rows) AS e, stddev_pop(b.n_rows) AS sd
+      FROM counts a LEFT JOIN counts b ON b.source_name = a.source_name AND b.day < a.day AND b.day >= a.day - 28
+      GROUP BY 1, 2, 3)
+SELECT source_name, day, n_rows, CASE WHEN n = 28 THEN e END AS expected, CASE WHEN n = 28 THEN sd END AS spread,
+       CASE WHEN n < 28 THEN 'too_early' WHEN (28 * n_rows - s) * (28 * n_rows - s) > 9 * (28 * q - s * s) THEN 'anomaly'
+            ELSE 'pass' END AS status
+FROM w
+"""

@@ -11,9 +11,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tidemark.functions.text import clean_token
+from tidemark.operators.ranking import score_by_rank
+from tidemark.operators.relational import dedupe_copies
 from tidemark.operators.visits import gap_visits
 from tidemark.plans import shop
 from tidemark.plans.events import distinct_events
+from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.tables import ShopSources
 
 VISIT_GAP = dt.timedelta(minutes=30)
@@ -145,3 +148,129 @@ SELECT CAST(t AS DATE) AS day, count(*) AS sessions, count(b.m) AS carts, count(
 FROM a LEFT JOIN b USING (session_id) LEFT JOIN c USING (session_id) LEFT JOIN d USING (session_id)
 GROUP BY 1
 """
+
+
+FIRST_CLOSING, LAST_CLOSING = dt.date(2024, 2, 1), dt.date(2024, 8, 1)
+
+
+def _closing_after(time: str):
+    """The first month-end closing that knows a row of this time."""
+    return F.greatest(F.add_months(F.trunc(time, "month"), 1), F.lit(FIRST_CLOSING)).alias("closing")
+
+
+def revenue_month_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue of every order month as known at each month-end closing, with the change since the closing before.
+
+    Loads and payments are reduced to one row per order and closing. An order has at most as many rows as there are closings.
+    """
+    source = ShopSources(spark, folder)
+    loads = source.order_loads.select("order_id", _closing_after("loaded_at"), F.struct("load_id", "order_date").alias("version"),
+                                      F.lit(None).cast(shop.MONEY).alias("paid"))
+    payments = dedupe_copies(source.order_payments, ["payment_id"]).where("order_id is not null").select(
+        "order_id", _closing_after("created_at"), F.lit(None).cast(loads.schema["version"].dataType).alias("version"),
+        shop.cents_to_dollars(F.col("amount")).cast(shop.MONEY).alias("paid"))
+    news = (loads.unionByName(payments).where(F.col("closing") <= F.lit(LAST_CLOSING)).groupBy("order_id", "closing")
+            .agg(F.max("version").alias("version"), F.sum("paid").alias("paid")))
+    by_closing = Window.partitionBy("order_id").orderBy("closing")
+    so_far = by_closing.rowsBetween(Window.unboundedPreceding, 0)
+    until = F.coalesce(F.add_months(F.lead("closing").over(by_closing), -1), F.lit(LAST_CLOSING))
+    month = F.expr("interval 1 month")
+    known = (news.select("closing", until.alias("until"), F.max("version").over(so_far)["order_date"].alias("order_date"),
+                         F.sum("paid").over(so_far).alias("paid"))
+             .where("order_date is not null")
+             .select(F.explode(F.sequence("closing", "until", month)).alias("closing"),
+                     F.trunc("order_date", "month").alias("order_month"), "paid"))
+    figures = known.groupBy("order_month", "closing").agg(
+        F.count("*").alias("orders"), F.coalesce(F.sum("paid"), F.lit(0)).cast(shop.MONEY).alias("revenue"))
+    months = figures.groupBy("order_month").agg(
+        F.min("closing").alias("first"),
+        F.map_from_entries(F.collect_list(F.struct("closing", F.struct("orders", "revenue")))).alias("at"))
+    closings = months.select("order_month", "at", F.explode(F.sequence("first", F.lit(LAST_CLOSING), month)).alias("closing"))
+
+    def figure(name: str, closing):
+        return F.coalesce(F.try_element_at("at", closing)[name], F.lit(0))
+
+    before = F.add_months("closing", -1)
+    closed = closings.select(
+        "closing", "order_month", figure("orders", F.col("closing")).alias("orders"),
+        figure("revenue", F.col("closing")).cast(shop.MONEY).alias("revenue"),
+        (figure("orders", F.col("closing")) - figure("orders", before)).alias("orders_change"),
+        (figure("revenue", F.col("closing")) - figure("revenue", before)).cast(shop.MONEY).alias("revenue_change"))
+    return Warehouse(spark).publish("revenue_closings", closed)
+
+
+REVENUE_MONTH_CLOSE_SQL = """
+WITH closings AS (SELECT CAST(r AS DATE) AS closing FROM range(DATE '2024-02-01', DATE '2024-08-02', INTERVAL 1 MONTH) t(r)),
+o AS (SELECT closing, order_id, order_date FROM closings JOIN (SELECT DISTINCT * FROM order_loads) l ON l.loaded_at < closing
+      QUALIFY row_number() OVER (PARTITION BY closing, order_id ORDER BY load_id DESC) = 1),
+p AS (SELECT closing, order_id, sum(amount) AS cents FROM closings JOIN (SELECT DISTINCT * FROM order_payments) p
+      ON p.created_at < closing GROUP BY 1, 2),
+f AS (SELECT closing, CAST(date_trunc('month', order_date) AS DATE) AS order_month, count(*) AS orders,
+             CAST(coalesce(sum(cents), 0) AS DECIMAL(38,2)) / 100 AS revenue
+      FROM o LEFT JOIN p USING (closing, order_id) WHERE order_date IS NOT NULL GROUP BY 1, 2),
+g AS (SELECT c.closing, m.order_month, coalesce(orders, 0) AS orders, coalesce(revenue, 0) AS revenue
+      FROM (SELECT order_month, min(closing) AS first FROM f GROUP BY 1) m JOIN closings c ON c.closing >= m.first
+      LEFT JOIN f ON f.closing = c.closing AND f.order_month = m.order_month)
+SELECT *, orders - lag(orders, 1, 0) OVER w AS orders_change, revenue - coalesce(lag(revenue) OVER w, 0) AS revenue_change
+FROM g WINDOW w AS (PARTITION BY order_month ORDER BY closing)
+"""
+
+
+def order_last_touch(spark: SparkSession, folder: str) -> DataFrame:
+    """Each purchased order with the last marketing source seen in its session, and the amount paid.
+
+    One running pass over a session's purchases and marked page views finds the touch, however many there are. An
+    event without a session is a session of its own.
+    """
+    source = ShopSources(spark, folder)
+    events = distinct_events(source.site_events.where("event_time is not null"),
+                             ["event_time", "session_id", "event_type", "page_url", "order_id"])
+    marked = F.regexp_extract("page_url", "utm_source=([^&]*)", 1)
+    steps = events.select(
+        "event_id", "event_time", "session_id", F.when(F.col("session_id").isNull(), F.col("event_id")).alias("lone"),
+        F.when(clean_token("event_type") == "purchase", F.col("order_id")).alias("order_id"),
+        F.when(~marked.isin("", "direct"), F.struct(marked.alias("source"), "event_time")).alias("touch"),
+    ).where("order_id is not null or touch is not null")
+    so_far = (Window.partitionBy("session_id", "lone").orderBy("event_time", "event_id")
+              .rowsBetween(Window.unboundedPreceding, 0))
+    purchases = (steps.withColumn("touch", F.last("touch", ignorenulls=True).over(so_far)).where("order_id is not null")
+                 .groupBy("order_id").agg(F.min(F.struct("event_time", "event_id", "touch")).alias("first")))
+    paid = shop.order_payment_totals(shop.stg_payments(source.order_payments)).select("order_id", F.col("amount").alias("paid"))
+    return purchases.join(paid, "order_id", "left").select(
+        "order_id", F.col("first.event_id").alias("purchase_event_id"), F.col("first.event_time").alias("purchase_time"),
+        F.coalesce("first.touch.source", F.lit("direct")).alias("source"),
+        F.col("first.touch.event_time").alias("touch_time"), "paid")
+
+
+ORDER_LAST_TOUCH_SQL = f"""
+WITH e AS (SELECT DISTINCT ON (event_id) *, split_part(split_part(page_url || 'utm_source=', 'utm_source=', 2), '&', 1) AS src
+           FROM site_events WHERE event_time IS NOT NULL),
+b AS (SELECT * FROM e WHERE lower(trim(event_type)) = 'purchase' AND order_id IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY event_time, event_id) = 1),
+t AS (SELECT b.order_id, e.src, e.event_time FROM b JOIN e ON e.session_id = b.session_id
+        AND (e.event_time, e.event_id) <= (b.event_time, b.event_id) AND e.src NOT IN ('', 'direct')
+      QUALIFY row_number() OVER (PARTITION BY b.order_id ORDER BY e.event_time DESC, e.event_id DESC) = 1),
+p AS (SELECT order_id, sum(amount) AS paid FROM ({shop.PAYMENTS_SQL}) GROUP BY 1)
+SELECT b.order_id, b.event_id AS purchase_event_id, b.event_time AS purchase_time, coalesce(t.src, 'direct') AS source,
+       t.event_time AS touch_time, p.paid
+FROM b LEFT JOIN t ON t.order_id = b.order_id LEFT JOIN p ON p.order_id = b.order_id
+"""
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer scored from 1 to 5 by how recently, how often and for how much they bought."""
+    bought = (_dated_orders(spark, folder).where("customer_id is not null").groupBy("customer_id")
+              .agg(F.max("order_date").alias("last_order"), F.count("*").alias("orders"),
+                   F.coalesce(F.sum("amount"), F.lit(0)).cast(shop.MONEY).alias("revenue")))
+    return score_by_rank(Warehouse(spark).publish("customer_value", bought), {
+        "recency_score": F.unix_date("last_order"), "frequency_score": F.col("orders"), "revenue_score": F.col("revenue")})
+
+
+CUSTOMER_VALUE_SCORES_SQL = f"""
+WITH c AS (SELECT customer_id, max(order_date) AS last_order, count(*) AS orders, coalesce(sum(amount), 0) AS revenue
+           FROM ({shop.ORDER_MART_SQL}) WHERE customer_id IS NOT NULL AND order_date IS NOT NULL GROUP BY 1)
+SELECT *, 1 + 5 * (rank() OVER (ORDER BY last_order) - 1) // count(*) OVER () AS recency_score,
+       1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS frequency_score,
+       1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS revenue_score
+FROM c
+"""
