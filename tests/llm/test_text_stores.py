@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 from tidemark.llm.contamination import benchmark_passages, build_index, contamination
 from tidemark.llm.neighbours import build_graphs, nearest_neighbours
 from tidemark.llm.page_text import extract_text, main_text
-from tidemark.llm.pieces import Pieces, decode_pieces, encode_pieces
+from tidemark.llm.pieces import PieceEncoder, Pieces, decode_pieces, encode_pieces
 from tidemark.llm.token_records import TokenFile, frame, read_token_records, unframe, write_token_records
+from tidemark.llm.word_codes import WordCodes
 
 ODD = ["a", "B", "é", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "1", "!", "▁", "word", "日", "\r\n", "👍", "<s>",
        "<|endoftext|>", "\x00"]
@@ -32,6 +33,37 @@ def test_pieces_decode_to_the_same_text(spark):
     assert out == dict(enumerate(texts))
 
 
+def _new_words(n):
+    draws = random.Random(5)
+    return ["".join(draws.choices("etaoinshrdluéç", k=draws.randrange(1, 20))) for _ in range(n)]
+
+
+def test_new_words_are_segmented_together():
+    encoder = PieceEncoder(Pieces.load(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    words = list(dict.fromkeys(_new_words(20_000) + ["日本", "x" * 70, "end."]))
+    begin = time.process_time()
+    alone = [i for w in words for i in encoder.segment("▁" + w)]
+    middle = time.process_time()
+    together = encoder.encode([" ".join(words).encode()])[0].tolist()
+    assert together == alone
+    assert time.process_time() - middle < (middle - begin) / 1.5
+
+
+def test_words_in_use_are_not_learned_again():
+    learned = []
+
+    def learn(words):
+        learned.extend(words)
+        return [w.upper() for w in words]
+
+    codes = WordCodes(learn, bytes.upper, b"\n", size=100)
+    for word in _new_words(1000):
+        text = f"the {word}, of\nall".encode()
+        assert codes.encode([text, b"two  spaces", b""], [False] * 3) == [text.upper(), b"TWO  SPACES", b""]
+    assert learned.count(b"the") == learned.count(b" of") == learned.count(b"all") == 1
+    assert len(codes.recent) + len(codes.older) < 120
+
+
 def test_token_records_equal_the_plain_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
