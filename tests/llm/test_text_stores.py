@@ -45,8 +45,11 @@ def test_new_words_are_segmented_together():
     alone = [i for w in words for i in encoder.segment("▁" + w)]
     middle = time.process_time()
     together = encoder.encode([" ".join(words).encode()])[0].tolist()
+    end = time.process_time()
     assert together == alone
-    assert time.process_time() - middle < (middle - begin) / 1.5
+    assert encoder.encode([words[0].encode()])[0].tolist() == encoder.segment("▁" + words[0])
+    assert encoder.encode([words[0].encode()] * 2)[1].tolist() == encoder.segment("▁" + words[0])
+    assert end - middle < (middle - begin) / 1.5
 
 
 def test_words_in_use_are_not_learned_again():
