@@ -13,7 +13,7 @@ from tidemark.llm.contamination import benchmark_passages, build_index, contamin
 from tidemark.llm.neighbours import build_graphs, nearest_neighbours
 from tidemark.llm.page_text import extract_text, main_text
 from tidemark.llm.pieces import PieceEncoder, Pieces, decode_pieces, encode_pieces
-from tidemark.llm.token_records import TokenFile, frame, read_token_records, unframe, write_token_records
+from tidemark.llm.token_records import CachedEncoder, TokenFile, frame, read_token_records, unframe, write_token_records
 from tidemark.llm.word_codes import WordCodes
 
 ODD = ["a", "B", "é", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "'s", "1", "!", "▁", "word", "日", "\r\n", "👍", "<s>",
@@ -67,6 +67,22 @@ def test_words_in_use_are_not_learned_again():
     assert len(codes.recent) + len(codes.older) < 120
 
 
+def test_known_words_cost_little():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        encoder = CachedEncoder(source.read())
+    words, draws = _new_words(50_000), random.Random(3)
+    texts = [" ".join(draws.choices(words, k=500)) for _ in range(1000)]
+    data = [t.encode() for t in texts]
+    encoder.encode(data)
+    begin = time.process_time()
+    codes = encoder.encode(data)
+    middle = time.process_time()
+    plain = encoder.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+    end = time.process_time()
+    assert codes == [np.array(p.ids, encoder.kind).tobytes() for p in plain]
+    assert middle - begin < (end - middle) / 10
+
+
 def test_token_records_equal_the_plain_tokenizer(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     plain = Tokenizer.from_file(path)
