@@ -65,6 +65,11 @@ def test_pieces_decode_to_the_text(spark, folder):
     assert {r.doc_id: r.text for r in as_pieces(spark, docs, folder).collect()} == {r.doc_id: r.text for r in docs.collect()}
 
 
+def test_pieces_take_one_python_process_a_task(spark, folder):
+    pieces = as_pieces(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert pieces._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+
+
 def test_all_stages_keep_the_clean_documents(spark, folder):
     out = run(spark, folder)
     assert [name for name, _ in STAGES] == ["language", "toxicity", "near duplicates", "benchmark passages", "pieces"]
